@@ -71,7 +71,9 @@ def upsert_days(
         if additive:
             merged = merge_name_stats(old.unionByName(updates))
         else:
-            keep = old.join(updates.select("day", "name"), ["day", "name"], "left_anti")
+            changed = updates.select(F.col("day").alias("_d"), F.col("name").alias("_n"))
+            same_group = (F.col("day") == F.col("_d")) & F.col("name").eqNullSafe(F.col("_n"))
+            keep = old.join(changed, same_group, "left_anti")
             merged = keep.unionByName(updates)
     merged = merged.select(*STATS_COLUMNS).checkpoint(eager=True)
     _write_days(merged, stats_path)
