@@ -1,7 +1,7 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
 from paysift.functions.formats import bad_cvc, bad_expire, bad_name, bad_number
-from paysift.functions.messages import encode_json, parse_message
+from paysift.functions.messages import encode_json, message_document, message_error, message_field
 from paysift.functions.timeparse import (
     folder_day,
     parse_day,
@@ -30,7 +30,9 @@ __all__ = [
     "is_valid_line",
     "legit_text",
     "parse_day",
-    "parse_message",
+    "message_document",
+    "message_error",
+    "message_field",
     "parse_wall_clock",
     "time_of_day",
     "verdict_reason",

@@ -21,14 +21,18 @@ def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
 
-def parse_message(value: Column | str, fields: list[str]) -> Column:
-    """A struct of the decoded fields plus ``error`` (NULL when it decodes).
+# A JSON text whose first non-blank character opens an object.
+_OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
-    The decoded fields are NULL whenever ``error`` is set.
-    """
+
+def message_document(value: Column | str) -> Column:
+    """The message parsed as VARIANT, or NULL when it is not a JSON object."""
     value = F.col(value) if isinstance(value, str) else value
-    doc = F.try_parse_json(value)
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
+    return F.when(value.rlike(_OBJECT_TEXT), F.try_parse_json(value))
+
+
+def message_error(doc: Column, fields: list[str]) -> Column:
+    """First error of a parsed message (see module doc), NULL when it decodes."""
     raw = {f: F.variant_get(doc, _path(f), "variant") for f in fields}
     missing = F.lit(False)
     not_string = F.lit(False)
@@ -37,15 +41,16 @@ def parse_message(value: Column | str, fields: list[str]) -> Column:
         not_string = not_string | ~F.coalesce(
             F.schema_of_variant(raw[f]).isin("STRING", "VOID"), F.lit(False)
         )
-    error = (
-        F.when(~is_object, F.lit(ERROR_NOT_JSON))
+    return (
+        F.when(doc.isNull(), F.lit(ERROR_NOT_JSON))
         .when(missing, F.lit(ERROR_MISSING_KEY))
         .when(not_string, F.lit(ERROR_NOT_STRING))
     )
-    decoded = [
-        F.when(error.isNull(), F.variant_get(doc, _path(f), "string")).alias(f) for f in fields
-    ]
-    return F.struct(*decoded, error.alias("error"))
+
+
+def message_field(doc: Column, field: str) -> Column:
+    """One decoded string field of a parsed message."""
+    return F.variant_get(doc, _path(field), "string")
 
 
 def encode_json(fields: list[str]) -> Column:

@@ -24,13 +24,17 @@ def _digits(text: Column, pattern: str, group: int) -> Column:
 
 
 def parse_wall_clock(text: Column | str) -> Column:
-    """``yyyy/MM/dd HH:mm:ss`` text to TIMESTAMP_NTZ, NULL unless exact and real."""
+    """``yyyy/MM/dd HH:mm:ss`` text to TIMESTAMP_NTZ, NULL unless exact and real.
+
+    One anchored regex validates the layout and ranges; the fixed positions are
+    then read with ``substring``, which is far cheaper than one regex per field.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    valid = text.rlike(_WALL_CLOCK)
+    parts = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
     ts = F.try_make_timestamp_ntz(
-        *[_digits(text, _WALL_CLOCK, i) for i in range(1, 7)]
+        *[F.substring(text, pos, length).try_cast("int") for pos, length in parts]
     )
-    return F.when(valid, ts)
+    return F.when(text.rlike(_WALL_CLOCK), ts)
 
 
 def parse_day(text: Column | str) -> Column:

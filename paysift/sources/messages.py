@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.messages import parse_message
+from paysift.functions.messages import message_document, message_error, message_field
 from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
 
 
@@ -24,10 +24,31 @@ def decode_messages(messages: DataFrame, fields: list[str]) -> DataFrame:
     """Every message with its decoded ``fields`` and ``error`` (NULL if clean).
 
     Columns other than ``value`` pass through unchanged.
+
+    The parsed document and its error come out of a one-row ``inline``
+    generator. Callers filter on ``error``; without the generator the
+    optimizer would push that filter under the projection and inline the
+    parse into it, parsing every message many times over. A filter on a
+    generator's output cannot be pushed below it, so each message is parsed
+    once.
     """
-    keep = [c for c in messages.columns]
-    return messages.select(*keep, parse_message("value", fields).alias("_m")).select(
-        *keep, *[F.col(f"_m.{f}").alias(f) for f in fields], F.col("_m.error").alias("error")
+    keep = list(messages.columns)
+    parsed = messages.select(*keep, message_document("value").alias("_doc"))
+    checked = parsed.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_doc").alias("_doc"),
+                    message_error(F.col("_doc"), fields).alias("error"),
+                )
+            )
+        ),
+    )
+    return checked.select(
+        *keep,
+        *[F.when(F.col("error").isNull(), message_field(F.col("_doc"), f)).alias(f) for f in fields],
+        "error",
     )
 
 
