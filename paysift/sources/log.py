@@ -17,6 +17,7 @@ from paysift.functions.timeparse import parse_day
 from paysift.functions.verdicts import is_header_line, is_valid_line
 from paysift.schemas import VERDICT_FIELDS
 from paysift.session import shared_dir
+from paysift.sources.registry import CSV_READ_OPTIONS
 
 LOG_COLUMNS = ["line_id", "log_file"] + VERDICT_FIELDS
 
@@ -46,12 +47,11 @@ def read_text_log(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     if isinstance(paths, str):
         paths = [paths]
     schema = ", ".join(f"{f} STRING" for f in VERDICT_FIELDS)
-    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     lines = spark.read.text(paths).where(F.length("value") > 0)
     parsed = lines.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("log_file"),
-        F.from_csv("value", schema, options).alias("f"),
+        F.from_csv("value", schema, CSV_READ_OPTIONS).alias("f"),
     )
     return parsed.select("line_id", "log_file", *[F.col(f"f.{c}").alias(c) for c in VERDICT_FIELDS])
 

@@ -12,6 +12,17 @@ from pyspark.sql.window import Window
 
 from paysift.schemas import CARD_FIELDS, REGISTRY_FIELDS
 
+# CSV parsing that keeps text exactly: nothing is trimmed, an unquoted empty
+# field is NULL and a quoted empty field ("") is the empty string. Spark turns
+# any field equal to nullValue into NULL, so nullValue is a character that
+# never occurs in card data rather than the empty string.
+CSV_READ_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+}
+
 # Widest header a card file may have; extra columns beyond the card fields are
 # read and dropped.
 _MAX_CSV_COLUMNS = 16
@@ -62,12 +73,11 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         )
     )
     positional = ", ".join(f"c{i} STRING" for i in range(_MAX_CSV_COLUMNS))
-    csv_options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     parsed = lines.select(
         "file_path",
         "block_start",
         "row_id",
-        F.from_csv("value", positional, csv_options).alias("f"),
+        F.from_csv("value", positional, CSV_READ_OPTIONS).alias("f"),
     ).select(
         "file_path",
         "block_start",
