@@ -49,50 +49,61 @@ def enrich_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_day_job(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Log lines of one calendar day."""
     return transactions.filter_day(enriched_log(spark, data_dir), day)
 
 
 def filter_from_time_job(spark: SparkSession, data_dir: str, time: str = DEFAULT_TIME) -> DataFrame:
+    """Log lines at or after a time of day, on every day."""
     return transactions.filter_from_time(enriched_log(spark, data_dir), time)
 
 
 def filter_day_from_time_job(
     spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, time: str = DEFAULT_TIME
 ) -> DataFrame:
+    """The rest of one day from a time of day on."""
     return transactions.filter_day_from_time(enriched_log(spark, data_dir), day, time)
 
 
 def filter_verdict_job(spark: SparkSession, data_dir: str, legit: bool = False) -> DataFrame:
+    """Only accepted (legit=True) or only rejected log lines."""
     return transactions.filter_verdict(enriched_log(spark, data_dir), legit)
 
 
 def filter_day_range_job(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
+    """Log lines in an inclusive day range; a reversed range means its start day."""
     return transactions.filter_day_range(enriched_log(spark, data_dir), start, end)
 
 
 def distinct_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with at least one logged transaction."""
     return summary.distinct_days(enriched_log(spark, data_dir))
 
 
 def daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, accepted and rejected lines per day."""
     return summary.daily_counts(enriched_log(spark, data_dir))
 
 
 def rejections_by_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines per day and holder name."""
     return summary.rejections_by_name(enriched_log(spark, data_dir))
 
 
 def top_rejected_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the holder name with the most rejections."""
     return summary.top_rejected_name(enriched_log(spark, data_dir))
 
 
 def first_txn_per_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and name, the card of that name's first line of the day."""
     return summary.first_txn_per_name(enriched_log(spark, data_dir))
 
 
 def top_rejected_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the card shown for the most-rejected holder."""
     return summary.top_rejected_card(enriched_log(spark, data_dir))
 
 
@@ -126,6 +137,7 @@ def scan_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_card_on_day_job(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The most-rejected holder's card for one day; no row if the day is absent."""
     one_day = transactions.filter_day(enriched_log(spark, data_dir), day)
     return reports.top_card_on_day(summary.daily_summary(one_day), day)
 
@@ -133,76 +145,93 @@ def top_card_on_day_job(spark: SparkSession, data_dir: str, day: str = DEFAULT_D
 def range_total_job(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
+    """Total logged lines over an inclusive day range; 0 when empty."""
     in_range = transactions.filter_day_range(enriched_log(spark, data_dir), start, end)
     return reports.range_total(summary.daily_counts(in_range), start, end)
 
 
 def grand_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total logged lines over all days."""
     return reports.grand_total(summary.daily_counts(enriched_log(spark, data_dir)))
 
 
 def daily_verdict_series_job(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
+    """Accepted and rejected counts per day in a range, labelled True/False."""
     in_range = transactions.filter_day_range(enriched_log(spark, data_dir), start, end)
     return reports.daily_verdict_series(summary.daily_counts(in_range), start, end)
 
 
 def country_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged lines per exact country text, over all time."""
     return reports.country_counts(log_lines(spark, data_dir))
 
 
 def country_counts_on_day_job(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Logged lines per country on one day."""
     return reports.country_counts(transactions.filter_day(enriched_log(spark, data_dir), day))
 
 
 def country_counts_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One {country, count} JSON record per country, for the map view."""
     return reports.country_counts_json(reports.country_counts(log_lines(spark, data_dir)))
 
 
 def reason_counts_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged lines per day and verdict reason."""
     return reports.reason_counts_by_day(enriched_log(spark, data_dir))
 
 
 def country_verdict_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: lines, acceptances, rejections and deny-list refusals."""
     return reports.country_verdict_counts(log_lines(spark, data_dir))
 
 
 def terminal_daily_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, accepted and rejected lines per day and sending terminal."""
     return reports.terminal_daily_counts(enriched_log(spark, data_dir))
 
 
 def hourly_verdict_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, accepted and rejected lines per day and hour of day."""
     return reports.hourly_verdict_counts(enriched_log(spark, data_dir))
 
 
 def top_rejected_cards_job(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """The k card numbers with the most rejected lines, ranked."""
     return reports.top_rejected_cards(log_lines(spark, data_dir), k)
 
 
 def top_rejected_name_range_job(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
+    """The most-rejected holder name over a day range."""
     return reports.top_rejected_name_range(enriched_log(spark, data_dir), start, end)
 
 
 def distinct_cards_per_day_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct card numbers per day (HLL sketch)."""
     return reports.distinct_cards_per_day_approx(enriched_log(spark, data_dir))
 
 
 def days_between_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed days from each line's folder day to its event day."""
     return transactions.days_between(enriched_log(spark, data_dir))
 
 
 def log_late_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines filed under a folder day other than their own event day."""
     return transactions.log_late_lines(enriched_log(spark, data_dir))
 
 
 def log_file_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines, headers, malformed lines and event-day span."""
     return audits.log_file_inventory(raw_log(spark, data_dir))
 
 
 def make_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid log lines re-shaped into payment messages, to replay history."""
     return make_payments(log_lines(spark, data_dir))
 
 

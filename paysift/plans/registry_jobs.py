@@ -25,8 +25,10 @@ def first_card_per_number_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card numbers on several registry rows, with their credential versions."""
     return audits.registry_conflicts(registry(spark, data_dir))
 
 
 def registry_format_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows that break a card format, with one flag per check."""
     return audits.registry_format_check(registry(spark, data_dir))

@@ -24,19 +24,23 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_payment_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment messages that decode cleanly, as seven text columns."""
     return payments(spark, data_dir)
 
 
 def quarantine_payment_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment messages that cannot be screened, with raw text and error."""
     return quarantine_payment_messages(payment_messages(spark, data_dir))
 
 
 def country_allowed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decodable payment with whether its country is allowed."""
     allowed = screening.country_allowed(payments(spark, data_dir), deny_list(spark, data_dir))
     return allowed.select("msg_id", "country", "allowed")
 
 
 def lookup_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each decodable payment with its number's authoritative registry row."""
     first = screening.first_card_per_number(registry(spark, data_dir))
     looked = screening.lookup_card(payments(spark, data_dir), first)
     return looked.select(
@@ -45,6 +49,7 @@ def lookup_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credentials_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each payment's credentials equal its authoritative registry row."""
     first = screening.first_card_per_number(registry(spark, data_dir))
     looked = screening.lookup_card(payments(spark, data_dir), first)
     return looked.select("msg_id", screening.credentials_match().alias("matched"))
@@ -96,14 +101,17 @@ def screen_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_verdict_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each verdict as its outgoing nine-key JSON message."""
     return encode_verdict_messages(screened(spark, data_dir))
 
 
 def stale_registry_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False-Card payments that a later registry row would have accepted."""
     return screening.stale_registry_rejections(screened(spark, data_dir), registry(spark, data_dir))
 
 
 def repeated_payment_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment texts received more than once (such as retries)."""
     return audits.repeated_payment_messages(payment_messages(spark, data_dir))
 
 

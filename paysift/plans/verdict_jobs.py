@@ -17,18 +17,22 @@ LOGGED_COLUMNS = ["msg_id", *VERDICT_FIELDS, "day"]
 
 
 def decode_verdict_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumed verdict messages, once per delivered record, as nine columns."""
     return decode_verdict_messages(verdict_messages(spark, data_dir))
 
 
 def quarantine_verdict_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict messages that cannot be logged, with raw text and error."""
     return quarantine_verdict_messages(verdict_messages(spark, data_dir))
 
 
 def redelivered_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict records delivered more than once, with their copy count."""
     return audits.redelivered_verdicts(verdict_messages(spark, data_dir))
 
 
 def rescreen_verdict_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumed verdicts that the current registry and deny-list would change."""
     decoded = decode_verdict_messages(verdict_messages(spark, data_dir))
     return screening.rescreen_changes(
         decoded, registry(spark, data_dir), deny_list(spark, data_dir), "msg_id"
