@@ -59,3 +59,8 @@ def folder_day(path: Column | str) -> Column:
         F.lit(0),
     )
     return F.to_date(ts)
+
+
+def days_from(start: Column | str, end: Column | str) -> Column:
+    """Signed whole days from ``start`` to ``end`` (negative when end is earlier)."""
+    return F.datediff(end, start)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from paysift.functions.messages import encode_json
-from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
+from paysift.schemas import CARD_FIELDS, PAYMENT_FIELDS, VERDICT_FIELDS
 
 
 def make_payments(lines: DataFrame, key: str = "line_id") -> DataFrame:
@@ -16,3 +17,18 @@ def make_payments(lines: DataFrame, key: str = "line_id") -> DataFrame:
 def encode_verdict_messages(verdicts: DataFrame, key: str = "msg_id") -> DataFrame:
     """Verdict messages (nine keys, NULL kept as JSON null)."""
     return verdicts.select(key, encode_json(VERDICT_FIELDS).alias("value"))
+
+
+def shape_payments(cards: DataFrame, ts: Column, sender_id: Column, country: Column) -> DataFrame:
+    """Payment rows from card uses: the time, terminal and country come as columns.
+
+    ``ts`` is formatted as ``yyyy/MM/dd HH:mm:ss`` wall-clock text; every field
+    is text, as on the payment topic. Add ``encode_json(PAYMENT_FIELDS)`` to get
+    the message.
+    """
+    return cards.select(
+        F.date_format(ts, "yyyy/MM/dd HH:mm:ss").alias("date"),
+        sender_id.cast("string").alias("ID"),
+        country.cast("string").alias("country"),
+        *[F.col(c).cast("string").alias(c) for c in CARD_FIELDS],
+    )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.functions.timeparse import folder_day, parse_wall_clock, time_of_day
+from paysift.functions.timeparse import days_from, folder_day, parse_wall_clock, time_of_day
 from paysift.functions.verdicts import is_accepted, is_rejected
 
 
@@ -67,11 +67,16 @@ def with_folder_day(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("folder_day", folder_day("log_file"))
 
 
+def with_days_between(df: DataFrame, start: str, end: str, out: str = "days") -> DataFrame:
+    """Add the signed number of days from date column ``start`` to ``end``."""
+    return df.withColumn(out, days_from(start, end))
+
+
 def days_between(enriched: DataFrame) -> DataFrame:
     """Signed days from each line's folder day to its event day."""
     return (
         with_folder_day(enriched.where(F.col("day").isNotNull()))
-        .select("line_id", "folder_day", "day", F.datediff("day", "folder_day").alias("days"))
+        .select("line_id", "folder_day", "day", days_from("folder_day", "day").alias("days"))
     )
 
 
@@ -83,5 +88,5 @@ def log_late_lines(enriched: DataFrame) -> DataFrame:
         "log_file",
         "day",
         "folder_day",
-        F.datediff("day", "folder_day").alias("lag_days"),
+        days_from("folder_day", "day").alias("lag_days"),
     )

@@ -90,7 +90,8 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         .groupBy("file_path")
         .agg(F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id"))
     )
-    rows = parsed.join(F.broadcast(headers), "file_path").where(
+    # One header row per file: Spark broadcasts it at run time when small.
+    rows = parsed.join(headers, "file_path").where(
         F.col("row_id") != F.col("header_id")
     )
     picked = [
@@ -102,7 +103,8 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     ]
     stacked = rows.select("file_path", "block_start", "row_id", *picked)
     # Dense file-order numbering: rows per split, then a running offset over
-    # the (small) table of splits, then local position within the split.
+    # the table of splits (file metadata: one row per file split, not per
+    # card row), then the local position within the split.
     splits = stacked.groupBy("file_path", "block_start").agg(
         F.count("*").alias("n"), F.min("row_id").alias("first_id")
     )

@@ -86,3 +86,21 @@ def test_encode_decode_round_trip(spark):
     back = decode_messages(encoded, VERDICT_FIELDS)
     got = sorted(tuple(r[c] for c in ["msg_id", *VERDICT_FIELDS]) for r in back.collect())
     assert got == sorted(rows)
+
+
+def test_shape_payments(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from paysift.functions.messages import encode_json
+    from paysift.operators.messages import shape_payments
+
+    cards = spark.createDataFrame(
+        [("Ada", "0001", "007", "01/30", dt.datetime(2025, 3, 3, 1, 2, 3))],
+        "name STRING, number STRING, CVC STRING, expire STRING, at TIMESTAMP_NTZ",
+    )
+    shaped = shape_payments(cards, F.col("at"), F.lit("t-1"), F.lit("FRA"))
+    row = shaped.select(encode_json(PAYMENT_FIELDS).alias("v")).first()
+    assert json.loads(row["v"]) == {"date": "2025/03/03 01:02:03", "ID": "t-1", "country": "FRA",
+                                    "name": "Ada", "number": "0001", "CVC": "007", "expire": "01/30"}
