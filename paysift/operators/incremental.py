@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from paysift.operators.joins import broadcast_days
 from paysift.session import shared_dir
 from paysift.operators.summary import merge_name_stats, name_stats, summarize_name_stats
 from paysift.sources.summary_store import SUMMARY_COLUMNS
@@ -38,7 +39,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _write_days(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
@@ -62,7 +64,7 @@ def upsert_days(
     stats_path = f"{store_dir}/name_stats"
     summary_path = f"{store_dir}/summary"
     updates = updates.select(*STATS_COLUMNS)
-    touched = updates.select("day").distinct()
+    touched = broadcast_days(updates.select("day").distinct())
     stored = _read_or_none(spark, stats_path)
     if stored is None:
         merged = merge_name_stats(updates) if additive else updates
@@ -90,13 +92,13 @@ def merge_log_batch(spark: SparkSession, enriched_batch: DataFrame, store_dir: s
     batch = enriched_batch.where(F.col("day").isNotNull())
     stored = _read_or_none(spark, f"{store_dir}/name_stats")
     if stored is not None:
-        days = batch.select("day").distinct()
+        days = broadcast_days(batch.select("day").distinct())
         marks = (
             stored.join(days, "day", "left_semi")
             .groupBy("day")
             .agg(F.max("last_seq").alias("_mark"))
         )
-        batch = batch.join(marks, "day", "left").where(
+        batch = batch.join(broadcast_days(marks), "day", "left").where(
             F.col("_mark").isNull() | (F.col("line_id") > F.col("_mark"))
         ).drop("_mark")
     upsert_days(spark, name_stats(batch), store_dir, additive=True)

@@ -15,3 +15,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Days come from text validated as a four-digit year, so a table with one row
+# per day has at most 10,000 * 366 rows: a proven bound, and in practice a few
+# thousand rows.
+MAX_DAYS = 10_000 * 366
+
+
+def broadcast_days(days: DataFrame) -> DataFrame:
+    """Broadcast a table keyed by calendar day (one row per day).
+
+    Joining a large table to per-day values by hash-partitioning on ``day``
+    would send each day to one task; broadcasting the per-day side keeps the
+    large side where it is.
+    """
+    return F.broadcast(days)

@@ -36,9 +36,25 @@ def enrich_log(lines: DataFrame) -> DataFrame:
     )
 
 
+def _date_text(day: dt.date) -> str:
+    return day.strftime("%Y/%m/%d")
+
+
+def _text_range(lo: dt.date, hi: dt.date):
+    """A filter on the raw ``date`` text implied by ``lo <= day <= hi``.
+
+    Valid dates are zero-padded ``yyyy/MM/dd HH:mm:ss`` text, so the day range
+    is a text range. Unlike the parsed day, this predicate reaches the Parquet
+    scan, which skips row groups outside it.
+    """
+    upper = _date_text(hi + dt.timedelta(days=1)) if hi < dt.date.max else "9999/99/99"
+    return (F.col("date") >= F.lit(_date_text(lo))) & (F.col("date") < F.lit(upper))
+
+
 def filter_day(enriched: DataFrame, day: str | dt.date) -> DataFrame:
     """Lines of one calendar day."""
-    return enriched.where(F.col("day") == F.lit(_as_date(day)))
+    day = _as_date(day)
+    return enriched.where(_text_range(day, day) & (F.col("day") == F.lit(day)))
 
 
 def filter_from_time(enriched: DataFrame, time: str) -> DataFrame:
@@ -48,7 +64,7 @@ def filter_from_time(enriched: DataFrame, time: str) -> DataFrame:
 
 def filter_day_from_time(enriched: DataFrame, day: str | dt.date, time: str) -> DataFrame:
     """The rest of one day from a time of day on; later days excluded."""
-    return enriched.where((F.col("day") == F.lit(_as_date(day))) & (F.col("time") >= F.lit(time)))
+    return filter_day(enriched, day).where(F.col("time") >= F.lit(time))
 
 
 def filter_verdict(enriched: DataFrame, legit: bool) -> DataFrame:
@@ -59,7 +75,7 @@ def filter_verdict(enriched: DataFrame, legit: bool) -> DataFrame:
 def filter_day_range(enriched: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Lines whose day lies in an inclusive range (reversed: start alone)."""
     lo, hi = day_range(start, end)
-    return enriched.where(F.col("day").between(F.lit(lo), F.lit(hi)))
+    return enriched.where(_text_range(lo, hi) & F.col("day").between(F.lit(lo), F.lit(hi)))
 
 
 def with_folder_day(enriched: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql.utils import AnalysisException
 
 from paysift.functions.timeparse import parse_day
 from paysift.functions.verdicts import is_header_line, is_valid_line
-from paysift.schemas import VERDICT_FIELDS
+from paysift.operators.joins import broadcast_days
+from paysift.schemas import REASONS, VERDICT_FIELDS
 from paysift.session import shared_dir
 from paysift.sources.registry import CSV_READ_OPTIONS
 
@@ -23,8 +24,12 @@ LOG_COLUMNS = ["line_id", "log_file"] + VERDICT_FIELDS
 
 
 def scan_log(raw_log: DataFrame) -> DataFrame:
-    """Valid verdict lines, fields as stored, repeated lines kept."""
-    return raw_log.where(is_valid_line()).select(*LOG_COLUMNS)
+    """Valid verdict lines, fields as stored, repeated lines kept.
+
+    A plain ``IN`` filter (NULL reason is dropped either way) so that it is
+    pushed into the Parquet scan.
+    """
+    return raw_log.where(F.col("reason").isin(REASONS)).select(*LOG_COLUMNS)
 
 
 def quarantine_log_lines(raw_log: DataFrame) -> DataFrame:
@@ -64,7 +69,10 @@ def write_log_table(lines: DataFrame, path: str, mode: str = "overwrite") -> Dat
     """
     if "day" not in lines.columns:
         lines = lines.withColumn("day", parse_day("date"))
-    lines.write.mode(mode).partitionBy("day").parquet(path)
+    # Rebalancing by day lets adaptive execution split a large day over
+    # several tasks and pack small days together, so each task writes few
+    # day folders and no task holds a whole hot day.
+    lines.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 
@@ -84,7 +92,7 @@ def append_new_verdicts(verdicts: DataFrame, path: str) -> int:
         stored = None
     fresh = verdicts
     if stored is not None:
-        days = verdicts.select(F.col("day").alias("_day")).distinct()
+        days = broadcast_days(verdicts.select(F.col("day").alias("_day")).distinct())
         seen = stored.join(days, stored["day"].eqNullSafe(days["_day"]), "left_semi").select(
             F.col("msg_id").alias("_seen")
         )
@@ -92,5 +100,5 @@ def append_new_verdicts(verdicts: DataFrame, path: str) -> int:
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
     if n or stored is None:
-        fresh.write.mode("append").partitionBy("day").parquet(path)
+        fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
     return n

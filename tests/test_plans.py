@@ -51,3 +51,17 @@ def test_deny_list_is_broadcast(spark, small_dir):
 def test_top_k_is_taken_per_partition(spark, small_dir):
     text = plan_text(reports.top_rejected_cards(log_lines(spark, small_dir), 20))
     assert "TakeOrderedAndProject" in text
+
+
+def test_reason_and_day_filters_reach_the_scan(spark, small_dir):
+    text = plan_text(transactions.filter_day(enriched_log(spark, small_dir), "2025-03-14"))
+    pushed = text[text.index("PushedFilters"):]
+    assert "In(reason" in pushed
+    assert "GreaterThanOrEqual(date,2025/03/14)" in pushed and "LessThan(date,2025/03/15)" in pushed
+
+
+def test_partitioned_writes_are_rebalanced(spark, small_dir):
+    from paysift.sources.log import LOG_COLUMNS
+
+    lines = enriched_log(spark, small_dir).select(*LOG_COLUMNS, "day").hint("rebalance", "day")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(lines)
