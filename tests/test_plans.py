@@ -54,7 +54,11 @@ def test_top_k_is_taken_per_partition(spark, small_dir):
 
 
 def test_reason_and_day_filters_reach_the_scan(spark, small_dir):
-    text = plan_text(transactions.filter_day(enriched_log(spark, small_dir), "2025-03-14"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan_text(transactions.filter_day(enriched_log(spark, small_dir), "2025-03-14"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = text[text.index("PushedFilters"):]
     assert "In(reason" in pushed
     assert "GreaterThanOrEqual(date,2025/03/14)" in pushed and "LessThan(date,2025/03/15)" in pushed
