@@ -61,19 +61,40 @@ def read_text_log(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return parsed.select("line_id", "log_file", *[F.col(f"f.{c}").alias(c) for c in VERDICT_FIELDS])
 
 
-def write_log_table(lines: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+# CSV log files keep text exactly: no trimming, NULL written as an empty
+# field and the empty string as "" (read back with CSV_READ_OPTIONS).
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_log_table(lines: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
     """Write log lines partitioned by event ``day`` and read the table back.
 
     ``overwrite`` replaces the whole table, so a rerun never duplicates. Lines
     whose day is NULL land in their own partition and read back as NULL.
+    ``fmt`` is ``parquet`` (the default, columnar and pruned) or ``csv`` for
+    plain-text interchange.
     """
     if "day" not in lines.columns:
         lines = lines.withColumn("day", parse_day("date"))
     # Rebalancing by day lets adaptive execution split a large day over
     # several tasks and pack small days together, so each task writes few
     # day folders and no task holds a whole hot day.
-    lines.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    writer = lines.hint("rebalance", "day").write.mode(mode).partitionBy("day")
+    spark = lines.sparkSession
+    if fmt == "csv":
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        schema = lines.drop("day").schema
+        return (
+            spark.read.schema(schema.add("day", "date"))
+            .options(**{**CSV_WRITE_OPTIONS, **CSV_READ_OPTIONS})
+            .csv(path)
+        )
+    writer.parquet(path)
+    return spark.read.parquet(path)
 
 
 def append_new_verdicts(verdicts: DataFrame, path: str) -> int:

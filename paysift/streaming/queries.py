@@ -20,7 +20,7 @@ from paysift.operators.screening import first_card_per_number, screen
 from paysift.operators.summary import name_stats
 from paysift.operators.transactions import enrich_log
 from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
-from paysift.sources.log import scan_log
+from paysift.sources.log import CSV_WRITE_OPTIONS, scan_log
 from paysift.sources.messages import decode_messages
 from paysift.sources.registry import write_registry_snapshot
 
@@ -33,6 +33,8 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> Stre
     if partition_by:
         writer = writer.partitionBy(partition_by)
     fmt = sink.pop("format", "parquet")
+    if fmt == "csv":
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     return writer.format(fmt).outputMode("append").option("path", sink.pop("path")).start()
 
 
@@ -75,12 +77,15 @@ def start_verdict_logging(
     out_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> list[StreamingQuery]:
     """Append each consumed verdict once to a log partitioned by event day.
 
     Redelivered records are dropped by ``msg_id`` with no watermark, so a copy
     arriving any number of batches later is still recognised. Undecodable
-    messages go to ``out_dir/quarantine``, also once per ``msg_id``.
+    messages go to ``out_dir/quarantine``, also once per ``msg_id``. The log
+    is Parquet by default, or text with ``fmt="csv"``; for a periodic sink
+    pass ``trigger={"processingTime": "5 seconds"}``.
     """
     unique = verdicts.dropDuplicates(["msg_id"])
     decoded = decode_messages(unique, VERDICT_FIELDS)
@@ -89,7 +94,7 @@ def start_verdict_logging(
     )
     bad = decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
     return [
-        _start(good, f"{checkpoint_dir}/log", trigger, path=f"{out_dir}/log", partition_by="day"),
+        _start(good, f"{checkpoint_dir}/log", trigger, path=f"{out_dir}/log", partition_by="day", format=fmt),
         _start(bad, f"{checkpoint_dir}/quarantine", trigger, path=f"{out_dir}/quarantine"),
     ]
 

@@ -27,3 +27,22 @@ def test_files_stack_by_name_in_file_order(spark, scratch):
         (3, "b.csv", "Cy", "0004", "222", None),
         (4, "b.csv", "Ada", "0001", "333", None),
     ]
+
+
+def test_csv_log_round_trip(spark, scratch):
+    from paysift.schemas import VERDICT_FIELDS
+    from paysift.sources.log import write_log_table
+
+    # Made-up log lines: a comma inside a name, blanks, NULL and the text None.
+    rows = [
+        (1, "2025/03/03 01:02:03", "t", "FRA", "Doe, Jo", "0001", "007", "01/30", "True", "Card accepted"),
+        (2, "2025/03/03 02:00:00", "t", " RUS", None, "None", "", "3/27", "False", "Forbidden Country"),
+        (3, "2025/02/30 02:00:00", "t", "FRA", " A ", "0002", "7", "01/30", "None", "False Card"),
+    ]
+    schema = "line_id BIGINT, " + ", ".join(f"{f} STRING" for f in VERDICT_FIELDS)
+    lines = spark.createDataFrame(rows, schema)
+    back = write_log_table(lines, f"{scratch}/log", fmt="csv")
+    got = sorted(tuple(r[c] for c in ["line_id", *VERDICT_FIELDS]) for r in back.collect())
+    assert got == sorted(rows)
+    days = {r["line_id"]: r["day"] for r in back.collect()}
+    assert days[3] is None and str(days[1]) == "2025-03-03"
