@@ -13,7 +13,7 @@ from paysift.plans.common import deny_list, payment_messages, registry
 from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
 from paysift.session import run_dir
 from paysift.sources.log import write_log_table
-from paysift.sources.messages import decode_messages, decode_payment_messages, quarantine_payment_messages
+from paysift.sources.messages import decode_payment_messages, quarantine_payment_messages, stage_decoded
 from paysift.sources.summary_store import write_summary_table
 
 VERDICT_COLUMNS = ["msg_id", *VERDICT_FIELDS]
@@ -62,28 +62,6 @@ def screened(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(*VERDICT_COLUMNS)
 
 
-def stage_decoded(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Decode every payment message once and write it, split by outcome.
-
-    Returns (decodable payments, quarantined messages with raw text and
-    error), both read back from the staged table so the JSON is parsed once.
-    """
-    decoded = decode_messages(payment_messages(spark, data_dir), PAYMENT_FIELDS)
-    staged = decoded.select(
-        "msg_id",
-        "received_at",
-        *PAYMENT_FIELDS,
-        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
-        "error",
-        F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantine")).alias("status"),
-    )
-    staged.write.mode("overwrite").partitionBy("status").parquet(f"{out}/decoded")
-    table = spark.read.parquet(f"{out}/decoded")
-    good = table.where(F.col("status") == "ok").select("msg_id", "received_at", *PAYMENT_FIELDS)
-    bad = table.where(F.col("status") == "quarantine").select("msg_id", "value", "error")
-    return good, bad
-
-
 def screen_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per decodable payment message.
 
@@ -92,7 +70,7 @@ def screen_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     its table. Returns the verdicts as published.
     """
     out = run_dir(spark, "screen_payments")
-    good, bad = stage_decoded(spark, data_dir, out)
+    good, bad = stage_decoded(payment_messages(spark, data_dir), PAYMENT_FIELDS, f"{out}/decoded")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     verdicts = screening.screen_payments(good, registry(spark, data_dir), deny_list(spark, data_dir))
     outbox = verdicts.select(*VERDICT_COLUMNS, encode_json(VERDICT_FIELDS).alias("value"))
@@ -123,7 +101,7 @@ def screen_to_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for the line order. Returns the stored summary.
     """
     out = run_dir(spark, "screen_to_summary")
-    good, bad = stage_decoded(spark, data_dir, out)
+    good, bad = stage_decoded(payment_messages(spark, data_dir), PAYMENT_FIELDS, f"{out}/decoded")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     verdicts = screening.screen_payments(good, registry(spark, data_dir), deny_list(spark, data_dir))
     logged = verdicts.select(*VERDICT_COLUMNS).withColumn("day", parse_day("date"))

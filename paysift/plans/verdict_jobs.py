@@ -11,7 +11,12 @@ from paysift.plans.common import deny_list, registry, verdict_messages
 from paysift.schemas import VERDICT_FIELDS
 from paysift.session import run_dir
 from paysift.sources.log import append_new_verdicts
-from paysift.sources.messages import decode_verdict_messages, quarantine_verdict_messages
+from paysift.sources.messages import (
+    decode_verdict_messages,
+    distinct_deliveries,
+    quarantine_verdict_messages,
+    stage_decoded,
+)
 
 LOGGED_COLUMNS = ["msg_id", *VERDICT_FIELDS, "day"]
 
@@ -46,9 +51,10 @@ def log_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the same input appends nothing. Returns the log as stored.
     """
     out = run_dir(spark, "log_verdicts")
-    messages = verdict_messages(spark, data_dir)
-    quarantine_verdict_messages(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    verdicts = decode_verdict_messages(messages).withColumn("day", parse_day("date"))
+    messages = distinct_deliveries(verdict_messages(spark, data_dir))
+    good, bad = stage_decoded(messages, VERDICT_FIELDS, f"{out}/decoded")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    verdicts = good.withColumn("day", parse_day("date"))
     append_new_verdicts(verdicts.select(*LOGGED_COLUMNS), f"{out}/log")
     log = spark.read.parquet(f"{out}/log")
     return log.withColumn("day", F.col("day").cast("date")).select(*LOGGED_COLUMNS)

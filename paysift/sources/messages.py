@@ -90,3 +90,27 @@ def quarantine_verdict_messages(messages: DataFrame) -> DataFrame:
     """Distinct verdict messages that cannot be logged, with raw text and error."""
     decoded = decode_messages(distinct_deliveries(messages), VERDICT_FIELDS)
     return decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
+
+
+def stage_decoded(messages: DataFrame, fields: list[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Decode every message once, write the result split by outcome, re-read it.
+
+    Returns (decoded rows with ``fields``, quarantined rows with ``msg_id``,
+    raw ``value`` and ``error``). Jobs that need both outputs read them from
+    the staged table (partition ``status``) instead of parsing twice; the raw
+    text is kept only for quarantined messages.
+    """
+    keep = [c for c in messages.columns if c != "value"]
+    decoded = decode_messages(messages, fields)
+    staged = decoded.select(
+        *keep,
+        *fields,
+        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
+        "error",
+        F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantine")).alias("status"),
+    )
+    staged.write.mode("overwrite").partitionBy("status").parquet(path)
+    table = messages.sparkSession.read.parquet(path)
+    good = table.where(F.col("status") == "ok").select(*keep, *fields)
+    bad = table.where(F.col("status") == "quarantine").select("msg_id", "value", "error")
+    return good, bad
