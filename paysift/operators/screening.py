@@ -126,14 +126,19 @@ def rescreen_changes(lines: DataFrame, registry: DataFrame, deny_list: DataFrame
     )
 
 
-def stale_registry_rejections(verdicts: DataFrame, registry: DataFrame) -> DataFrame:
+def stale_registry_rejections(
+    verdicts: DataFrame, registry: DataFrame, first_cards: DataFrame | None = None
+) -> DataFrame:
     """False-Card payments that a later registry row of their number would accept.
 
     ``match_seq`` is the lowest such row; ``first_seq`` the number's first row.
     Later rows are reduced to one row per distinct credential version before
-    the join, so each payment meets at most one row.
+    the join, so each payment meets at most one row. Pass ``first_cards`` when
+    the caller already reduced the registry for screening.
     """
-    first = first_card_per_number(registry).select(
+    if first_cards is None:
+        first_cards = first_card_per_number(registry)
+    first = first_cards.select(
         F.col("number").alias("_n"), F.col("reg_seq").alias("first_seq")
     )
     later = (

@@ -85,7 +85,10 @@ def encode_verdict_messages_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stale_registry_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """False-Card payments that a later registry row would have accepted."""
-    return screening.stale_registry_rejections(screened(spark, data_dir), registry(spark, data_dir))
+    cards = registry(spark, data_dir)
+    first = screening.first_card_per_number(cards)
+    verdicts = screening.screen(payments(spark, data_dir), first, deny_list(spark, data_dir))
+    return screening.stale_registry_rejections(verdicts, cards, first)
 
 
 def repeated_payment_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,17 @@ def start_screening(
     ]
 
 
+def unique_deliveries(messages: DataFrame) -> DataFrame:
+    """Drop redelivered records by ``msg_id``, however late the copy arrives.
+
+    Every ``msg_id`` seen is remembered, so the state grows with the topic;
+    it belongs in the RocksDB state store. A watermark would bound it, but
+    Spark then drops any row arriving behind the watermark, which would lose
+    records.
+    """
+    return messages.dropDuplicates(["msg_id"])
+
+
 def start_verdict_logging(
     verdicts: DataFrame,
     out_dir: str,
@@ -87,7 +98,7 @@ def start_verdict_logging(
     is Parquet by default, or text with ``fmt="csv"``; for a periodic sink
     pass ``trigger={"processingTime": "5 seconds"}``.
     """
-    unique = verdicts.dropDuplicates(["msg_id"])
+    unique = unique_deliveries(verdicts)
     decoded = decode_messages(unique, VERDICT_FIELDS)
     good = decoded.where(F.col("error").isNull()).select(
         "msg_id", *VERDICT_FIELDS, parse_day("date").alias("day")
@@ -110,7 +121,7 @@ def start_verdict_counts(
     The result has one row per day and reason, so each batch rewrites it whole
     (complete mode); the per-``msg_id`` de-duplication state is what grows.
     """
-    unique = verdicts.dropDuplicates(["msg_id"])
+    unique = unique_deliveries(verdicts)
     decoded = decode_messages(unique, VERDICT_FIELDS).where(F.col("error").isNull())
     dated = decoded.select(parse_day("date").alias("day"), "reason").where(F.col("day").isNotNull())
     counts = dated.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))

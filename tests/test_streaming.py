@@ -122,3 +122,4 @@ def test_incremental_merge_is_idempotent_and_local(spark, odd_dir, scratch):
 
     merge_log_batch(spark, rest, store)
     assert _rows(read_incremental_summary(spark, store)) == _rows(summary.daily_summary(lines))
+
