@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -139,3 +139,31 @@ def distinct_cards_per_day_approx(enriched: DataFrame, lg_k: int = 14) -> DataFr
         .agg(F.hll_sketch_agg("number", lg_k).alias("sketch"))
         .select("day", F.hll_sketch_estimate("sketch").cast("bigint").alias("n_cards"))
     )
+
+
+def country_code(country: str | Column) -> Column:
+    """Country text compared as a code: blanks trimmed, upper case; the text
+    ``None`` and NULL are not countries."""
+    code = F.upper(F.trim(F.col(country) if isinstance(country, str) else country))
+    return F.when(code != "NONE", code)
+
+
+def multi_country_cards(enriched: DataFrame) -> DataFrame:
+    """Per day, card numbers used from two or more countries.
+
+    A card seen from several countries on one day is a classic fraud signal.
+    Countries are compared as codes (``' rus'`` is ``RUS``). The distinct
+    count is planned as two aggregations, by (day, number, country) and then
+    by (day, number), both with map-side partial steps, so a card on a third
+    of all lines is reduced before any shuffle.
+    """
+    per_card = (
+        dated(enriched)
+        .where(F.col("number").isNotNull())
+        .groupBy("day", "number")
+        .agg(
+            F.count_distinct(country_code("country")).alias("n_countries"),
+            F.count(F.lit(1)).alias("n_lines"),
+        )
+    )
+    return per_card.where(F.col("n_countries") >= 2)

@@ -215,6 +215,11 @@ def distinct_cards_per_day_approx_job(spark: SparkSession, data_dir: str) -> Dat
     return reports.distinct_cards_per_day_approx(enriched_log(spark, data_dir))
 
 
+def multi_country_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, card numbers used from two or more countries."""
+    return reports.multi_country_cards(enriched_log(spark, data_dir))
+
+
 def days_between_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed days from each line's folder day to its event day."""
     return transactions.days_between(enriched_log(spark, data_dir))
