@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from paysift.operators import reports, screening, summary, transactions
 from paysift.schemas import DEFAULT_DENY_LIST, VERDICT_FIELDS
