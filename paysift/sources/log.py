@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from paysift.functions.timeparse import parse_day
+from paysift.functions.timeparse import parse_day, parse_wall_clock
 from paysift.functions.verdicts import is_header_line, is_valid_line
 from paysift.operators.joins import broadcast_days
 from paysift.schemas import REASONS, VERDICT_FIELDS
@@ -123,3 +123,16 @@ def append_new_verdicts(verdicts: DataFrame, path: str) -> int:
     if n or stored is None:
         fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
     return n
+
+
+def read_compacted_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log table written by ``write_log_table``, enriched, keeping its ``day``.
+
+    ``day`` stays the partition column, so a filter on it prunes folders; the
+    timestamp and time of day are parsed from ``date`` as ``enrich_log`` does.
+    """
+    table = spark.read.parquet(path)
+    ts = parse_wall_clock("date")
+    return table.withColumn("day", F.col("day").cast("date")).withColumn("ts", ts).withColumn(
+        "time", F.date_format("ts", "HH:mm:ss")
+    )

@@ -174,3 +174,34 @@ def run_to_completion(queries: list[StreamingQuery] | StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception():
             raise q.exception()
+
+
+def start_kafka_screening(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    payment_topic: str,
+    verdict_topic: str,
+    first_cards: DataFrame,
+    deny_list: DataFrame,
+    checkpoint_dir: str,
+    quarantine_dir: str,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """Screen a Kafka payment topic and publish verdict messages to Kafka.
+
+    The same plan as ``start_screening`` with Kafka at both ends: one
+    nine-key JSON verdict per decodable payment goes to ``verdict_topic``
+    (the Kafka sink delivers at least once), undecodable messages to
+    ``quarantine_dir``. Needs the ``spark-sql-kafka`` connector.
+    """
+    from paysift.streaming.topics import read_kafka_topic, write_kafka_topic
+
+    payments = read_kafka_topic(spark, bootstrap_servers, payment_topic)
+    decoded = decode_messages(payments, PAYMENT_FIELDS)
+    good = decoded.where(F.col("error").isNull()).select("msg_id", *PAYMENT_FIELDS)
+    verdicts = screen(good, first_cards, deny_list).select(encode_json(VERDICT_FIELDS).alias("value"))
+    bad = decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
+    return [
+        write_kafka_topic(verdicts, bootstrap_servers, verdict_topic, f"{checkpoint_dir}/verdicts", trigger),
+        _start(bad, f"{checkpoint_dir}/quarantine", trigger, path=quarantine_dir),
+    ]

@@ -69,3 +69,15 @@ def test_partitioned_writes_are_rebalanced(spark, small_dir):
 
     lines = enriched_log(spark, small_dir).select(*LOG_COLUMNS, "day").hint("rebalance", "day")
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(lines)
+
+
+def test_compacted_log_prunes_day_folders(spark, small_dir, scratch):
+    from paysift.sources.log import LOG_COLUMNS, read_compacted_log
+
+    write_log_table(enriched_log(spark, small_dir).select(*LOG_COLUMNS, "day"), f"{scratch}/log")
+    compacted = read_compacted_log(spark, f"{scratch}/log")
+    one_day = transactions.filter_day(compacted, "2025-03-14")
+    assert "PartitionFilters: [isnotnull(day" in plan_text(one_day)
+    direct = transactions.filter_day(enriched_log(spark, small_dir), "2025-03-14")
+    cols = ["line_id", "date", "day", "time"]
+    assert sorted(map(tuple, one_day.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
