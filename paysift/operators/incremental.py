@@ -6,14 +6,10 @@ A batch of new lines touches a few days; only those days' partitions of the
 state and of the summary are rewritten (dynamic partition overwrite). Other days
 are never read or written, so the cost of a batch follows the days it touches.
 
-Two merge modes:
-
-* ``additive`` (raw lines in batches of increasing ``line_id``): new partial
-  stats are added to the stored ones. A day's highest stored ``line_id`` is
-  its high-water mark, and lines at or below it are skipped, so rerunning a
-  batch changes nothing.
-* replace (a streaming aggregation in update mode emits each changed group's
-  full running value): changed (day, name) rows replace the stored ones.
+Raw lines arrive in batches of increasing ``line_id``: new partial stats are
+added to the stored ones. A day's highest stored ``line_id`` is its high-water
+mark, and lines at or below it are skipped, so rerunning a batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -30,14 +26,16 @@ from paysift.sources.summary_store import SUMMARY_COLUMNS
 STATS_COLUMNS = ["name", "n_total", "n_accepted", "n_rejected", "first", "last_seq", "day"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
-def _write_days(df: DataFrame, path: str) -> None:
+def write_day_partitions(df: DataFrame, path: str) -> None:
+    """Replace only the ``day`` partitions present in ``df``."""
     (
         df.hint("rebalance", "day")
         .write.mode("overwrite")
@@ -47,13 +45,8 @@ def _write_days(df: DataFrame, path: str) -> None:
     )
 
 
-def upsert_days(
-    spark: SparkSession,
-    updates: DataFrame,
-    store_dir: str,
-    additive: bool,
-) -> None:
-    """Merge (day, name) stats into the store and refresh the touched days.
+def upsert_days(spark: SparkSession, updates: DataFrame, store_dir: str) -> None:
+    """Add (day, name) stats to the store and refresh the touched days.
 
     ``updates`` has the ``name_stats`` columns. The merged rows of the touched
     days are checkpointed (written to the shared checkpoint folder) before
@@ -65,22 +58,14 @@ def upsert_days(
     summary_path = f"{store_dir}/summary"
     updates = updates.select(*STATS_COLUMNS)
     touched = broadcast_days(updates.select("day").distinct())
-    stored = _read_or_none(spark, stats_path)
-    if stored is None:
-        merged = merge_name_stats(updates) if additive else updates
-    else:
+    stored = read_table_or_none(spark, stats_path)
+    if stored is not None:
         old = stored.select(*STATS_COLUMNS).join(touched, "day", "left_semi")
-        if additive:
-            merged = merge_name_stats(old.unionByName(updates))
-        else:
-            changed = updates.select(F.col("day").alias("_d"), F.col("name").alias("_n"))
-            same_group = (F.col("day") == F.col("_d")) & F.col("name").eqNullSafe(F.col("_n"))
-            keep = old.join(changed, same_group, "left_anti")
-            merged = keep.unionByName(updates)
-    merged = merged.select(*STATS_COLUMNS).checkpoint(eager=True)
-    _write_days(merged, stats_path)
+        updates = old.unionByName(updates)
+    merged = merge_name_stats(updates).select(*STATS_COLUMNS).checkpoint(eager=True)
+    write_day_partitions(merged, stats_path)
     summary = summarize_name_stats(merged).select(*SUMMARY_COLUMNS)
-    _write_days(summary, summary_path)
+    write_day_partitions(summary, summary_path)
 
 
 def merge_log_batch(spark: SparkSession, enriched_batch: DataFrame, store_dir: str) -> None:
@@ -90,7 +75,7 @@ def merge_log_batch(spark: SparkSession, enriched_batch: DataFrame, store_dir: s
     skipped, which makes a rerun of the same batch a no-op.
     """
     batch = enriched_batch.where(F.col("day").isNotNull())
-    stored = _read_or_none(spark, f"{store_dir}/name_stats")
+    stored = read_table_or_none(spark, f"{store_dir}/name_stats")
     if stored is not None:
         days = broadcast_days(batch.select("day").distinct())
         marks = (
@@ -101,7 +86,7 @@ def merge_log_batch(spark: SparkSession, enriched_batch: DataFrame, store_dir: s
         batch = batch.join(broadcast_days(marks), "day", "left").where(
             F.col("_mark").isNull() | (F.col("line_id") > F.col("_mark"))
         ).drop("_mark")
-    upsert_days(spark, name_stats(batch), store_dir, additive=True)
+    upsert_days(spark, name_stats(batch), store_dir)
 
 
 def read_incremental_summary(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -84,7 +84,8 @@ def top_rejected_name(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _first_card(order_col: str) -> Column:
+def first_card(order_col: str) -> Column:
+    """Earliest line's card: the minimum of (order, number, CVC, expire)."""
     return F.min(F.struct(F.col(order_col).alias("seq"), "number", "CVC", "expire"))
 
 
@@ -93,7 +94,7 @@ def first_txn_per_name(enriched: DataFrame, order_col: str = "line_id") -> DataF
     return (
         dated(enriched)
         .groupBy("day", "name")
-        .agg(_first_card(order_col).alias("first"))
+        .agg(first_card(order_col).alias("first"))
         .select(
             "day",
             "name",
@@ -112,7 +113,7 @@ def name_stats(enriched: DataFrame, order_col: str = "line_id") -> DataFrame:
         .groupBy("day", "name")
         .agg(
             *count_columns(),
-            _first_card(order_col).alias("first"),
+            first_card(order_col).alias("first"),
             F.max(order_col).alias("last_seq"),
         )
     )

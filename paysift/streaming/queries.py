@@ -15,9 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paysift.functions.messages import encode_json
 from paysift.functions.timeparse import parse_day
-from paysift.operators.incremental import upsert_days
+from paysift.functions.verdicts import is_rejected
+from paysift.operators.incremental import read_table_or_none, write_day_partitions
+from paysift.operators.joins import broadcast_days
 from paysift.operators.screening import first_card_per_number, screen
-from paysift.operators.summary import name_stats
+from paysift.operators.summary import dated, first_card, verdict_counts
+from paysift.session import shared_dir
 from paysift.operators.transactions import enrich_log
 from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
 from paysift.sources.log import CSV_WRITE_OPTIONS, scan_log
@@ -144,26 +147,106 @@ def start_daily_summary(
     store_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Maintain the daily summary from a stream of raw log lines.
 
-    The stateful part is a streaming aggregation by (day, name) in update
-    mode: each batch emits the running stats of the groups it changed, and
-    ``upsert_days`` replaces those rows and recomputes only the touched days.
-    No watermark: a late line updates its old day.
+    Two stateful queries over the same lines, both in update mode and without
+    a watermark (a late line updates its old day):
+
+    * counts per day; each batch overwrites the partitions of the days it
+      changed in ``store_dir/day_counts``;
+    * rejections and first card per (day, name); each batch merges only the
+      changed groups into ``store_dir/tops``, one row per day.
+
+    The log is append-only, so a group's rejection count never decreases: a
+    day's new top holder is its previous top or one of the groups changed in
+    this batch. Per-batch work therefore follows the batch, not the number of
+    names a day has seen. ``read_stream_summary`` joins the two tables.
     """
-    lines = enrich_log(scan_log(raw_log))
-    stats = name_stats(lines)
+    lines = dated(enrich_log(scan_log(raw_log)))
+    counts = verdict_counts(lines, ["day"])
+    groups = lines.groupBy("day", "name").agg(
+        F.count_if(is_rejected()).alias("n_rejected"), first_card("line_id").alias("first")
+    )
+
+    def save_counts(batch: DataFrame, batch_id: int) -> None:
+        write_day_partitions(batch, f"{store_dir}/day_counts")
+
+    def save_tops(batch: DataFrame, batch_id: int) -> None:
+        merge_day_tops(spark, batch, f"{store_dir}/tops")
+
+    started = []
+    for name, df, fn in (("counts", counts, save_counts), ("tops", groups, save_tops)):
+        writer = (
+            df.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+            .foreachBatch(fn)
+        )
+        if trigger:
+            writer = writer.trigger(**trigger)
+        started.append(writer.start())
+    return started
+
+
+def merge_day_tops(spark: SparkSession, changed: DataFrame, path: str) -> None:
+    """Fold changed (day, name) groups into the per-day top holders at ``path``.
+
+    For each day touched, the candidates are the stored top and the changed
+    groups with rejections; for a name present in both, the changed (newer)
+    value wins. The smallest rank (most rejections, non-NULL name, name by
+    code point) becomes the day's top. The merged rows are checkpointed
+    before they overwrite the partitions they were read from.
+    """
+    shared_dir(spark)
+    fresh = changed.where(F.col("n_rejected") > 0).select(
+        "day", "name", "n_rejected", "first", F.lit(1).alias("newer")
+    )
+    stored = read_table_or_none(spark, path)
+    if stored is not None:
+        days = broadcast_days(fresh.select("day").distinct())
+        old = stored.join(days, "day", "left_semi").select(
+            F.col("day").cast("date").alias("day"), "name", "n_rejected", "first", F.lit(0).alias("newer")
+        )
+        fresh = fresh.unionByName(old)
+    latest = fresh.groupBy("day", "name").agg(
+        F.max_by(F.struct("n_rejected", "first"), "newer").alias("v")
+    )
+    rank = F.struct(
+        (-F.col("v.n_rejected")).alias("neg"),
+        F.col("name").isNull().alias("null_name"),
+        F.col("name").alias("name"),
+        F.col("v.n_rejected").alias("n_rejected"),
+        F.col("v.first").alias("first"),
+    )
+    tops = (
+        latest.groupBy("day")
+        .agg(F.min(rank).alias("top"))
+        .select("day", "top.name", "top.n_rejected", "top.first")
+        .checkpoint(eager=True)
+    )
+    write_day_partitions(tops, path)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_days(spark, batch, store_dir, additive=False)
 
-    writer = stats.writeStream.outputMode("update").option(
-        "checkpointLocation", f"{checkpoint_dir}/summary"
-    ).foreachBatch(merge)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def read_stream_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The summary kept by ``start_daily_summary``: one row per day."""
+    counts = spark.read.parquet(f"{store_dir}/day_counts").withColumn("day", F.col("day").cast("date"))
+    tops = read_table_or_none(spark, f"{store_dir}/tops")
+    if tops is None:
+        tops = spark.createDataFrame([], "day DATE, name STRING, n_rejected BIGINT, first STRUCT<seq: BIGINT, number: STRING, CVC: STRING, expire: STRING>")
+    tops = tops.withColumn("day", F.col("day").cast("date")).select(
+        "day", F.lit(True).alias("_has_top"), F.col("name").alias("_name"), "first"
+    )
+    joined = counts.join(broadcast_days(tops), "day", "left")
+    shown = [
+        F.when(F.col("_has_top").isNull(), F.lit("")).otherwise(value).alias(c)
+        for c, value in (
+            ("name", F.col("_name")),
+            ("number", F.col("first.number")),
+            ("CVC", F.col("first.CVC")),
+            ("expire", F.col("first.expire")),
+        )
+    ]
+    return joined.select("day", "n_total", "n_accepted", "n_rejected", *shown)
 
 
 def run_to_completion(queries: list[StreamingQuery] | StreamingQuery) -> None:

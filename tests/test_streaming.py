@@ -16,6 +16,7 @@ from paysift.schemas import VERDICT_FIELDS
 from paysift.sources.messages import decode_verdict_messages
 from paysift.functions.timeparse import parse_day
 from paysift.streaming.queries import (
+    read_stream_summary,
     run_to_completion,
     snapshot_first_cards,
     start_daily_summary,
@@ -96,7 +97,7 @@ def test_summary_stream_equals_batch(spark, odd_dir, scratch):
         return start_daily_summary(spark, lines, f"{scratch}/store", f"{scratch}/ck", ONCE)
 
     _land_in_halves(log, "line_id", f"{scratch}/landing", run)
-    got = read_incremental_summary(spark, f"{scratch}/store")
+    got = read_stream_summary(spark, f"{scratch}/store")
     assert _rows(got) == _rows(summary.daily_summary(enriched_log(spark, odd_dir)))
 
 
