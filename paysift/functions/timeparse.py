@@ -43,8 +43,14 @@ def parse_day(text: Column | str) -> Column:
 
 
 def time_of_day(ts: Column | str) -> Column:
-    """``HH:mm:ss`` text of a timestamp; compares correctly as text."""
-    return F.date_format(ts, "HH:mm:ss")
+    """``HH:mm:ss`` text of a TIMESTAMP_NTZ; compares correctly as text.
+
+    Taken from the value's own text form: ``date_format`` would pass through
+    the session time zone and turn a wall-clock 02:30 that a daylight-saving
+    jump skips into 03:30.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 12, 8)
 
 
 def folder_day(path: Column | str) -> Column:
@@ -64,3 +70,15 @@ def folder_day(path: Column | str) -> Column:
 def days_from(start: Column | str, end: Column | str) -> Column:
     """Signed whole days from ``start`` to ``end`` (negative when end is earlier)."""
     return F.datediff(end, start)
+
+
+def wall_clock_text(ts: Column | str) -> Column:
+    """A timestamp as ``yyyy/MM/dd HH:mm:ss`` wall-clock text.
+
+    A TIMESTAMP_NTZ is written as it is; a zoned TIMESTAMP as its wall clock
+    in the session zone. Built from the NTZ value's text form, so no zone
+    conversion can move a wall-clock time that a daylight-saving jump skips.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    text = ts.cast("timestamp_ntz").cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 10), "-", "/"), F.lit(" "), F.substring(text, 12, 8))

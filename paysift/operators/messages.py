@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.messages import encode_json
+from paysift.functions.timeparse import wall_clock_text
 from paysift.schemas import CARD_FIELDS, PAYMENT_FIELDS, VERDICT_FIELDS
 
 
@@ -27,7 +28,7 @@ def shape_payments(cards: DataFrame, ts: Column, sender_id: Column, country: Col
     the message.
     """
     return cards.select(
-        F.date_format(ts, "yyyy/MM/dd HH:mm:ss").alias("date"),
+        wall_clock_text(ts).alias("date"),
         sender_id.cast("string").alias("ID"),
         country.cast("string").alias("country"),
         *[F.col(c).cast("string").alias(c) for c in CARD_FIELDS],

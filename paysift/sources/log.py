@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from paysift.functions.timeparse import parse_day, parse_wall_clock
+from paysift.functions.timeparse import parse_day, parse_wall_clock, time_of_day
 from paysift.functions.verdicts import is_header_line, is_valid_line
 from paysift.operators.joins import broadcast_days
 from paysift.schemas import REASONS, VERDICT_FIELDS
@@ -134,5 +134,5 @@ def read_compacted_log(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     ts = parse_wall_clock("date")
     return table.withColumn("day", F.col("day").cast("date")).withColumn("ts", ts).withColumn(
-        "time", F.date_format("ts", "HH:mm:ss")
+        "time", time_of_day("ts")
     )

@@ -32,7 +32,7 @@ def scan_summary(spark: SparkSession, path: str) -> DataFrame:
 def summary_document(summary: DataFrame) -> DataFrame:
     """One row holding the whole summary as a JSON object keyed by day."""
     entry = F.struct(
-        F.date_format("day", "yyyy-MM-dd").alias("key"),
+        F.col("day").cast("string").alias("key"),
         F.struct(
             F.col("n_total").alias("count"),
             F.col("n_rejected").alias("false"),

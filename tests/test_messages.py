@@ -104,3 +104,23 @@ def test_shape_payments(spark):
     row = shaped.select(encode_json(PAYMENT_FIELDS).alias("v")).first()
     assert json.loads(row["v"]) == {"date": "2025/03/03 01:02:03", "ID": "t-1", "country": "FRA",
                                     "name": "Ada", "number": "0001", "CVC": "007", "expire": "01/30"}
+
+
+def test_shaped_date_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from paysift.operators.messages import shape_payments
+
+    cards = spark.createDataFrame(
+        [("Ada", "0001", "007", "01/30", dt.datetime(2025, 3, 9, 2, 30, 5))],
+        "name STRING, number STRING, CVC STRING, expire STRING, at TIMESTAMP_NTZ",
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        date = shape_payments(cards, F.col("at"), F.lit("t"), F.lit("FRA")).first()["date"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert date == "2025/03/09 02:30:05"

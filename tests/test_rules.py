@@ -161,3 +161,22 @@ def test_wall_clock_is_strict(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r["ts"] for r in df.select(parse_wall_clock("t").alias("ts")).collect()]
     assert got == [dt.datetime(2025, 3, 3, 1, 2, 3), None, None, None, None, dt.datetime(2024, 2, 29), None, None, None]
+
+
+def test_results_ignore_the_session_time_zone(spark):
+    # 02:30 on 2025-03-09 does not exist in New York (clocks jump to 03:00).
+    rows = [(1, "logger-000/2025-03-09/log.csv", "2025/03/09 02:30:00", "m", "FRA", "A", "1", "1", "1", "False", "False Card")]
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        enriched = transactions.enrich_log(scan_log(log))
+        row = enriched.first()
+        day_rows = summary.daily_summary(enriched).collect()
+        hours = [r["hour"] for r in reports.hourly_verdict_counts(enriched).collect()]
+        from_time = transactions.filter_from_time(enriched, "02:30:00").count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["ts"] == dt.datetime(2025, 3, 9, 2, 30) and row["time"] == "02:30:00"
+    assert [r["day"] for r in day_rows] == [dt.date(2025, 3, 9)]
+    assert hours == [2] and from_time == 1
