@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paysift.schemas import CARD_FIELDS, REGISTRY_FIELDS
+from paysift.session import shared_dir
 
 # CSV parsing that keeps text exactly: nothing is trimmed, an unquoted empty
 # field is NULL and a quoted empty field ("") is the empty string. Spark turns
@@ -61,6 +62,7 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """
     if isinstance(paths, str):
         paths = [paths]
+    shared_dir(spark)
     lines = (
         spark.read.option("wholetext", "false")
         .text(paths)
@@ -102,24 +104,49 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         for c in CARD_FIELDS
     ]
     stacked = rows.select("file_path", "block_start", "row_id", *picked)
-    # Dense file-order numbering: rows per split, then a running offset over
-    # the table of splits (file metadata: one row per file split, not per
-    # card row), then the local position within the split.
+    # Dense file-order numbering: count rows per file split, turn the counts
+    # into running offsets in (file, split) order, then add each row's local
+    # position within its split.
     splits = stacked.groupBy("file_path", "block_start").agg(
-        F.count("*").alias("n"), F.min("row_id").alias("first_id")
+        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
     )
-    order = Window.orderBy("file_path", "block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = splits.select(
-        "file_path",
-        "block_start",
-        "first_id",
-        F.coalesce(F.sum("n").over(order), F.lit(0)).alias("offset"),
-    )
-    numbered = stacked.join(offsets, ["file_path", "block_start"]).select(
+    offsets = running_offsets(splits, ["file_path", "block_start"], "n")
+    numbered = stacked.join(
+        offsets.select("file_path", "block_start", "first_id", "offset"), ["file_path", "block_start"]
+    ).select(
         (F.col("offset") + F.col("row_id") - F.col("first_id")).cast("bigint").alias("reg_seq"),
         F.col("file_path").alias("src_file"),
         *CARD_FIELDS,
     )
     return numbered.select(*REGISTRY_FIELDS)
+
+
+def running_offsets(df: DataFrame, order: list[str], count_col: str) -> DataFrame:
+    """Add ``offset``: the sum of ``count_col`` over all rows before each row.
+
+    A distributed prefix sum: rows are range-partitioned by ``order`` (and the
+    result pinned with a checkpoint so the ranges stay fixed), summed within
+    each range, and each range is shifted by the totals of the ranges before
+    it. Only one row per range partition is combined across partitions.
+    """
+    ranged = (
+        df.repartitionByRange(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    before_in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ranged.withColumn("_local", F.coalesce(F.sum(count_col).over(before_in_part), F.lit(0)))
+    # One row per range partition: their running total orders only as many
+    # rows as there are partitions.
+    totals = ranged.groupBy("_part").agg(F.sum(count_col).alias("_total"))
+    before_part = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    part_offsets = totals.select(
+        "_part", F.coalesce(F.sum("_total").over(before_part), F.lit(0)).alias("_part_offset")
+    )
+    return (
+        local.join(F.broadcast(part_offsets), "_part")
+        .withColumn("offset", F.col("_part_offset") + F.col("_local"))
+        .drop("_part", "_local", "_part_offset")
+    )
