@@ -13,11 +13,14 @@ Only a number's first registry row (lowest ``reg_seq``) counts. The registry is
 reduced to that row before joining, so every payment finds at most one row and
 the join never multiplies payments.
 
-Scale: the reduced registry joins on ``number``. Spark broadcasts it when its
-statistics are small and shuffles both sides otherwise; a card number that is
-hot on the payment side is split across tasks by adaptive skew-join handling,
-which is safe because the registry side holds one row per number. The deny-list
-is broadcast behind a row-count check.
+Scale: the reduced registry is materialized once (``prepare_registry``) and
+its row count decides the join. Up to ``REGISTRY_BROADCAST_ROWS`` rows it is
+broadcast; beyond that both sides are shuffled on ``number``, and a card
+number that is hot on the payment side is split across tasks by adaptive
+skew-join handling, which is safe because the registry side holds one row per
+number. (The skew split needs a plain shuffle of each side directly under the
+join; joining the reduction's own aggregation output would hide it, hence the
+checkpoint.) The deny-list is broadcast behind a row-count check as well.
 """
 
 from __future__ import annotations
@@ -28,11 +31,16 @@ from pyspark.sql import functions as F
 from paysift.functions.verdicts import legit_text, verdict_reason
 from paysift.operators.joins import broadcast_if_small
 from paysift.schemas import CREDENTIAL_FIELDS, REASON_FALSE_CARD
+from paysift.session import shared_dir
 
 # A deny-list larger than this is not broadcast. Country codes are three
 # letters, so any real list is far below it.
 DENY_LIST_BROADCAST_ROWS = 20_000
 
+# Largest reduced registry that is broadcast: about 100 bytes a card, so some
+# 50 MB per executor. Larger registries are joined by shuffling both sides.
+REGISTRY_BROADCAST_ROWS = 500_000
+
 
 def first_card_per_number(registry: DataFrame) -> DataFrame:
     """One row per non-NULL card number: its lowest-``reg_seq`` registry row."""
@@ -45,6 +53,13 @@ def first_card_per_number(registry: DataFrame) -> DataFrame:
     )
 
 
+def prepare_registry(registry: DataFrame) -> DataFrame:
+    """First rows per number, computed once and sized for the lookup join."""
+    shared_dir(registry.sparkSession)
+    first = first_card_per_number(registry).checkpoint(eager=True)
+    return broadcast_if_small(first, REGISTRY_BROADCAST_ROWS)
+
+
 def deny_codes(deny_list: DataFrame) -> DataFrame:
     """Distinct deny-list codes in one column, ready to broadcast."""
     codes = deny_list.select(F.col("code").alias("_deny_code")).where(
@@ -111,7 +126,7 @@ def screen(
 def screen_payments(payments: DataFrame, registry: DataFrame, deny_list: DataFrame) -> DataFrame:
     """One verdict per payment: the payment's columns plus IsLegit and reason."""
     cols = [c for c in payments.columns if c not in ("IsLegit", "reason")]
-    screened = screen(payments, first_card_per_number(registry), deny_list)
+    screened = screen(payments, prepare_registry(registry), deny_list)
     return screened.select(*cols, "IsLegit", "reason")
 
 
@@ -120,7 +135,7 @@ def rescreen_changes(lines: DataFrame, registry: DataFrame, deny_list: DataFrame
 
     A NULL recorded reason always differs.
     """
-    screened = screen(lines, first_card_per_number(registry), deny_list, "new_reason", None)
+    screened = screen(lines, prepare_registry(registry), deny_list, "new_reason", None)
     return screened.where(~F.col("new_reason").eqNullSafe(F.col("reason"))).select(
         key, "reason", "new_reason"
     )
@@ -136,6 +151,7 @@ def stale_registry_rejections(
     the join, so each payment meets at most one row. Pass ``first_cards`` when
     the caller already reduced the registry for screening.
     """
+    shared_dir(registry.sparkSession)
     if first_cards is None:
         first_cards = first_card_per_number(registry)
     first = first_cards.select(
@@ -153,7 +169,8 @@ def stale_registry_rejections(
         *[F.col(c).alias(f"_l_{c}") for c in CREDENTIAL_FIELDS],
         "match_seq",
         "first_seq",
-    )
+    ).checkpoint(eager=True)
+    later = broadcast_if_small(later, REGISTRY_BROADCAST_ROWS)
     refused = verdicts.where(
         (F.col("reason") == REASON_FALSE_CARD) & F.col("number").isNotNull()
     )

@@ -41,7 +41,7 @@ def country_allowed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decodable payment with its number's authoritative registry row."""
-    first = screening.first_card_per_number(registry(spark, data_dir))
+    first = screening.prepare_registry(registry(spark, data_dir))
     looked = screening.lookup_card(payments(spark, data_dir), first)
     return looked.select(
         "msg_id", "number", "reg_seq", "reg_name", "reg_CVC", "reg_expire"
@@ -50,7 +50,7 @@ def lookup_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credentials_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payment's credentials equal its authoritative registry row."""
-    first = screening.first_card_per_number(registry(spark, data_dir))
+    first = screening.prepare_registry(registry(spark, data_dir))
     looked = screening.lookup_card(payments(spark, data_dir), first)
     return looked.select("msg_id", screening.credentials_match().alias("matched"))
 
@@ -86,7 +86,7 @@ def encode_verdict_messages_job(spark: SparkSession, data_dir: str) -> DataFrame
 def stale_registry_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """False-Card payments that a later registry row would have accepted."""
     cards = registry(spark, data_dir)
-    first = screening.first_card_per_number(cards)
+    first = screening.prepare_registry(cards)
     verdicts = screening.screen(payments(spark, data_dir), first, deny_list(spark, data_dir))
     return screening.stale_registry_rejections(verdicts, cards, first)
 

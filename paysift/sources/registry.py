@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from paysift.operators.joins import broadcast_if_small
 from paysift.schemas import CARD_FIELDS, REGISTRY_FIELDS
 from paysift.session import shared_dir
 
@@ -24,6 +25,9 @@ CSV_READ_OPTIONS = {
     "emptyValue": "",
 }
 
+# Most files whose one-row headers are broadcast (about 1 KB each).
+MAX_BROADCAST_FILES = 100_000
+
 # Widest header a card file may have; extra columns beyond the card fields are
 # read and dropped.
 _MAX_CSV_COLUMNS = 16
@@ -92,7 +96,9 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         .groupBy("file_path")
         .agg(F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id"))
     )
-    # One header row per file: Spark broadcasts it at run time when small.
+    # One header row per file, broadcast behind a count check: a shuffle join
+    # on the file path would put a whole large file into one task.
+    headers = broadcast_if_small(headers.checkpoint(eager=True), MAX_BROADCAST_FILES)
     rows = parsed.join(headers, "file_path").where(
         F.col("row_id") != F.col("header_id")
     )
@@ -111,9 +117,12 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
     )
     offsets = running_offsets(splits, ["file_path", "block_start"], "n")
-    numbered = stacked.join(
-        offsets.select("file_path", "block_start", "first_id", "offset"), ["file_path", "block_start"]
-    ).select(
+    # One row per file split: broadcast behind a count check, as above.
+    split_offsets = broadcast_if_small(
+        offsets.select("file_path", "block_start", "first_id", "offset").checkpoint(eager=True),
+        MAX_BROADCAST_FILES,
+    )
+    numbered = stacked.join(split_offsets, ["file_path", "block_start"]).select(
         (F.col("offset") + F.col("row_id") - F.col("first_id")).cast("bigint").alias("reg_seq"),
         F.col("file_path").alias("src_file"),
         *CARD_FIELDS,

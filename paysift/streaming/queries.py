@@ -17,8 +17,8 @@ from paysift.functions.messages import encode_json
 from paysift.functions.timeparse import parse_day
 from paysift.functions.verdicts import is_rejected
 from paysift.operators.incremental import read_table_or_none, write_day_partitions
-from paysift.operators.joins import broadcast_days
-from paysift.operators.screening import first_card_per_number, screen
+from paysift.operators.joins import broadcast_days, broadcast_if_small
+from paysift.operators.screening import REGISTRY_BROADCAST_ROWS, first_card_per_number, screen
 from paysift.operators.summary import dated, first_card, verdict_counts
 from paysift.session import shared_dir
 from paysift.operators.transactions import enrich_log
@@ -65,6 +65,7 @@ def start_screening(
     """
     decoded = decode_messages(payments, PAYMENT_FIELDS)
     good = decoded.where(F.col("error").isNull()).select("msg_id", *PAYMENT_FIELDS)
+    first_cards = broadcast_if_small(first_cards, REGISTRY_BROADCAST_ROWS)
     verdicts = screen(good, first_cards, deny_list).select(
         "msg_id", *VERDICT_FIELDS, encode_json(VERDICT_FIELDS).alias("value")
     )

@@ -81,3 +81,45 @@ def test_compacted_log_prunes_day_folders(spark, small_dir, scratch):
     direct = transactions.filter_day(enriched_log(spark, small_dir), "2025-03-14")
     cols = ["line_id", "date", "day", "time"]
     assert sorted(map(tuple, one_day.select(*cols).collect())) == sorted(map(tuple, direct.select(*cols).collect()))
+
+
+def test_hot_card_number_is_split_when_registry_is_shuffled(spark, monkeypatch):
+    from paysift.operators import screening
+
+    # A registry too large to broadcast (limit lowered for the test) and one
+    # card number on a third of all payments.
+    monkeypatch.setattr(screening, "REGISTRY_BROADCAST_ROWS", 10)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        number = F.lpad((F.col("id") % 5000).cast("string"), 16, "0")
+        payments = spark.range(120_000).select(
+            F.col("id").alias("msg_id"),
+            F.when(F.col("id") % 3 == 0, F.lit("0000000000000001")).otherwise(number).alias("number"),
+            F.lit("A").alias("name"), F.lit("007").alias("CVC"), F.lit("01/30").alias("expire"),
+        )
+        cards = spark.range(5000).select(
+            F.col("id").alias("reg_seq"), F.lit("f").alias("src_file"), F.lit("A").alias("name"),
+            F.lpad(F.col("id").cast("string"), 16, "0").alias("number"),
+            F.lit("007").alias("CVC"), F.lit("01/30").alias("expire"),
+        )
+        looked = screening.lookup_card(payments, screening.prepare_registry(cards))
+        rows = looked.collect()
+        text = plan_text(looked)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == 120_000
+    assert "SortMergeJoin(skew=true)" in text
