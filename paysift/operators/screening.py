@@ -62,10 +62,11 @@ def prepare_registry(registry: DataFrame) -> DataFrame:
 
 def deny_codes(deny_list: DataFrame) -> DataFrame:
     """Distinct deny-list codes in one column, ready to broadcast."""
+    shared_dir(deny_list.sparkSession)
     codes = deny_list.select(F.col("code").alias("_deny_code")).where(
         F.col("_deny_code").isNotNull()
     ).distinct()
-    return broadcast_if_small(codes, DENY_LIST_BROADCAST_ROWS)
+    return broadcast_if_small(codes.checkpoint(eager=True), DENY_LIST_BROADCAST_ROWS)
 
 
 def with_denied(df: DataFrame, codes: DataFrame, out: str = "_denied") -> DataFrame:
