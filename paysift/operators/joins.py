@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysift.session import shared_dir
+
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, otherwise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
     The row count is checked with a bounded scan (``limit(max_rows + 1)``). A
-    larger side is returned unmarked, so Spark plans a shuffle join (or its own
-    runtime broadcast when statistics show the side is small after all).
+    larger side is returned unmarked (after ``otherwise``, when given), so
+    Spark plans a shuffle join.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        return F.broadcast(df)
+    return otherwise(df) if otherwise else df
+
+
+def shuffle_ready(df: DataFrame) -> DataFrame:
+    """Materialize a join side that will be shuffled (checkpoint, shared folder).
+
+    Adaptive skew-join handling splits a hot key only when each side of the
+    sort-merge join is a plain shuffle; a side that comes straight out of an
+    aggregation reuses that aggregation's partitioning and hides the skew.
+    Reading the side back from a checkpoint gives the join its own shuffle.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 # Days come from text validated as a four-digit year, so a table with one row

@@ -13,14 +13,14 @@ Only a number's first registry row (lowest ``reg_seq``) counts. The registry is
 reduced to that row before joining, so every payment finds at most one row and
 the join never multiplies payments.
 
-Scale: the reduced registry is materialized once (``prepare_registry``) and
-its row count decides the join. Up to ``REGISTRY_BROADCAST_ROWS`` rows it is
+Scale: the reduced registry's row count decides the join (``prepare_registry``). Up to ``REGISTRY_BROADCAST_ROWS`` rows it is
 broadcast; beyond that both sides are shuffled on ``number``, and a card
 number that is hot on the payment side is split across tasks by adaptive
 skew-join handling, which is safe because the registry side holds one row per
 number. (The skew split needs a plain shuffle of each side directly under the
-join; joining the reduction's own aggregation output would hide it, hence the
-checkpoint.) The deny-list is broadcast behind a row-count check as well.
+join; joining the reduction's own aggregation output would hide it, so a
+shuffled registry is checkpointed first.) The deny-list is broadcast behind a
+row-count check as well.
 """
 
 from __future__ import annotations
@@ -29,9 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.verdicts import legit_text, verdict_reason
-from paysift.operators.joins import broadcast_if_small
+from paysift.operators.joins import broadcast_if_small, shuffle_ready
 from paysift.schemas import CREDENTIAL_FIELDS, REASON_FALSE_CARD
-from paysift.session import shared_dir
 
 # A deny-list larger than this is not broadcast. Country codes are three
 # letters, so any real list is far below it.
@@ -54,19 +53,18 @@ def first_card_per_number(registry: DataFrame) -> DataFrame:
 
 
 def prepare_registry(registry: DataFrame) -> DataFrame:
-    """First rows per number, computed once and sized for the lookup join."""
-    shared_dir(registry.sparkSession)
-    first = first_card_per_number(registry).checkpoint(eager=True)
-    return broadcast_if_small(first, REGISTRY_BROADCAST_ROWS)
+    """First rows per number, sized for the lookup join: broadcast when small,
+    else materialized so that the shuffle join can split hot card numbers."""
+    first = first_card_per_number(registry)
+    return broadcast_if_small(first, REGISTRY_BROADCAST_ROWS, shuffle_ready)
 
 
 def deny_codes(deny_list: DataFrame) -> DataFrame:
     """Distinct deny-list codes in one column, ready to broadcast."""
-    shared_dir(deny_list.sparkSession)
     codes = deny_list.select(F.col("code").alias("_deny_code")).where(
         F.col("_deny_code").isNotNull()
     ).distinct()
-    return broadcast_if_small(codes.checkpoint(eager=True), DENY_LIST_BROADCAST_ROWS)
+    return broadcast_if_small(codes, DENY_LIST_BROADCAST_ROWS, shuffle_ready)
 
 
 def with_denied(df: DataFrame, codes: DataFrame, out: str = "_denied") -> DataFrame:
@@ -152,7 +150,6 @@ def stale_registry_rejections(
     the join, so each payment meets at most one row. Pass ``first_cards`` when
     the caller already reduced the registry for screening.
     """
-    shared_dir(registry.sparkSession)
     if first_cards is None:
         first_cards = first_card_per_number(registry)
     first = first_cards.select(
@@ -170,8 +167,8 @@ def stale_registry_rejections(
         *[F.col(c).alias(f"_l_{c}") for c in CREDENTIAL_FIELDS],
         "match_seq",
         "first_seq",
-    ).checkpoint(eager=True)
-    later = broadcast_if_small(later, REGISTRY_BROADCAST_ROWS)
+    )
+    later = broadcast_if_small(later, REGISTRY_BROADCAST_ROWS, shuffle_ready)
     refused = verdicts.where(
         (F.col("reason") == REASON_FALSE_CARD) & F.col("number").isNotNull()
     )

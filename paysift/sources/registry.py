@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paysift.operators.joins import broadcast_if_small
+from paysift.operators.joins import broadcast_if_small, shuffle_ready
 from paysift.schemas import CARD_FIELDS, REGISTRY_FIELDS
 from paysift.session import shared_dir
 
@@ -98,7 +98,7 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     )
     # One header row per file, broadcast behind a count check: a shuffle join
     # on the file path would put a whole large file into one task.
-    headers = broadcast_if_small(headers.checkpoint(eager=True), MAX_BROADCAST_FILES)
+    headers = broadcast_if_small(headers, MAX_BROADCAST_FILES, shuffle_ready)
     rows = parsed.join(headers, "file_path").where(
         F.col("row_id") != F.col("header_id")
     )
@@ -119,8 +119,7 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     offsets = running_offsets(splits, ["file_path", "block_start"], "n")
     # One row per file split: broadcast behind a count check, as above.
     split_offsets = broadcast_if_small(
-        offsets.select("file_path", "block_start", "first_id", "offset").checkpoint(eager=True),
-        MAX_BROADCAST_FILES,
+        offsets.select("file_path", "block_start", "first_id", "offset"), MAX_BROADCAST_FILES, shuffle_ready
     )
     numbered = stacked.join(split_offsets, ["file_path", "block_start"]).select(
         (F.col("offset") + F.col("row_id") - F.col("first_id")).cast("bigint").alias("reg_seq"),
