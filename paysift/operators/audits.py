@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysift.functions.formats import bad_cvc, bad_expire, bad_name, bad_number
 from paysift.functions.timeparse import parse_day
 from paysift.functions.verdicts import is_header_line, is_valid_line
+from paysift.operators.joins import broadcast_if_small
 from paysift.schemas import CREDENTIAL_FIELDS
 
 
@@ -71,14 +72,37 @@ def redelivered_verdicts(messages: DataFrame) -> DataFrame:
     )
 
 
+# Most candidate fingerprints (texts seen twice or more) broadcast to fetch
+# their rows; each is 12 bytes.
+MAX_BROADCAST_FINGERPRINTS = 5_000_000
+
+
 def repeated_payment_messages(messages: DataFrame) -> DataFrame:
     """Message texts received more than once (such as producer retries).
 
     Nothing is removed; this is a report. ``span_us`` is the arrival gap in
     microseconds between the lowest and highest ``msg_id`` carrying the text.
+
+    Texts are first grouped by a fingerprint (64-bit hash and length), so the
+    shuffle moves a few fixed-width columns instead of every message's text.
+    Only rows whose fingerprint occurs twice or more are then grouped by their
+    exact text: equal texts always share a fingerprint, and a fingerprint
+    shared by different texts is split again by the exact grouping.
     """
+    fingerprint = [F.xxhash64("value").alias("_h"), F.length("value").alias("_len")]
+    candidates = (
+        messages.select(*fingerprint)
+        .groupBy("_h", "_len")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .drop("_n")
+    )
+    candidates = broadcast_if_small(candidates, MAX_BROADCAST_FINGERPRINTS)
+    repeated = messages.select("msg_id", "received_at", "value", *fingerprint).join(
+        candidates, ["_h", "_len"], "left_semi"
+    )
     arrived = F.col("received_at").cast("timestamp_ntz")
-    grouped = messages.groupBy("value").agg(
+    grouped = repeated.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("msg_id").alias("first_msg_id"),
         F.max("msg_id").alias("last_msg_id"),

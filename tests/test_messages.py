@@ -124,3 +124,22 @@ def test_shaped_date_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert date == "2025/03/09 02:30:05"
+
+
+def test_repeated_texts_are_found_exactly(spark):
+    import datetime as dt
+
+    from paysift.operators.audits import repeated_payment_messages
+
+    t0 = dt.datetime(2025, 3, 3, 1, 0, 0)
+    # Made-up message texts: one sent three times, two of equal length sent once.
+    rows = [
+        (1, t0, '{"a":"x"}'),
+        (2, t0 + dt.timedelta(seconds=1), '{"a":"y"}'),
+        (3, t0 + dt.timedelta(seconds=2), '{"a":"x"}'),
+        (4, t0 + dt.timedelta(seconds=5), '{"a":"z"}'),
+        (5, t0 + dt.timedelta(seconds=9), '{"a":"x"}'),
+    ]
+    df = spark.createDataFrame(rows, "msg_id BIGINT, received_at TIMESTAMP_NTZ, value STRING")
+    got = [tuple(r) for r in repeated_payment_messages(df).collect()]
+    assert got == [('{"a":"x"}', 3, 1, 5, 9_000_000)]
