@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.functions.messages import message_document, message_error, message_field
+from paysift.operators.joins import broadcast_if_small
 from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
 
 
@@ -69,13 +70,31 @@ def quarantine_payment_messages(messages: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
 
 
+# Most repeated ids broadcast to split the repeated deliveries off.
+MAX_BROADCAST_REPEATED_IDS = 5_000_000
+
+
 def distinct_deliveries(messages: DataFrame) -> DataFrame:
     """One row per ``msg_id``: redelivered copies are whole-row repeats.
 
-    Runs as an aggregation with a map-side partial step, so copies collapse
-    before the shuffle.
+    Only ids delivered more than once need de-duplicating. They are found by
+    counting ``msg_id`` alone (an 8-byte key with map-side partial counts);
+    messages delivered once pass through without a shuffle, and only the
+    repeated ones are grouped by id. A streaming source is de-duplicated
+    directly, with every id kept in state.
     """
-    return messages.dropDuplicates(["msg_id"])
+    if messages.isStreaming:
+        return messages.dropDuplicates(["msg_id"])
+    repeated = (
+        messages.groupBy("msg_id")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") >= 2)
+        .select("msg_id")
+    )
+    repeated = broadcast_if_small(repeated, MAX_BROADCAST_REPEATED_IDS)
+    once = messages.join(repeated, "msg_id", "left_anti")
+    again = messages.join(repeated, "msg_id", "left_semi").dropDuplicates(["msg_id"])
+    return once.unionByName(again)
 
 
 def decode_verdict_messages(messages: DataFrame) -> DataFrame:
