@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from paysift.functions.timeparse import parse_day, parse_wall_clock, time_of_day
 from paysift.functions.verdicts import is_header_line, is_valid_line
-from paysift.operators.joins import broadcast_days
+from paysift.operators.joins import broadcast_days, broadcast_if_small
 from paysift.schemas import REASONS, VERDICT_FIELDS
 from paysift.session import shared_dir
 from paysift.sources.registry import CSV_READ_OPTIONS
@@ -97,6 +97,10 @@ def write_log_table(lines: DataFrame, path: str, mode: str = "overwrite", fmt: s
     return spark.read.parquet(path)
 
 
+# Most already-logged ids broadcast when a batch is appended again.
+MAX_BROADCAST_SEEN_IDS = 5_000_000
+
+
 def append_new_verdicts(verdicts: DataFrame, path: str) -> int:
     """Append verdict rows whose ``msg_id`` the log at ``path`` lacks.
 
@@ -114,9 +118,13 @@ def append_new_verdicts(verdicts: DataFrame, path: str) -> int:
     fresh = verdicts
     if stored is not None:
         days = broadcast_days(verdicts.select(F.col("day").alias("_day")).distinct())
-        seen = stored.join(days, stored["day"].eqNullSafe(days["_day"]), "left_semi").select(
+        stored_ids = stored.join(days, stored["day"].eqNullSafe(days["_day"]), "left_semi").select(
             F.col("msg_id").alias("_seen")
         )
+        # Match ids alone first; only then drop the (usually few) rows already
+        # logged, so the incoming rows are not shuffled with all their text.
+        seen = verdicts.select(F.col("msg_id").alias("_seen")).join(stored_ids, "_seen", "left_semi")
+        seen = broadcast_if_small(seen, MAX_BROADCAST_SEEN_IDS)
         fresh = verdicts.join(seen, F.col("msg_id") == F.col("_seen"), "left_anti")
     fresh = fresh.checkpoint(eager=True)
     n = fresh.count()
