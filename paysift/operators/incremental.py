@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from paysift.operators.joins import broadcast_days
 from paysift.session import shared_dir
 from paysift.operators.summary import merge_name_stats, name_stats, summarize_name_stats
+from paysift.schemas import SUMMARY_SCHEMA
 from paysift.sources.summary_store import SUMMARY_COLUMNS
 
 STATS_COLUMNS = ["name", "n_total", "n_accepted", "n_rejected", "first", "last_seq", "day"]
@@ -90,6 +91,8 @@ def merge_log_batch(spark: SparkSession, enriched_batch: DataFrame, store_dir: s
 
 
 def read_incremental_summary(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The maintained summary, one row per day."""
-    df = spark.read.parquet(f"{store_dir}/summary")
+    """The maintained summary, one row per day (empty before the first batch)."""
+    df = read_table_or_none(spark, f"{store_dir}/summary")
+    if df is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
     return df.withColumn("day", F.col("day").cast("date")).select(*SUMMARY_COLUMNS)

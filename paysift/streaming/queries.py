@@ -22,7 +22,7 @@ from paysift.operators.screening import REGISTRY_BROADCAST_ROWS, first_card_per_
 from paysift.operators.summary import dated, first_card, verdict_counts
 from paysift.session import shared_dir
 from paysift.operators.transactions import enrich_log
-from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
+from paysift.schemas import PAYMENT_FIELDS, SUMMARY_SCHEMA, VERDICT_FIELDS
 from paysift.sources.log import CSV_WRITE_OPTIONS, scan_log
 from paysift.sources.messages import decode_messages
 from paysift.sources.registry import write_registry_snapshot
@@ -230,7 +230,10 @@ def merge_day_tops(spark: SparkSession, changed: DataFrame, path: str) -> None:
 
 def read_stream_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     """The summary kept by ``start_daily_summary``: one row per day."""
-    counts = spark.read.parquet(f"{store_dir}/day_counts").withColumn("day", F.col("day").cast("date"))
+    counts = read_table_or_none(spark, f"{store_dir}/day_counts")
+    if counts is None:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    counts = counts.withColumn("day", F.col("day").cast("date"))
     tops = read_table_or_none(spark, f"{store_dir}/tops")
     if tops is None:
         tops = spark.createDataFrame([], "day DATE, name STRING, n_rejected BIGINT, first STRUCT<seq: BIGINT, number: STRING, CVC: STRING, expire: STRING>")

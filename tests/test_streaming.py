@@ -124,3 +124,10 @@ def test_incremental_merge_is_idempotent_and_local(spark, odd_dir, scratch):
     merge_log_batch(spark, rest, store)
     assert _rows(read_incremental_summary(spark, store)) == _rows(summary.daily_summary(lines))
 
+
+
+def test_summaries_are_empty_before_any_input(spark, scratch):
+    assert read_stream_summary(spark, f"{scratch}/none").count() == 0
+    assert read_incremental_summary(spark, f"{scratch}/none").columns == [
+        "day", "n_total", "n_accepted", "n_rejected", "name", "number", "CVC", "expire"
+    ]
