@@ -7,14 +7,18 @@ and returns a digest of its result per document, page or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import lm_scoring, near_duplicates, quality_classifier, quality_rules
+from paysift.llm import decontamination, lm_scoring, mixing, near_duplicates, quality_classifier, quality_rules, token_files, warc
 from paysift.llm.tables import remainder
+from paysift.session import run_dir
 from paysift.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +57,50 @@ def quality_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates, and the one document kept of each."""
     return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of every document, and its source's target."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("words"))
+    mixed = mixing.count_copies(docs, F.col("words"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and of which items."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+    words = docs.select("doc_id", F.size(decontamination.split_words("text")).cast("long").alias("n_words"))
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    n_hit = F.coalesce("n_hit", F.lit(0))
+    return words.join(found, "doc_id", "left").select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's tokens, read from the files written."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    files = token_files.write_tokens(docs, run_dir(spark, "tokens"), tokenizer)
+    return token_files.summarize_tokens(token_files.read_tokens(spark, files))
+
+
+def web_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, read back from the archives written."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    files = warc.write_archives(pages, run_dir(spark, "archives"))
+    columns = ("record_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = warc.read_archives(spark, [r.path for r in files.select("path").collect()], columns)
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
