@@ -192,13 +192,16 @@ def _link_block(members: pa.Table) -> pa.Table:
     return pa.table({"a": ids[joins], "b": ids[first[joins]]})
 
 
-def link_sets(described: DataFrame, docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """Components of similar sets: ``node`` (a set id) and ``component``."""
+def link_sets(described: DataFrame, first: DataFrame, docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """Components of similar sets: ``node`` (a set id) and ``component``.
+
+    ``first`` names one document of each set.
+    """
     members = described.select("set_id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last")).where("centre < last")
     members = write_once(members.join(shared.select("band", "centre"), "band").distinct(), "band-members")
     pairs = members.where("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
-    wanted = described.join(members.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("id").alias("id"))
+    wanted = first.join(members.select("set_id").distinct(), "set_id").select("set_id", F.col("first_id").alias("id"))
     sets = write_once(fetch_sets(docs, wanted, id_col, text), "shingle-sets")
     links = write_once(confirm_pairs(pairs, sets), "links")
     groups = connected_components(links)
@@ -222,8 +225,8 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     """
     described = write_once(describe_sets(docs, id_col, text), "shingle-counts")
     named = described.where("id IS NOT NULL AND set_id IS NOT NULL")
-    components = link_sets(named, docs, id_col, text)
-    first = named.groupBy("set_id").agg(F.min("id").alias("first_id"))
+    first = write_once(named.groupBy("set_id").agg(F.min("id").alias("first_id")), "first-documents")
+    components = link_sets(named, first, docs, id_col, text)
     first = first.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = write_once(first, "set-components")
     smallest = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
