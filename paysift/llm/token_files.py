@@ -14,6 +14,7 @@ document.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -32,7 +33,8 @@ from paysift.llm.words import text_slices
 BLOCK_TOKENS = 1 << 16
 END_TOKEN = 2
 READ_DOCUMENTS = 4096
-_CACHED_PIECES = 300_000
+_CACHED_PIECES = 500_000
+_JOINED_PIECES = 2_000
 _NO_ID = -(2**63)
 _FOOTER = 4 * 8
 
@@ -43,28 +45,57 @@ _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f]")
 
 
 class Encoder:
-    """Token ids of texts by a byte-level tokenizer, remembering frequent pieces."""
+    """Token ids of texts by a byte-level tokenizer, remembering frequent pieces.
+
+    Pieces not seen before are encoded together, as one long text per call. A token's
+    length in bytes tells where each piece ends in the result.
+    """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        added = {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.lengths[i] = added.get(i, len(token))  # a character stands for a byte
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode pieces that begin with a blank or line break and end otherwise."""
+        found = {}
+        for low in range(0, len(pieces), _JOINED_PIECES):
+            part = pieces[low : low + _JOINED_PIECES]
+            ids = self._encode("".join(part))
+            ends = np.cumsum(self.lengths[ids])
+            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(x.encode()) for x in part])) + 1)
+            data, start = ids.tobytes(), 0
+            for piece, cut in zip(part, cuts.tolist()):
+                found[piece] = data[start:cut]
+                start = cut
+        return found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
-        for text in texts:
-            if _OTHER_SPACE.search(text):
-                yield self._encode([text])[0]
-                continue
-            pieces = _PIECES.findall(text)
-            if len(self.known) > _CACHED_PIECES:
-                self.known.clear()
-            if new := list(set(pieces).difference(self.known)):
-                self.known.update(zip(new, self._encode(new)))
-            yield b"".join(map(self.known.__getitem__, pieces))
+        split = [_PIECES.findall(text) for text in texts]
+        new = set().union(*split).difference(self.known)
+        odd = {x for x in new if _OTHER_SPACE.search(x)}  # their texts are encoded whole
+        joined = [x for x in new - odd if x[0] in " \n" and x[-1] not in " \n"]
+        found = self._encode_pieces(joined)
+        for piece in new.difference(odd, joined):
+            found[piece] = self._encode(piece).tobytes()
+        full = len(self.known) > _CACHED_PIECES
+        self.known.update(found)
+        for text, pieces in zip(texts, split):
+            if odd and not odd.isdisjoint(pieces):
+                yield self._encode(text).tobytes()
+            else:
+                yield b"".join(map(self.known.__getitem__, pieces))
+        if full:  # frequent pieces have come early
+            for piece in found:
+                del self.known[piece]
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
