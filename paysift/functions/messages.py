@@ -18,17 +18,23 @@ from paysift.schemas import ERROR_MISSING_KEY, ERROR_NOT_JSON, ERROR_NOT_STRING
 
 
 def _path(key: str) -> str:
-    return "$['" + key.replace("'", "\\'") + "']"
+    return "$[0]['" + key.replace("'", "\\'") + "']"
 
 
 # A JSON text whose first non-blank character opens an object.
 _OBJECT_TEXT = r"^[ \t\r\n]*\{"
+_MARKER = "end"
 
 
 def message_document(value: Column | str) -> Column:
-    """The message parsed as VARIANT, or NULL when it is not a JSON object."""
+    """The message parsed as VARIANT, or NULL when it does not begin as a JSON object.
+
+    The parser ignores whatever follows a complete value, so the message is parsed as
+    the first element of an array that a marker closes. ``message_error`` looks for it.
+    """
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(value.rlike(_OBJECT_TEXT), F.try_parse_json(value))
+    closed = F.concat(F.lit("["), value, F.lit(f',"{_MARKER}"]'))
+    return F.when(value.rlike(_OBJECT_TEXT), F.try_parse_json(closed))
 
 
 def message_error(doc: Column, fields: list[str]) -> Column:
@@ -41,8 +47,10 @@ def message_error(doc: Column, fields: list[str]) -> Column:
         not_string = not_string | ~F.coalesce(
             F.schema_of_variant(raw[f]).isin("STRING", "VOID"), F.lit(False)
         )
+    marked = F.schema_of_variant(F.variant_get(doc, "$[1]", "variant")) == "STRING"
+    whole = marked & (F.try_variant_get(doc, "$[1]", "string") == _MARKER) & F.variant_get(doc, "$[2]", "variant").isNull()
     return (
-        F.when(doc.isNull(), F.lit(ERROR_NOT_JSON))
+        F.when(~F.coalesce(whole, F.lit(False)), F.lit(ERROR_NOT_JSON))
         .when(missing, F.lit(ERROR_MISSING_KEY))
         .when(not_string, F.lit(ERROR_NOT_STRING))
     )

@@ -114,7 +114,7 @@ def repeated_payment_messages(messages: DataFrame) -> DataFrame:
         "copies",
         "first_msg_id",
         "last_msg_id",
-        F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at"))
+        F.abs(F.timestamp_diff("MICROSECOND", F.col("first_at"), F.col("last_at")))
         .cast("bigint")
         .alias("span_us"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from paysift.operators.joins import broadcast_days
 from paysift.session import shared_dir
 from paysift.operators.summary import merge_name_stats, name_stats, summarize_name_stats
-from paysift.schemas import SUMMARY_SCHEMA
+from paysift.schemas import CARD_FIELDS, SUMMARY_SCHEMA
 from paysift.sources.summary_store import SUMMARY_COLUMNS
 
 STATS_COLUMNS = ["name", "n_total", "n_accepted", "n_rejected", "first", "last_seq", "day"]
@@ -46,9 +46,12 @@ def write_day_partitions(df: DataFrame, path: str) -> None:
     )
 
 
-def upsert_days(spark: SparkSession, updates: DataFrame, store_dir: str) -> None:
+def upsert_days(spark: SparkSession, updates: DataFrame, store_dir: str, days: DataFrame | None = None) -> None:
     """Add (day, name) stats to the store and refresh the touched days.
 
+    ``days`` names further days to refresh. A run that ended between its two writes
+    leaves a summary older than its statistics; naming the days again mends it.
+
     ``updates`` has the ``name_stats`` columns. The merged rows of the touched
     days are checkpointed (written to the shared checkpoint folder) before
     they overwrite their partitions, because they were computed from those
@@ -58,7 +61,7 @@ def upsert_days(spark: SparkSession, updates: DataFrame, store_dir: str) -> None
     stats_path = f"{store_dir}/name_stats"
     summary_path = f"{store_dir}/summary"
     updates = updates.select(*STATS_COLUMNS)
-    touched = broadcast_days(updates.select("day").distinct())
+    touched = broadcast_days((updates if days is None else days).select("day").distinct())
     stored = read_table_or_none(spark, stats_path)
     if stored is not None:
         old = stored.select(*STATS_COLUMNS).join(touched, "day", "left_semi")
@@ -73,21 +76,24 @@ def merge_log_batch(spark: SparkSession, enriched_batch: DataFrame, store_dir: s
     """Fold a batch of enriched log lines into the stored summary.
 
     Lines at or below their day's high-water mark were merged before and are
-    skipped, which makes a rerun of the same batch a no-op.
+    skipped, which makes a rerun of the same batch a no-op. The summary of every day
+    in the batch is rebuilt from the stored statistics even so. The batch is read once.
     """
-    batch = enriched_batch.where(F.col("day").isNotNull())
+    shared_dir(spark)
+    lines = enriched_batch.select("line_id", "day", "IsLegit", *CARD_FIELDS)
+    batch = lines.where(F.col("day").isNotNull()).checkpoint(eager=True)
+    touched = batch.select("day").distinct()
     stored = read_table_or_none(spark, f"{store_dir}/name_stats")
     if stored is not None:
-        days = broadcast_days(batch.select("day").distinct())
         marks = (
-            stored.join(days, "day", "left_semi")
+            stored.join(broadcast_days(touched), "day", "left_semi")
             .groupBy("day")
             .agg(F.max("last_seq").alias("_mark"))
         )
         batch = batch.join(broadcast_days(marks), "day", "left").where(
             F.col("_mark").isNull() | (F.col("line_id") > F.col("_mark"))
         ).drop("_mark")
-    upsert_days(spark, name_stats(batch), store_dir)
+    upsert_days(spark, name_stats(batch), store_dir, touched)
 
 
 def read_incremental_summary(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.session import shared_dir
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int, otherwise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The row count is checked with a bounded scan (``limit(max_rows + 1)``). A
-    larger side is returned unmarked (after ``otherwise``, when given), so
-    Spark plans a shuffle join.
+    The side is computed once, into a checkpoint that is then counted and joined.
+    A larger side is returned unmarked, so Spark plans a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    return otherwise(df) if otherwise else df
+    side = shuffle_ready(df)
+    return F.broadcast(side) if side.count() <= max_rows else side
 
 
 def shuffle_ready(df: DataFrame) -> DataFrame:
@@ -35,15 +30,11 @@ def shuffle_ready(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Days come from text validated as a four-digit year, so a table with one row
-# per day has at most 10,000 * 366 rows: a proven bound, and in practice a few
-# thousand rows.
-MAX_DAYS = 10_000 * 366
-
-
 def broadcast_days(days: DataFrame) -> DataFrame:
     """Broadcast a table keyed by calendar day (one row per day).
 
+    Days come from text with a four-digit year, so there are at most 10,000 * 366.
+
     Joining a large table to per-day values by hash-partitioning on ``day``
     would send each day to one task; broadcasting the per-day side keeps the
     large side where it is.

@@ -131,12 +131,13 @@ def distinct_cards_per_day_approx(enriched: DataFrame, lg_k: int = 14) -> DataFr
 
     ``lg_k`` 14 keeps the relative standard error near 0.8%. Small sets stay
     in the sketch's exact coupon mode, so counts up to a few hundred are exact.
-    Sketches of partial data can be merged with ``hll_union``.
+    Sketches of partial data can be merged with ``hll_union``. A sketch skips the empty
+    string, so a letter goes before each number.
     """
     return (
         dated(enriched)
         .groupBy("day")
-        .agg(F.hll_sketch_agg("number", lg_k).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("n"), "number"), lg_k).alias("sketch"))
         .select("day", F.hll_sketch_estimate("sketch").cast("bigint").alias("n_cards"))
     )
 

@@ -44,17 +44,20 @@ def rescreen_verdict_messages_job(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def log_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_verdicts_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append consumed verdicts to a day-partitioned log, each record once.
 
-    Undecodable messages are quarantined with their raw text. Rerunning over
-    the same input appends nothing. Returns the log as stored.
+    Undecodable messages are quarantined with their raw text. Rerunning over the same
+    input with the same folder ``out`` for the log appends nothing; without it, each run
+    starts a log of its own. Returns the log as stored.
     """
-    out = run_dir(spark, "log_verdicts")
+    run = run_dir(spark, "log_verdicts")
+    out = out or run
     messages = distinct_deliveries(verdict_messages(spark, data_dir))
-    good, bad = stage_decoded(messages, VERDICT_FIELDS, f"{out}/decoded")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    good, bad = stage_decoded(messages, VERDICT_FIELDS, f"{run}/decoded")
+    bad.write.mode("overwrite").parquet(f"{run}/quarantine")
     verdicts = good.withColumn("day", parse_day("date"))
-    append_new_verdicts(verdicts.select(*LOGGED_COLUMNS), f"{out}/log")
-    log = spark.read.parquet(f"{out}/log")
+    verdicts = verdicts.select(*LOGGED_COLUMNS)
+    append_new_verdicts(verdicts, f"{out}/log")
+    log = spark.read.schema(verdicts.schema).parquet(f"{out}/log")
     return log.withColumn("day", F.col("day").cast("date")).select(*LOGGED_COLUMNS)

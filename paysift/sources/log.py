@@ -44,7 +44,7 @@ def quarantine_log_lines(raw_log: DataFrame) -> DataFrame:
 def read_text_log(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read logger CSV files into the raw log shape, one row per line.
 
-    Lines are split on commas by the CSV rules, so a shifted line simply has
+    The logger never quotes, so lines are split on every comma and a shifted line has
     its fields in the wrong places and is caught by ``scan_log``. ``line_id``
     orders lines by file path, then split, then position; it is unique but not
     dense. ``log_file`` is the file's path.
@@ -56,7 +56,7 @@ def read_text_log(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     parsed = lines.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("log_file"),
-        F.from_csv("value", schema, CSV_READ_OPTIONS).alias("f"),
+        F.from_csv("value", schema, {**CSV_READ_OPTIONS, "quote": ""}).alias("f"),
     )
     return parsed.select("line_id", "log_file", *[F.col(f"f.{c}").alias(c) for c in VERDICT_FIELDS])
 
@@ -94,7 +94,7 @@ def write_log_table(lines: DataFrame, path: str, mode: str = "overwrite", fmt: s
             .csv(path)
         )
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
 
 
 # Most already-logged ids broadcast when a batch is appended again.

@@ -33,6 +33,8 @@ def decode_messages(messages: DataFrame, fields: list[str]) -> DataFrame:
     generator's output cannot be pushed below it, so each message is parsed
     once.
     """
+    # A key repeated inside a field that is ignored must not fail the message.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = list(messages.columns)
     parsed = messages.select(*keep, message_document("value").alias("_doc"))
     checked = parsed.select(
@@ -129,7 +131,7 @@ def stage_decoded(messages: DataFrame, fields: list[str], path: str) -> tuple[Da
         F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("quarantine")).alias("status"),
     )
     staged.write.mode("overwrite").partitionBy("status").parquet(path)
-    table = messages.sparkSession.read.parquet(path)
+    table = messages.sparkSession.read.schema(staged.schema).parquet(path)
     good = table.where(F.col("status") == "ok").select(*keep, *fields)
     bad = table.where(F.col("status") == "quarantine").select("msg_id", "value", "error")
     return good, bad

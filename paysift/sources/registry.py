@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paysift.operators.joins import broadcast_if_small, shuffle_ready
+from paysift.operators.joins import broadcast_if_small
 from paysift.schemas import CARD_FIELDS, REGISTRY_FIELDS
-from paysift.session import shared_dir
+from paysift.session import run_dir, shared_dir
 
 # CSV parsing that keeps text exactly: nothing is trimmed, an unquoted empty
 # field is NULL and a quoted empty field ("") is the empty string. Spark turns
@@ -28,10 +28,6 @@ CSV_READ_OPTIONS = {
 # Most files whose one-row headers are broadcast (about 1 KB each).
 MAX_BROADCAST_FILES = 100_000
 
-# Widest header a card file may have; extra columns beyond the card fields are
-# read and dropped.
-_MAX_CSV_COLUMNS = 16
-
 
 def scan_registry(registry: DataFrame) -> DataFrame:
     """The registry in its stored shape: every row, every field as stored text."""
@@ -57,51 +53,42 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
     Files may order their columns differently; each file's own header decides
     which field a position holds, and a column a file lacks is NULL. Lines are
-    parsed with the CSV rules (quotes, embedded commas), nothing is trimmed and
-    no type is inferred, so ``007`` stays ``007``.
+    parsed with the CSV rules (quotes, embedded commas and line breaks), nothing
+    is trimmed and no type is inferred, so ``007`` stays ``007``.
 
-    ``reg_seq`` numbers the rows in file order: files by path, then lines by
-    position. It is computed without moving rows to one task: each split's
-    rows are numbered locally, and only one offset per split is combined.
+    ``reg_seq`` numbers the rows in file order: files by path, then rows by
+    position. The files are parsed once, into a written table from which headers,
+    offsets and rows are taken. As a quoted field may hold line breaks, one task
+    reads a whole file.
     """
     if isinstance(paths, str):
         paths = [paths]
-    shared_dir(spark)
-    lines = (
-        spark.read.option("wholetext", "false")
-        .text(paths)
-        .where(F.length("value") > 0)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    positional = ", ".join(f"c{i} STRING" for i in range(_MAX_CSV_COLUMNS))
-    parsed = lines.select(
-        "file_path",
-        "block_start",
-        "row_id",
-        F.from_csv("value", positional, CSV_READ_OPTIONS).alias("f"),
-    ).select(
-        "file_path",
-        "block_start",
-        "row_id",
-        F.array(*[F.col(f"f.c{i}") for i in range(_MAX_CSV_COLUMNS)]).alias("fields"),
+    lines = spark.read.text(paths).select(
+        "value", F.col("_metadata.file_path").alias("file_path"), F.monotonically_increasing_id().alias("row_id")
     )
-    # The first line of each file is its header.
-    headers = (
-        parsed.where(F.col("block_start") == 0)
-        .groupBy("file_path")
-        .agg(F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id"))
+    starts = lines.where((F.col("_metadata.file_block_start") == 0) & (F.length("value") > 0))
+    # A header has at most one column more than it has commas.
+    commas = F.length(F.min_by("value", "row_id")) - F.length(F.replace(F.min_by("value", "row_id"), F.lit(","), F.lit("")))
+    widest = starts.groupBy("file_path").agg(commas.alias("commas")).agg(F.max("commas")).first()[0] or 0
+    positions = [f"c{i}" for i in range(widest + 1)]
+    reader = spark.read.schema(", ".join(f"{c} STRING" for c in positions)).options(**CSV_READ_OPTIONS, multiLine="true")
+    parsed = reader.csv(paths).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.array(*positions).alias("fields"),
     )
-    # One header row per file, broadcast behind a count check: a shuffle join
-    # on the file path would put a whole large file into one task.
-    headers = broadcast_if_small(headers, MAX_BROADCAST_FILES, shuffle_ready)
-    rows = parsed.join(headers, "file_path").where(
-        F.col("row_id") != F.col("header_id")
+    staged = run_dir(spark, "card_files")
+    parsed.write.parquet(staged)
+    parsed = spark.read.schema(parsed.schema).parquet(staged)
+
+    # A file's rows have consecutive ids, its header first.
+    headers = parsed.groupBy("file_path").agg(
+        F.min_by("fields", "row_id").alias("header"), F.min("row_id").alias("header_id"), (F.count(F.lit(1)) - 1).alias("n")
     )
+    # One row per file, broadcast behind a count check: a shuffle join on the
+    # file path would put a whole large file into one task.
+    headers = broadcast_if_small(running_offsets(headers, ["file_path"], "n"), MAX_BROADCAST_FILES)
+    rows = parsed.join(headers, "file_path").where(F.col("row_id") != F.col("header_id"))
     picked = [
         F.when(
             F.array_position("header", c) > 0,
@@ -109,22 +96,10 @@ def union_card_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         ).alias(c)
         for c in CARD_FIELDS
     ]
-    stacked = rows.select("file_path", "block_start", "row_id", *picked)
-    # Dense file-order numbering: count rows per file split, turn the counts
-    # into running offsets in (file, split) order, then add each row's local
-    # position within its split.
-    splits = stacked.groupBy("file_path", "block_start").agg(
-        F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_id")
-    )
-    offsets = running_offsets(splits, ["file_path", "block_start"], "n")
-    # One row per file split: broadcast behind a count check, as above.
-    split_offsets = broadcast_if_small(
-        offsets.select("file_path", "block_start", "first_id", "offset"), MAX_BROADCAST_FILES, shuffle_ready
-    )
-    numbered = stacked.join(split_offsets, ["file_path", "block_start"]).select(
-        (F.col("offset") + F.col("row_id") - F.col("first_id")).cast("bigint").alias("reg_seq"),
+    numbered = rows.select(
+        (F.col("offset") + F.col("row_id") - F.col("header_id") - 1).cast("bigint").alias("reg_seq"),
         F.col("file_path").alias("src_file"),
-        *CARD_FIELDS,
+        *picked,
     )
     return numbered.select(*REGISTRY_FIELDS)
 
@@ -137,6 +112,7 @@ def running_offsets(df: DataFrame, order: list[str], count_col: str) -> DataFram
     each range, and each range is shifted by the totals of the ranges before
     it. Only one row per range partition is combined across partitions.
     """
+    shared_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
         .withColumn("_part", F.spark_partition_id())

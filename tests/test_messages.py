@@ -33,6 +33,12 @@ CASES = [
     (12, json.dumps({k: v for k, v in GOOD.items() if k != "date"} | {"CVC": 7}), "missing_key"),
     (13, "  \n" + json.dumps(GOOD), None),
     (14, '"just text"', "not_json"),
+    (15, json.dumps(GOOD) + " trailing", "not_json"),
+    (16, json.dumps(GOOD) * 2, "not_json"),
+    (17, json.dumps(GOOD) + "}", "not_json"),
+    (18, json.dumps(GOOD) + "," + json.dumps(GOOD), "not_json"),
+    (19, json.dumps(GOOD)[:-1] + ', "device": {"a": 1, "a": 2}}', None),
+    (20, json.dumps(GOOD) + ' \n', None),
 ]
 
 

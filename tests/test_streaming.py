@@ -6,9 +6,11 @@ query runs to completion on the first half, is restarted on the second.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysift.operators import screening, summary
+from paysift.operators import incremental
 from paysift.operators.incremental import merge_log_batch, read_incremental_summary
 from paysift.plans.common import deny_list, enriched_log, raw_log, registry, verdict_messages
 from paysift.plans.screening_jobs import payments
@@ -126,6 +128,24 @@ def test_incremental_merge_is_idempotent_and_local(spark, odd_dir, scratch):
 
 
 
+def test_incremental_merge_recovers_between_its_writes(spark, odd_dir, scratch, monkeypatch):
+    lines, store = enriched_log(spark, odd_dir), f"{scratch}/store"
+    merge_log_batch(spark, lines.where(F.col("line_id") < 8000), store)
+    rest, write = lines.where(F.col("line_id") >= 8000), incremental.write_day_partitions
+
+    def stop_before_summary(df, path):
+        if path.endswith("/summary"):
+            raise RuntimeError("stopped")
+        write(df, path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "write_day_partitions", stop_before_summary)
+        with pytest.raises(RuntimeError):
+            merge_log_batch(spark, rest, store)
+    merge_log_batch(spark, rest, store)
+    assert _rows(read_incremental_summary(spark, store)) == _rows(summary.daily_summary(lines))
+
+
 def test_summaries_are_empty_before_any_input(spark, scratch):
     assert read_stream_summary(spark, f"{scratch}/none").count() == 0
     assert read_incremental_summary(spark, f"{scratch}/none").columns == [
