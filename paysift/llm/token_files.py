@@ -18,6 +18,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from paysift.llm.words import text_slices
 BLOCK_TOKENS = 1 << 16
 END_TOKEN = 2
 READ_DOCUMENTS = 4096
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 300_000
 _JOINED_PIECES = 2_000
 _NO_ID = -(2**63)
 _FOOTER = 4 * 8
@@ -98,6 +99,12 @@ class Encoder:
                 del self.known[piece]
 
 
+@cache
+def load_encoder(path: str) -> Encoder:
+    """One encoder per worker process, which keeps its pieces from task to task."""
+    return Encoder(path)
+
+
 def pack(ids: np.ndarray, bits: int) -> bytes:
     if bits in (8, 16, 32):
         return ids.astype(f">u{bits // 8}").tobytes()
@@ -149,7 +156,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     bits = max(1, (Tokenizer.from_file(tokenizer).get_vocab_size() - 1).bit_length())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, sizes, blocks = Encoder(tokenizer), [], [], [0]
+        encoder, ids, sizes, blocks = load_encoder(tokenizer), [], [], [0]
         end, left = np.array([end_token], "<u4").tobytes(), b""
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.ids"
