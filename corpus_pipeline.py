@@ -43,7 +43,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Write the corpus as token files; returns each document's place in them."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     files = token_files.write_tokens(docs, run_dir(spark, "corpus-tokens"), tokenizer)
-    return token_files.summarize_tokens(token_files.read_tokens(spark, files))
+    return token_files.read_tokens(spark, files, checksums=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

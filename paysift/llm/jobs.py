@@ -88,7 +88,7 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     files = token_files.write_tokens(docs, run_dir(spark, "tokens"), tokenizer)
-    return token_files.summarize_tokens(token_files.read_tokens(spark, files))
+    return token_files.read_tokens(spark, files, checksums=True)
 
 
 def web_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ from paysift.llm.words import text_slices
 BLOCK_TOKENS = 1 << 16
 END_TOKEN = 2
 READ_DOCUMENTS = 4096
-_CACHED_PIECES = 300_000
+_CACHED_PIECES = 400_000
 _JOINED_PIECES = 2_000
 _NO_ID = -(2**63)
 _FOOTER = 4 * 8
@@ -191,37 +191,40 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     return write_once(rows.mapInArrow(write, "part long, path string, n_docs long, n_tokens long"), "token-files")
 
 
-def read_tokens(spark: SparkSession, files: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Per document: its id, ``start`` (tokens of all documents before it) and ``tokens``."""
+def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Document ids, bounds and tokens, about a million tokens or one document at a time,
+    and how many tokens lie before."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        file = TokenFile(row["path"])
+        high, low = min(row["low"] + READ_DOCUMENTS, file.n_docs), row["low"]
+        while low < high:
+            end = min(high, max(low + 1, int(np.searchsorted(file.starts, file.starts[low] + (1 << 20), "right")) - 1))
+            starts = file.starts[low : end + 1]
+            yield file.ids[low:end], starts - starts[0], file.tokens(int(starts[0]), int(starts[-1])), int(starts[0]) + row["start"]
+            low = end
+
+
+def read_tokens(spark: SparkSession, files: DataFrame, id_col: str = "doc_id", checksums: bool = False) -> DataFrame:
+    """Per document: its id, ``start`` (tokens of all documents before it) and ``tokens``.
+
+    With ``checksums``, ``n_tokens`` and ``ids_crc32`` (of the ids as little-endian 32-bit
+    integers) take the place of the tokens.
+    """
     stretches, start = [], 0
     for file in files.orderBy("part").collect():  # a row per file
         stretches += [(file.path, low, start) for low in range(0, file.n_docs, READ_DOCUMENTS)]
         start += file.n_tokens
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            file = TokenFile(row["path"])
-            high, low = min(row["low"] + READ_DOCUMENTS, file.n_docs), row["low"]
-            while low < high:  # about a million tokens, or one document, at a time
-                end = min(high, max(low + 1, int(np.searchsorted(file.starts, file.starts[low] + (1 << 20), "right")) - 1))
-                starts, ids = file.starts[low : end + 1], file.ids[low:end]
-                tokens = pa.array(file.tokens(int(starts[0]), int(starts[-1])).view("<i4"))
-                lists = pa.ListArray.from_arrays((starts - starts[0]).astype(np.int32), tokens)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == _NO_ID), pa.array(starts[:-1] + row["start"]), lists], names=[id_col, "start", "tokens"])
-                low = end
+        for ids, bounds, tokens, before in _read_stretches(batches):
+            columns = {id_col: pa.array(ids, mask=ids == _NO_ID), "start": pa.array(bounds[:-1] + before)}
+            if checksums:
+                columns["n_tokens"] = pa.array(np.diff(bounds))
+                columns["ids_crc32"] = pa.array([zlib.crc32(tokens[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+            else:
+                columns["tokens"] = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(tokens.view("<i4")))
+            yield pa.RecordBatch.from_pydict(columns)
 
     found = spark.createDataFrame(stretches, "path string, low long, start long").repartition(max(1, len(stretches)))
-    return found.mapInArrow(read, f"{id_col} long, start long, tokens array<int>")
-
-
-def summarize_tokens(documents: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by their number and the CRC-32 of their 32-bit little-endian form."""
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy() for x in batch["tokens"]]
-            sums = [pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *sums], names=[*batch.schema.names[:-1], "n_tokens", "ids_crc32"])
-
-    key = documents.columns[0]
-    return documents.mapInArrow(summarize, f"{key} long, start long, n_tokens long, ids_crc32 long")
+    kinds = "n_tokens long, ids_crc32 long" if checksums else "tokens array<int>"
+    return found.mapInArrow(read, f"{id_col} long, start long, {kinds}")
