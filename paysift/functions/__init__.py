@@ -1,39 +1 @@
 """Column expressions shared by the operators; all run inside the JVM."""
-
-from paysift.functions.formats import bad_cvc, bad_expire, bad_name, bad_number
-from paysift.functions.messages import encode_json, message_document, message_error, message_field
-from paysift.functions.timeparse import (
-    folder_day,
-    parse_day,
-    parse_wall_clock,
-    time_of_day,
-)
-from paysift.functions.verdicts import (
-    is_accepted,
-    is_header_line,
-    is_rejected,
-    is_valid_line,
-    legit_text,
-    verdict_reason,
-)
-
-__all__ = [
-    "bad_cvc",
-    "bad_expire",
-    "bad_name",
-    "bad_number",
-    "encode_json",
-    "folder_day",
-    "is_accepted",
-    "is_header_line",
-    "is_rejected",
-    "is_valid_line",
-    "legit_text",
-    "parse_day",
-    "message_document",
-    "message_error",
-    "message_field",
-    "parse_wall_clock",
-    "time_of_day",
-    "verdict_reason",
-]
