@@ -22,6 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,74 +30,109 @@ from tokenizers import Tokenizer
 
 from paysift.llm.files import create_file, open_file
 from paysift.llm.tables import write_once
-from paysift.llm.words import text_slices
+from paysift.llm.words import hash_spans, text_slices, utf8
 
 BLOCK_TOKENS = 1 << 16
 END_TOKEN = 2
 READ_DOCUMENTS = 4096
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 2_000_000
 _JOINED_PIECES = 2_000
 _NO_ID = -(2**63)
 _FOOTER = 4 * 8
 
-# A piece runs up to the next blank or line break that follows other characters.
-# Byte-level tokenizers never join characters across such a place.
-_PIECES = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f]")
 
 
+def split_pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each piece, and the bounds of each text's pieces.
+
+    A piece runs up to the next blank or line break that follows other characters.
+    Byte-level tokenizers never join characters across such a place.
+    """
+    blank = (data == 32) | (data == 10)
+    first = blank.copy()
+    first[1:] &= ~blank[:-1]
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    starts = np.flatnonzero(first)
+    return starts, np.append(starts, len(data))[1:], np.searchsorted(starts, bounds)
+
+
 class Encoder:
-    """Token ids of texts by a byte-level tokenizer, remembering frequent pieces.
+    """Token ids of texts by a byte-level tokenizer, remembering the pieces it has met.
 
-    Pieces not seen before are encoded together, as one long text per call. A token's
-    length in bytes tells where each piece ends in the result.
+    Pieces are looked up by a 64-bit hash. New ones are encoded together, as one long text
+    per call; a token's length in bytes tells where each piece ends in the result.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
         added = {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
         self.lengths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = added.get(i, len(token))  # a character stands for a byte
+        self.hashes, self.ids, self.bounds = np.zeros(0, np.uint64), np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """Encode pieces that begin with a blank or line break and end otherwise."""
-        found = {}
-        for low in range(0, len(pieces), _JOINED_PIECES):
-            part = pieces[low : low + _JOINED_PIECES]
-            ids = self._encode("".join(part))
-            ends = np.cumsum(self.lengths[ids])
-            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(x.encode()) for x in part])) + 1)
-            data, start = ids.tobytes(), 0
-            for piece, cut in zip(part, cuts.tolist()):
-                found[piece] = data[start:cut]
-                start = cut
-        return found
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        split = [_PIECES.findall(text) for text in texts]
-        new = set().union(*split).difference(self.known)
-        odd = {x for x in new if _OTHER_SPACE.search(x)}  # their texts are encoded whole
-        joined = [x for x in new - odd if x[0] in " \n" and x[-1] not in " \n"]
-        found = self._encode_pieces(joined)
-        for piece in new.difference(odd, joined):
-            found[piece] = self._encode(piece).tobytes()
-        full = len(self.known) > _CACHED_PIECES
-        self.known.update(found)
-        for text, pieces in zip(texts, split):
-            if odd and not odd.isdisjoint(pieces):
-                yield self._encode(text).tobytes()
+    def _append(self, ids: list[np.ndarray], sizes: list[np.ndarray]) -> None:
+        self.ids = np.concatenate([self.ids, *ids])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
+
+    def _learn(self, pieces: list[str]) -> tuple[list[int], int]:
+        """Append the ids of new pieces; returns their order, and how many may be kept.
+
+        Those with other white space come last, without ids: their texts are encoded whole.
+        """
+        joined, alone, odd = [], [], []
+        for i, piece in enumerate(pieces):
+            if _OTHER_SPACE.search(piece):
+                odd.append(i)
+            elif piece[0] in " \n" and piece[-1] not in " \n":
+                joined.append(i)
             else:
-                yield b"".join(map(self.known.__getitem__, pieces))
-        if full:  # frequent pieces have come early
-            for piece in found:
-                del self.known[piece]
+                alone.append(i)
+        ids, sizes = [], [np.zeros(0, np.int64)]
+        for low in range(0, len(joined), _JOINED_PIECES):
+            part = [pieces[i] for i in joined[low : low + _JOINED_PIECES]]
+            ids.append(self._encode("".join(part)))
+            ends = np.cumsum(self.lengths[ids[-1]])
+            cuts = np.searchsorted(ends, np.cumsum([len(x.encode()) for x in part])) + 1
+            sizes.append(np.diff(cuts, prepend=0))
+        single = [self._encode(pieces[i]) for i in alone]
+        sizes.append(np.array([len(x) for x in single] + [0] * len(odd), np.int64))
+        self._append(ids + single, sizes)
+        return joined + alone + odd, len(joined) + len(alone)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and the bounds of each text's."""
+        data, text_bounds = utf8(texts)
+        starts, ends, pieces = split_pieces(data, text_bounds)
+        hashes, n_known = hash_spans(data, starts, ends, fold_case=False), len(self.hashes)
+        at = pc.index_in(pa.array(hashes), pa.array(self.hashes)).fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(at < 0)
+        found, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+        raw, first = data.tobytes(), new[first]
+        order, n_kept = self._learn([raw[a:b].decode() for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        at[new] = n_known + place[which]
+        odd = np.flatnonzero(at >= n_known + n_kept)
+        if len(odd):
+            owners, empty = np.unique(np.searchsorted(pieces, odd, "right") - 1), at[odd[0]]
+            whole = [self._encode(raw[text_bounds[i] : text_bounds[i + 1]].decode()) for i in owners]
+            for k, i in enumerate(owners):
+                at[pieces[i] : pieces[i + 1]] = empty
+                at[pieces[i]] = n_known + len(order) + k
+            self._append(whole, [np.array([len(x) for x in whole], np.int64)])
+        total = np.append(0, np.cumsum(self.bounds[at + 1] - self.bounds[at]))
+        ids = self.ids[np.repeat(self.bounds[at] - total[:-1], np.diff(total)) + np.arange(total[-1])]
+        if n_known < _CACHED_PIECES:  # frequent pieces come early
+            self.hashes = np.append(self.hashes, found[order[:n_kept]])
+        self.bounds = self.bounds[: len(self.hashes) + 1]
+        self.ids = self.ids[: self.bounds[-1]]
+        return ids, total[pieces]
 
 
 @cache
@@ -156,35 +192,33 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "do
     bits = max(1, (Tokenizer.from_file(tokenizer).get_vocab_size() - 1).bit_length())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ids, sizes, blocks = load_encoder(tokenizer), [], [], [0]
-        end, left = np.array([end_token], "<u4").tobytes(), b""
+        encoder, doc_ids, sizes, blocks = load_encoder(tokenizer), [], [], [0]
+        left = np.zeros(0, "<u4")
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:06d}.ids"
         with create_file(path) as out:
 
-            def add(data: bytes) -> None:
-                packed = pack(np.frombuffer(data, "<u4"), bits)
+            def add(ids: np.ndarray) -> None:
+                packed = pack(ids, bits)
                 out.write(packed)
                 blocks.append(blocks[-1] + len(packed))
 
             for batch in text_slices(batches, "text"):
-                texts = [x or "" for x in batch["text"].to_pylist()]
-                ids.append(batch["id"].fill_null(_NO_ID).to_numpy())
-                parts = [left]
-                for data in encoder.encode(texts):
-                    parts += (data, end)
-                    sizes.append(len(data) // 4 + 1)
-                left, whole = b"", b"".join(parts)
-                full = len(whole) - len(whole) % (4 * BLOCK_TOKENS)
-                for at in range(0, full, 4 * BLOCK_TOKENS):
-                    add(whole[at : at + 4 * BLOCK_TOKENS])
-                left = whole[full:]
-            if left:
+                ids, bounds = encoder.encode(batch["text"])
+                doc_ids.append(batch["id"].fill_null(_NO_ID).to_numpy())
+                sizes.append(np.diff(bounds) + 1)
+                left = np.concatenate([left, np.insert(ids, bounds[1:], end_token)])
+                full = len(left) - len(left) % BLOCK_TOKENS
+                for at in range(0, full, BLOCK_TOKENS):
+                    add(left[at : at + BLOCK_TOKENS])
+                left = left[full:]
+            if len(left):
                 add(left)
-            starts = np.append(0, np.cumsum(sizes, dtype="<i8"))
-            for table in (np.concatenate([np.zeros(0, "<i8"), *ids]), starts, blocks, [bits, len(sizes), starts[-1], len(blocks) - 1]):
+            starts = np.cumsum(np.concatenate([[0], *sizes]), dtype="<i8")
+            n_docs, n_tokens = len(starts) - 1, int(starts[-1])
+            for table in (np.concatenate([np.zeros(0, "<i8"), *doc_ids]), starts, blocks, [bits, n_docs, n_tokens, len(blocks) - 1]):
                 out.write(np.asarray(table, "<i8").tobytes())
-        yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [len(sizes)], "n_tokens": [int(starts[-1])]})
+        yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     rows = rows.repartitionByRange("id").sortWithinPartitions("id")
