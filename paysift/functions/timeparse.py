@@ -8,6 +8,8 @@ exactly, and an impossible date (Feb 30, hour 24, second 60) gives NULL.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +55,12 @@ def time_of_day(ts: Column | str) -> Column:
     return F.substring(ts.cast("timestamp_ntz").cast("string"), 12, 8)
 
 
+def wall_seconds(ts: str) -> Column:
+    """Seconds of wall-clock time since 1970, whatever the session time zone."""
+    day = F.datediff(F.to_date(ts), F.lit(dt.date(1970, 1, 1))).cast("bigint")
+    return day * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts).cast("int")
+
+
 def folder_day(path: Column | str) -> Column:
     """The ``yyyy-MM-dd`` path segment of a log file name, as a DATE."""
     path = F.col(path) if isinstance(path, str) else path

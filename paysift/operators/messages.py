@@ -20,14 +20,15 @@ def encode_verdict_messages(verdicts: DataFrame, key: str = "msg_id") -> DataFra
     return verdicts.select(key, encode_json(VERDICT_FIELDS).alias("value"))
 
 
-def shape_payments(cards: DataFrame, ts: Column, sender_id: Column, country: Column) -> DataFrame:
+def shape_payments(cards: DataFrame, ts: Column, sender_id: Column, country: Column, *keep: str) -> DataFrame:
     """Payment rows from card uses: the time, terminal and country come as columns.
 
     ``ts`` is formatted as ``yyyy/MM/dd HH:mm:ss`` wall-clock text; every field
     is text, as on the payment topic. Add ``encode_json(PAYMENT_FIELDS)`` to get
-    the message.
+    the message. The columns named in ``keep`` stay beside the fields.
     """
     return cards.select(
+        *keep,
         wall_clock_text(ts).alias("date"),
         sender_id.cast("string").alias("ID"),
         country.cast("string").alias("country"),

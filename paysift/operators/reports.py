@@ -54,6 +54,17 @@ def top_card_on_day(summary: DataFrame, day: str | dt.date) -> DataFrame:
     return summary.where(F.col("day") == F.lit(_as_date(day))).select(*CARD_FIELDS)
 
 
+def dashboard_pages(summary: DataFrame, start: str | dt.date, end: str | dt.date, card_day: str | dt.date) -> DataFrame:
+    """The rows of all three dashboard pages, labelled by ``page``, from a stored summary."""
+    total = range_total(summary, start, end).select(F.lit("Number of Transaction").alias("page"), F.col("total").alias("n"))
+    series = daily_verdict_series(summary, start, end).withColumn("page", F.lit("Transaction per Day"))
+    card = top_card_on_day(summary, card_day).select(
+        F.lit("Most used card").alias("page"), F.lit(_as_date(card_day)).alias("day"), *CARD_FIELDS
+    )
+    pages = total.unionByName(series, allowMissingColumns=True).unionByName(card, allowMissingColumns=True)
+    return pages.select("page", "day", "IsLegit", "n", *CARD_FIELDS)
+
+
 def country_counts(lines: DataFrame) -> DataFrame:
     """Lines per exact country text (NULL is its own row)."""
     return lines.groupBy("country").agg(F.count(F.lit(1)).alias("count"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators import audits, reports, summary, transactions
+from paysift.functions.tokens import card_token
+from paysift.operators import audits, card_testing, reports, summary, transactions
 from paysift.operators.messages import make_payments
-from paysift.operators.screening import rescreen_changes
+from paysift.operators.payment_history import payment_history_features
+from paysift.operators.screening import deny_codes, rescreen_changes
 from paysift.plans.common import (
     DEFAULT_DAY,
     DEFAULT_END,
@@ -21,10 +25,11 @@ from paysift.plans.common import (
     registry,
 )
 from paysift.session import run_dir
-from paysift.sources.log import LOG_COLUMNS, quarantine_log_lines, write_log_table
+from paysift.sources.log import LOG_COLUMNS, quarantine_log_lines, read_text_log, repair_log, scan_log, write_log_table
 from paysift.sources.summary_store import (
     publish_summary_document,
     read_summary_document,
+    summary_from_document,
     write_summary_table,
 )
 
@@ -256,3 +261,64 @@ def compact_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = enriched_log(spark, data_dir).select(*LOG_COLUMNS, "day")
     table = write_log_table(lines, f"{out}/log", mode="overwrite")
     return table.withColumn("day", F.col("day").cast("date")).select(*LOG_COLUMNS, "day")
+
+
+def repair_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with comma-shifted lines restored, so that reports count them.
+
+    Writes the repaired log by day, and the lines left out to a quarantine table.
+    """
+    out = run_dir(spark, "repair_log")
+    raw = raw_log(spark, data_dir)
+    repaired = repair_log(raw, deny_codes(deny_list(spark, data_dir)))
+    table = write_log_table(repaired, f"{out}/log")
+    left_out = quarantine_log_lines(raw.where(~F.coalesce(F.col("reason").isin("True", "False"), F.lit(False))))
+    left_out.write.parquet(f"{out}/quarantine")
+    return table.select(*LOG_COLUMNS, "repaired")
+
+
+def card_testing_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of payments that try one card number with several security codes."""
+    return card_testing.card_testing_runs(enriched_log(spark, data_dir))
+
+
+def payment_history_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each logged payment's card and terminal did just before it."""
+    return payment_history_features(enriched_log(spark, data_dir))
+
+
+def dashboard_pages_job(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    card_day: str = DEFAULT_DAY,
+) -> DataFrame:
+    """All three dashboard pages, answered from the stored summary document alone."""
+    _, out = _store_summary(spark, data_dir, "dashboard_pages")
+    document = read_summary_document(spark, f"{out}/summary_document")
+    return reports.dashboard_pages(summary_from_document(document), start, end, card_day)
+
+
+def tokenize_log_job(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """A copy of the log for analysts: tokens for card numbers, no security codes.
+
+    Writes the registry with the same tokens beside it. The same ``secret`` gives the same
+    tokens in every run; without one, each run draws its own. Returns the log as written.
+    """
+    out = run_dir(spark, "tokenize_log")
+    token = card_token("number", secret or token_hex(32)).alias("card_token")
+    cards = registry(spark, data_dir).select("reg_seq", "src_file", "name", token, "expire")
+    cards.write.parquet(f"{out}/registry")
+    lines = log_lines(spark, data_dir).select(
+        "line_id", "log_file", "date", "ID", "country", "name", token, "expire", "IsLegit", "reason"
+    )
+    lines.write.parquet(f"{out}/log")
+    return spark.read.schema(lines.schema).parquet(f"{out}/log")
+
+
+def summarize_text_log(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """The stored daily summary of the logger's plain-text files."""
+    out = run_dir(spark, "summarize_text_log")
+    lines = transactions.enrich_log(scan_log(read_text_log(spark, paths)))
+    return write_summary_table(summary.daily_summary(lines), f"{out}/summary")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.functions.messages import encode_json
 from paysift.functions.timeparse import parse_day
 from paysift.operators import audits, screening, summary
-from paysift.operators.messages import encode_verdict_messages
+from paysift.operators.messages import encode_verdict_messages, shape_payments
 from paysift.plans.common import deny_list, payment_messages, registry
 from paysift.schemas import PAYMENT_FIELDS, VERDICT_FIELDS
 from paysift.session import run_dir
 from paysift.sources.log import write_log_table
-from paysift.sources.messages import decode_payment_messages, quarantine_payment_messages, stage_decoded
+from paysift.sources.messages import decode_messages, decode_payment_messages, quarantine_payment_messages, stage_decoded
 from paysift.sources.summary_store import write_summary_table
+from paysift.streaming.topics import publish_messages
 
 VERDICT_COLUMNS = ["msg_id", *VERDICT_FIELDS]
 
@@ -112,3 +115,21 @@ def screen_to_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = log.withColumn("day", F.col("day").cast("date"))
     day_summary = summary.daily_summary(log, order_col="msg_id")
     return write_summary_table(day_summary, f"{out}/summary")
+
+
+def pay_with_every_card_job(spark: SparkSession, data_dir: str, country: str = "France") -> DataFrame:
+    """One test payment per registry row, published, read back and screened.
+
+    Shows which registered cards would be refused. Verdicts are published as messages too.
+    """
+    out = run_dir(spark, "pay_with_every_card")
+    cards = registry(spark, data_dir)
+    payments = shape_payments(cards, F.current_timestamp(), F.lit(str(uuid4())), F.lit(country), "reg_seq")
+    publish_messages(payments.select(F.col("reg_seq").alias("msg_id"), encode_json(PAYMENT_FIELDS).alias("value")), f"{out}/payments")
+    messages = spark.read.schema("msg_id BIGINT, value STRING").parquet(f"{out}/payments")
+    sent = decode_messages(messages, PAYMENT_FIELDS).select("msg_id", *PAYMENT_FIELDS)
+    verdicts = screening.screen_payments(sent, cards, deny_list(spark, data_dir)).select(*VERDICT_COLUMNS)
+    verdicts.write.parquet(f"{out}/verdicts")
+    verdicts = spark.read.schema(verdicts.schema).parquet(f"{out}/verdicts")
+    publish_messages(encode_verdict_messages(verdicts), f"{out}/verdict_messages")
+    return verdicts.withColumnRenamed("msg_id", "reg_seq")

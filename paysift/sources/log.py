@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from paysift.functions.timeparse import parse_day, parse_wall_clock, time_of_day
-from paysift.functions.verdicts import is_header_line, is_valid_line
+from paysift.functions.verdicts import is_header_line, is_valid_line, verdict_reason
 from paysift.operators.joins import broadcast_days, broadcast_if_small
-from paysift.schemas import REASONS, VERDICT_FIELDS
+from paysift.operators.screening import with_denied
+from paysift.schemas import LEGIT_FALSE, LEGIT_TRUE, REASONS, VERDICT_FIELDS
 from paysift.session import shared_dir
 from paysift.sources.registry import CSV_READ_OPTIONS
 
@@ -41,24 +42,54 @@ def quarantine_log_lines(raw_log: DataFrame) -> DataFrame:
     )
 
 
+def repair_log(raw_log: DataFrame, codes: DataFrame) -> DataFrame:
+    """Verdict lines, and those that one comma in the holder's name had shifted.
+
+    Such a line lost its reason and has ``True`` or ``False`` in its place. The name gets
+    its comma back, the fields after it move back, and the reason follows from the verdict
+    and the deny-list ``codes`` (from ``deny_codes``). ``repaired`` marks these lines.
+    """
+    shifted = with_denied(raw_log.where(F.col("reason").isin(LEGIT_TRUE, LEGIT_FALSE)), codes)
+    name = F.concat(F.coalesce("name", F.lit("")), F.lit(","), F.coalesce("number", F.lit("")))
+    restored = shifted.select(
+        "line_id",
+        "log_file",
+        "date",
+        "ID",
+        "country",
+        name.alias("name"),
+        F.col("CVC").alias("number"),
+        F.col("expire").alias("CVC"),
+        F.col("IsLegit").alias("expire"),
+        F.col("reason").alias("IsLegit"),
+        verdict_reason(F.col("_denied"), F.col("reason") == LEGIT_TRUE).alias("reason"),
+        F.lit(True).alias("repaired"),
+    )
+    return scan_log(raw_log).withColumn("repaired", F.lit(False)).unionByName(restored)
+
+
 def read_text_log(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read logger CSV files into the raw log shape, one row per line.
+    """Read the logger's text files into the raw log shape, one row per line.
 
-    The logger never quotes, so lines are split on every comma and a shifted line has
-    its fields in the wrong places and is caught by ``scan_log``. ``line_id``
-    orders lines by file path, then split, then position; it is unique but not
-    dense. ``log_file`` is the file's path.
+    The logger never quotes, so a line is split at every comma, a double quote is an
+    ordinary character, and a shifted line is caught by ``scan_log``. An empty or missing
+    piece is NULL. ``log_file`` is the partition column of that name if the folders have
+    one, else the file's path. ``line_id`` orders lines by file, then by position, however
+    the files are split over tasks.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    schema = ", ".join(f"{f} STRING" for f in VERDICT_FIELDS)
-    lines = spark.read.text(paths).where(F.length("value") > 0)
-    parsed = lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("log_file"),
-        F.from_csv("value", schema, {**CSV_READ_OPTIONS, "quote": ""}).alias("f"),
+    lines = spark.read.text(paths, lineSep="\n")
+    log_file = F.col("log_file") if "log_file" in lines.columns else F.col("_metadata.file_path")
+    place = F.struct(
+        log_file.alias("log_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    pieces = F.split("value", ",")
+    return lines.select(
+        place.alias("line_id"),
+        log_file.alias("log_file"),
+        *[F.nullif(F.get(pieces, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(VERDICT_FIELDS)],
     )
-    return parsed.select("line_id", "log_file", *[F.col(f"f.{c}").alias(c) for c in VERDICT_FIELDS])
 
 
 # CSV log files keep text exactly: no trimming, NULL written as an empty

@@ -60,3 +60,14 @@ def read_summary_document(spark: SparkSession, path: str) -> DataFrame:
         "day_key",
         *[F.col(f"v.{f.name}").alias(f.name) for f in SUMMARY_DOCUMENT_VALUE_SCHEMA.fields],
     )
+
+
+def summary_from_document(document: DataFrame) -> DataFrame:
+    """A stored document's rows in the columns of the summary table."""
+    return document.select(
+        F.to_date("day_key").alias("day"),
+        F.col("count").alias("n_total"),
+        F.col("true").alias("n_accepted"),
+        F.col("false").alias("n_rejected"),
+        *CARD_FIELDS,
+    )
