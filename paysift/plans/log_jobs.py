@@ -11,10 +11,12 @@ from paysift.functions.tokens import card_token
 from paysift.operators import audits, card_testing, reports, summary, transactions
 from paysift.operators.messages import make_payments
 from paysift.operators.payment_history import payment_history_features
+from paysift.operators.risk import score_rejection_risk
 from paysift.operators.screening import deny_codes, rescreen_changes
 from paysift.plans.common import (
     DEFAULT_DAY,
     DEFAULT_END,
+    DEFAULT_SPLIT,
     DEFAULT_START,
     DEFAULT_TIME,
     DEFAULT_TOP_K,
@@ -287,6 +289,13 @@ def payment_history_features_job(spark: SparkSession, data_dir: str) -> DataFram
     return payment_history_features(enriched_log(spark, data_dir))
 
 
+def score_rejection_risk_job(spark: SparkSession, data_dir: str, split: str = DEFAULT_SPLIT) -> DataFrame:
+    """The risk of rejection of every payment from ``split`` on, learned from those before."""
+    lines, start = enriched_log(spark, data_dir), F.lit(split).cast("timestamp_ntz")
+    scored = score_rejection_risk(lines.where(F.col("ts") < start), lines.where(F.col("ts") >= start))
+    return scored.select("line_id", "risk")
+
+
 def dashboard_pages_job(
     spark: SparkSession,
     data_dir: str,

@@ -17,7 +17,7 @@ from paysift.functions.messages import encode_json
 from paysift.functions.timeparse import parse_day
 from paysift.functions.verdicts import is_rejected
 from paysift.operators.incremental import read_table_or_none, write_day_partitions
-from paysift.operators.joins import broadcast_days, broadcast_if_small
+from paysift.operators.joins import broadcast_days, broadcast_if_small, shuffle_ready
 from paysift.operators.screening import REGISTRY_BROADCAST_ROWS, first_card_per_number, screen
 from paysift.operators.summary import dated, first_card, verdict_counts
 from paysift.session import shared_dir
@@ -27,6 +27,10 @@ from paysift.sources.log import CSV_WRITE_OPTIONS, scan_log
 from paysift.sources.messages import decode_messages
 from paysift.sources.registry import write_registry_snapshot
 
+STATUS_LOGGED = "logged"
+STATUS_QUARANTINED = "quarantined"
+FILES_PER_DAY = 4
+
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint)
@@ -34,7 +38,7 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> Stre
         writer = writer.trigger(**trigger)
     partition_by = sink.pop("partition_by", None)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(*partition_by)
     fmt = sink.pop("format", "parquet")
     if fmt == "csv":
         writer = writer.options(**CSV_WRITE_OPTIONS)
@@ -93,25 +97,43 @@ def start_verdict_logging(
     checkpoint_dir: str,
     trigger: dict | None = None,
     fmt: str = "parquet",
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each consumed verdict once to a log partitioned by event day.
 
     Redelivered records are dropped by ``msg_id`` with no watermark, so a copy
     arriving any number of batches later is still recognised. Undecodable
-    messages go to ``out_dir/quarantine``, also once per ``msg_id``. The log
-    is Parquet by default, or text with ``fmt="csv"``; for a periodic sink
+    messages are kept beside the log, also once per ``msg_id``: one query writes
+    both, partitioned by ``status`` and ``day``, so each ``msg_id`` is remembered
+    once. ``read_verdict_log`` and ``read_verdict_quarantine`` read them back. The
+    files are Parquet by default, or text with ``fmt="csv"``; for a periodic sink
     pass ``trigger={"processingTime": "5 seconds"}``.
     """
-    unique = unique_deliveries(verdicts)
-    decoded = decode_messages(unique, VERDICT_FIELDS)
-    good = decoded.where(F.col("error").isNull()).select(
-        "msg_id", *VERDICT_FIELDS, parse_day("date").alias("day")
+    decoded = decode_messages(unique_deliveries(verdicts), VERDICT_FIELDS)
+    failed = F.col("error").isNotNull()
+    rows = decoded.select(
+        "msg_id",
+        *VERDICT_FIELDS,
+        F.when(failed, F.col("value")).alias("value"),
+        "error",
+        F.when(failed, STATUS_QUARANTINED).otherwise(STATUS_LOGGED).alias("status"),
+        parse_day("date").alias("day"),
     )
-    bad = decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
-    return [
-        _start(good, f"{checkpoint_dir}/log", trigger, path=f"{out_dir}/log", partition_by="day", format=fmt),
-        _start(bad, f"{checkpoint_dir}/quarantine", trigger, path=f"{out_dir}/quarantine"),
-    ]
+    # a day's rows go to a few tasks: few files a batch, and no task gets a busy day whole
+    part = F.pmod(F.xxhash64("msg_id"), F.lit(FILES_PER_DAY))
+    rows = rows.repartition("status", "day", part)
+    return _start(rows, f"{checkpoint_dir}/log", trigger, path=f"{out_dir}/log", partition_by=["status", "day"], format=fmt)
+
+
+def read_verdict_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The verdicts that ``start_verdict_logging`` wrote as Parquet."""
+    logged = spark.read.parquet(f"{out_dir}/log").where(F.col("status") == STATUS_LOGGED)
+    return logged.select("msg_id", *VERDICT_FIELDS, F.col("day").cast("date").alias("day"))
+
+
+def read_verdict_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The messages that ``start_verdict_logging`` could not decode."""
+    kept = spark.read.parquet(f"{out_dir}/log").where(F.col("status") == STATUS_QUARANTINED)
+    return kept.select("msg_id", "value", "error")
 
 
 def start_verdict_counts(
@@ -174,7 +196,8 @@ def start_daily_summary(
         write_day_partitions(batch, f"{store_dir}/day_counts")
 
     def save_tops(batch: DataFrame, batch_id: int) -> None:
-        merge_day_tops(spark, batch, f"{store_dir}/tops")
+        # the merge reads the changed groups twice, but the state is updated once
+        merge_day_tops(spark, shuffle_ready(batch), f"{store_dir}/tops")
 
     started = []
     for name, df, fn in (("counts", counts, save_counts), ("tops", groups, save_tops)):

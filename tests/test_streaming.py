@@ -14,11 +14,13 @@ from paysift.operators import incremental
 from paysift.operators.incremental import merge_log_batch, read_incremental_summary
 from paysift.plans.common import deny_list, enriched_log, raw_log, registry, verdict_messages
 from paysift.plans.screening_jobs import payments
-from paysift.schemas import VERDICT_FIELDS
-from paysift.sources.messages import decode_verdict_messages
+from paysift.schemas import LOG_SCHEMA, VERDICT_FIELDS
+from paysift.sources.messages import decode_verdict_messages, quarantine_verdict_messages
 from paysift.functions.timeparse import parse_day
 from paysift.streaming.queries import (
     read_stream_summary,
+    read_verdict_log,
+    read_verdict_quarantine,
     run_to_completion,
     snapshot_first_cards,
     start_daily_summary,
@@ -71,10 +73,11 @@ def test_logging_stream_writes_each_record_once(spark, odd_dir, scratch):
         return start_verdict_logging(topic, f"{scratch}/out", f"{scratch}/ck", ONCE)
 
     _land_in_halves(messages, "_pos", f"{scratch}/landing", run)
-    got = spark.read.parquet(f"{scratch}/out/log").withColumn("day", F.col("day").cast("date"))
+    got = read_verdict_log(spark, f"{scratch}/out")
     want = decode_verdict_messages(messages).withColumn("day", parse_day("date"))
-    cols = ["msg_id", *VERDICT_FIELDS, "day"]
-    assert _rows(got.select(*cols)) == _rows(want.select(*cols))
+    assert _rows(got) == _rows(want.select(got.columns))
+    bad = read_verdict_quarantine(spark, f"{scratch}/out")
+    assert _rows(bad) == _rows(quarantine_verdict_messages(messages).select(bad.columns))
 
 
 def test_counting_stream_equals_batch(spark, odd_dir, scratch):
@@ -103,6 +106,19 @@ def test_summary_stream_equals_batch(spark, odd_dir, scratch):
     assert _rows(got) == _rows(summary.daily_summary(enriched_log(spark, odd_dir)))
 
 
+def test_summary_stream_updates_each_group_once(spark, scratch):
+    # Made-up lines of one holder and day, arriving in two files.
+    line = ("a/2025-03-10/log.csv", "2025/03/10 10:00:00", "m", "FRA", "Ada", "1", "2", "3", "False", "False Card")
+    for n in (1, 2):
+        spark.createDataFrame([(n, *line)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        lines = spark.readStream.schema(LOG_SCHEMA).parquet(f"{scratch}/landing")
+        started = start_daily_summary(spark, lines, f"{scratch}/store", f"{scratch}/ck", ONCE)
+        run_to_completion(started)
+        updates = [sum(p.stateOperators[0].numRowsUpdated for p in q.recentProgress if p.stateOperators) for q in started]
+        assert updates == [1, 1]
+    assert [r.n_rejected for r in read_stream_summary(spark, f"{scratch}/store").collect()] == [2]
+
+
 def test_incremental_merge_is_idempotent_and_local(spark, odd_dir, scratch):
     lines = enriched_log(spark, odd_dir)
     store = f"{scratch}/store"
