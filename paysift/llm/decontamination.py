@@ -7,7 +7,8 @@ rarest in the whole corpus. Each place where a document has that shingle is chec
 room for the window around it, and then word by word.
 
 The documents are never shuffled: their words stream past a table of shingles, which
-is broadcast up to ``MAX_BROADCAST_WINDOWS`` rows and joined by a shuffle beyond.
+is broadcast in blocks of about ``BLOCK_SHINGLES`` rows. So a larger benchmark takes more
+passes over the documents, but no more memory.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z read as a-z.
 
@@ -28,7 +29,7 @@ from paysift.llm.tables import write_once
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-MAX_BROADCAST_WINDOWS = 1_000_000
+BLOCK_SHINGLES = 1_000_000
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,8 +59,12 @@ def benchmark_windows(benchmark: DataFrame, text: str, item: str) -> DataFrame:
     return windows.select("item", window.alias("window"), F.least(n, F.lit(WINDOW_WORDS)).alias("length")).distinct()
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_WINDOWS else table
+def _join_in_blocks(places: DataFrame, table: DataFrame) -> DataFrame:
+    """Join places with a table of shingles, one broadcast block of the table after another."""
+    n = max(1, -(-table.count() // BLOCK_SHINGLES))
+    block = F.pmod(F.xxhash64(F.lit("block"), *table.columns), F.lit(n))
+    blocks = [table.where(block == i) for i in range(n)] if n > 1 else [table]
+    return reduce(DataFrame.unionByName, [places.join(F.broadcast(x), "shingle") for x in blocks])
 
 
 def _places(docs: DataFrame, size: int) -> DataFrame:
@@ -78,7 +83,7 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
         own = own.select("*", F.explode(F.sequence(F.lit(0), F.col("length") - size)).alias("offset"))
         own = own.select("window", "length", "offset", F.xxhash64(_joined("words", F.col("offset"), size)).alias("shingle"))
         own = write_once(own, "benchmark-shingles")
-        counts = _places(docs, size).select("shingle").join(_small(own.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+        counts = _join_in_blocks(_places(docs, size).select("shingle"), own.select("shingle").distinct()).groupBy("shingle").count()
         # a window with a shingle that no document has can't occur: the inner join and the count drop it
         rarest = own.join(write_once(counts, "shingle-counts"), "shingle").groupBy("window", "length").agg(
             F.count("*").alias("n"), F.min(F.struct("count", "offset", "shingle")).alias("rarest")
@@ -88,7 +93,7 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
         start = F.col("at") - F.col("offset")
         room = (start >= 0) & (start + F.col("length") <= F.size("words"))
         same = fold_case(F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length")), " ")) == F.col("window")
-        found.append(_places(docs, size).join(_small(rarest), "shingle").where(room & same).select("id", "window", start.alias("start"), "length"))
+        found.append(_join_in_blocks(_places(docs, size), rarest).where(room & same).select("id", "window", start.alias("start"), "length"))
     if not found:
         return docs.select("id", F.lit("").alias("window"), F.lit(0).alias("start"), F.lit(0).alias("length")).limit(0)
     return reduce(DataFrame.unionByName, found)

@@ -83,7 +83,9 @@ def test_quality_counts_and_verdicts(docs, rows):
     assert set(range(9, 60)) <= good and not good & {0, 1, 2, 3, len(rows) - 4, len(rows) - 3, len(rows) - 2}
 
 
-def test_decontamination_equals_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("block", [decontamination.BLOCK_SHINGLES, 9])
+def test_decontamination_equals_brute_force(spark, docs, rows, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_SHINGLES", block)
     passage = rows[9][1].upper().replace("É", "é").split()
     items = [(1, " ".join(passage[5:30])), (2, "A, b!"), (3, None), (4, ""), (None, " ".join(passage[:12])), (1, " ".join(passage[5:30]))]
     benchmark = spark.createDataFrame(items, "item_id BIGINT, text STRING")
