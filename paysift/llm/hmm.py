@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from paysift.llm.words import mix
+
 ROW = 64
 _TINY = np.float32(1e-30)
 
@@ -25,6 +27,13 @@ class Hmm:
     emit: np.ndarray
 
 
+def deal_out(symbols: np.ndarray, counts: np.ndarray, states: int) -> np.ndarray:
+    """Each symbol's count, dealt out to the states by random shares that depend on the symbol alone."""
+    bits = mix(symbols[:, None] ^ mix(np.arange(1, states + 1, dtype=np.uint64)))
+    shares = -np.log(((bits >> np.uint64(11)) + 0.5) / 2**53)
+    return counts[:, None] * shares / shares.sum(axis=1, keepdims=True)
+
+
 def first_guess(symbol_counts: np.ndarray, states: int, seed: int = 3) -> Hmm:
     """States that tend to persist, each with its own random tilt of the symbol shares."""
     tilt = np.random.default_rng(seed).normal(0, 1, (len(symbol_counts), states))
@@ -65,12 +74,10 @@ def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> tupl
     return ahead[0].sum(axis=0, dtype=np.float64), moves * model.move, emitted
 
 
-def maximize(starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray, smoothing: float) -> Hmm:
-    """The next model: normalized counts, emissions smoothed towards the overall shares."""
-    overall = (emitted.sum(axis=1, keepdims=True) + 0.1) / (emitted.sum() + 0.1 * len(emitted))
-    emit = emitted + smoothing * overall
+def maximize(starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The next model's start and move probabilities: normalized counts."""
     moves, starts = moves + 0.01, starts + 0.01
-    return Hmm(starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    return starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True)
 
 
 def log10_likelihood(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:

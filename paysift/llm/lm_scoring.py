@@ -1,15 +1,14 @@
 """Scoring texts with a hidden Markov language model trained on the corpus.
 
-Words are counted over all training texts. The most frequent ones each are a symbol
-of the model; all others share ``SHARED_SYMBOLS`` symbols by hash, and within such a
-symbol a word has its share of the counts. So the model's tables have a fixed size
-whatever the vocabulary, while every word keeps a probability of its own:
+Every word of the training texts is a symbol of the model, with a probability of its
+own in each state, whatever the size of the vocabulary. All words not seen in training
+are one further symbol.
 
-    P(text) = P_hmm(symbols of the text) * product of P(word | its symbol)
-
-Baum-Welch training runs as one Spark job per round: each task adds up the expected
-counts of its texts, and only those sums are shuffled. Beyond the ``COUNTED_WORDS``
-most frequent words, whose counts every task holds, a word's count comes by a join.
+The table of words grows with the corpus, so no task holds all of it. Texts are stored
+in blocks of some million tokens, each with a list of its distinct words. In each round
+of Baum-Welch training a block fetches the sums of its own words, and sends back what
+it expects of them; both travel in ranges of the words' hashes, as arrays. Only the sums
+of each state and range reach the driver.
 
 Edge cases: a null text counts as an empty one, which is only its end token. Repeated
 rows are counted and scored each. If there are no training texts, every word is
@@ -18,7 +17,7 @@ unknown. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,166 +27,231 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.llm import hmm
-from paysift.llm.tables import free_name, write_once
-from paysift.llm.words import hash_words, per_text, text_slices
+from paysift.llm.tables import free_name
+from paysift.llm.words import hash_words, per_text, text_slices, utf8
+from paysift.session import run_dir
 
 STATES = 6
 ROUNDS = 5
-OWN_SYMBOLS = 60_000
-SHARED_SYMBOLS = 4_000
-COUNTED_WORDS = 500_000
+BLOCK_TOKENS = 2_500_000
+RANGE_WORDS = 500_000
 ADDED = 0.1
-_SMOOTHING = 1000.0
+_PRIOR = 5.0  # occurrences that say as much of a word's states as the states' overall shares do
+_END = np.uint64(0)  # the hash of no letters, which no word has
 
-ADDED_COLUMNS = (
-    "n_tokens", "n_known", "train_tokens", "base_score", "score",
-    "n_counted", "log_counts", "log_shares", "symbols", "others", "log_symbols", "n_rare", "log_rare",
-)
+ADDED_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+_BLOCK = "words binary, tokens binary, sizes binary, training binary, n_words long, n_training long"
+_SUMS = "range long, words binary, sums binary"
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass
-class Vocabulary:
-    """Counts of the frequent words (sorted by hash), and totals of all."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
-    own: int
-    shared_counts: np.ndarray
-    shared_words: np.ndarray
-    ends: int
+class Model:
+    """All but the words' own sums: those have a row per word, of its count and its expected count in each state.
+
+    ``unseen`` is the expected count of all words not seen in training, ``totals`` that of all words.
+    """
+
+    start: np.ndarray
+    move: np.ndarray
+    unseen: np.ndarray
+    totals: np.ndarray
     tokens: int
     distinct: int
 
-    def lookup(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1: not held here) and symbol of each word."""
-        shared = (self.own + (words % np.uint64(SHARED_SYMBOLS)).astype(np.int64)).astype(np.uint16)
-        if not len(self.words):
-            return np.full(len(words), -1), shared
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        held = self.words[at] == words
-        return np.where(held, self.counts[at], -1), np.where(held, self.symbols[at], shared)
+    def for_words(self, sums: np.ndarray) -> hmm.Hmm:
+        """The model with the emissions of these words."""
+        return hmm.Hmm(self.start, self.move, np.where(sums[:, :1] > 0, sums[:, 1:], self.unseen) / self.totals)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back; its shuffle files go at once, as every round makes new ones."""
+    spark = df.sparkSession
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        # rows are large: look at the size of a row group after each
+        df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    finally:
+        spark.conf.unset(_CLEAN_UP) if before is None else spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _joined(column: pa.ChunkedArray | pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all cells as one array, and the bounds of each cell."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    parts = [utf8(c) for c in chunks]
+    data = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.uint8)
+    sizes = np.concatenate([np.diff(p[1]) for p in parts]) if parts else np.zeros(0, np.int64)
+    return data.view(kind), np.append(0, np.cumsum(sizes)) // np.dtype(kind).itemsize
+
+
+def _cells(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary cell of the rows between each two bounds."""
+    width = rows.itemsize * (rows.shape[1] if rows.ndim > 1 else 1)
+    offsets = pa.py_buffer((bounds * width).astype(np.int64))
+    cells = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(rows))])
+    return cells.cast(pa.binary())
+
+
+def encode(docs: DataFrame, text: str, training: str) -> DataFrame:
+    """Blocks of texts: their distinct words, each token's place among these, and the other columns."""
+    kept = [f for f in docs.schema.fields if f.name not in (text, training)]
+    texts = T.StructType([*kept, T.StructField("n_tokens", T.LongType())])
+    schema = T.StructType([*T._parse_datatype_string(_BLOCK).fields, T.StructField("texts", T.ArrayType(texts))])
+
+    def block(held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches([h[0] for h in held]).combine_chunks()
+        column = lambda name: pa.concat_arrays(rows[name].chunks)
+        words, tokens = np.unique(np.concatenate([h[1] for h in held]), return_inverse=True)
+        sizes, used = np.concatenate([h[2] for h in held]), column(training).to_numpy(zero_copy_only=False)
+        others = pa.StructArray.from_arrays([*(column(f.name) for f in kept), pa.array(sizes)], names=texts.names)
+        cells = [words, tokens.astype(np.uint32), sizes, used]
+        return pa.RecordBatch.from_arrays(
+            [
+                *(_cells(c, np.array([0, len(c)])) for c in cells),
+                pa.array([len(words)]),
+                pa.array([int(sizes[used].sum())]),
+                pa.ListArray.from_arrays(pa.array([0, len(others)], pa.int32()), others),
+            ],
+            names=schema.names,
+        )
 
-    @property
-    def end_symbol(self) -> int:
-        return self.own + SHARED_SYMBOLS
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in text_slices(batches, text):
+            words, bounds = hash_words(batch[text])
+            held.append((batch.drop_columns([text]), np.insert(words, bounds[1:], _END), np.diff(bounds) + 1))
+            size += len(held[-1][1])
+            if size >= BLOCK_TOKENS:
+                yield block(held)
+                held, size = [], 0
+        if held:
+            yield block(held)
 
+    return docs.mapInArrow(convert, schema).withColumn("block", F.monotonically_increasing_id())
 
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """How often each word occurs: columns ``word`` (hash) and ``n``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
-            words, times = np.unique(hash_words(batch[text])[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": times})
-
-    return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _least_count(counts: DataFrame, most: int) -> int:
-    """The smallest power-of-two-eighth count that at most ``most`` words reach."""
-    step = F.floor(F.log2("n") * 8).alias("step")
-    reached = 0
-    for row in counts.groupBy(step).count().orderBy(F.desc("step")).collect():
-        reached += row["count"]
-        if reached > most:
-            return int(np.ceil(2 ** ((row.step + 1) / 8)))
-    return 1
-
-
-def read_vocabulary(counts: DataFrame, ends: int) -> tuple[Vocabulary, int]:
-    """The vocabulary that tasks hold, and the least count of the words in it."""
-    own_from, held_from = _least_count(counts, OWN_SYMBOLS), _least_count(counts, COUNTED_WORDS)
-    held = counts.where(F.col("n") >= held_from).toArrow()
-    words, n = held["word"].to_numpy().view(np.uint64), held["n"].to_numpy()
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    own = n >= own_from
-    # the unsigned remainder of a signed column, as ``lookup`` takes it of the unsigned hash
-    unsigned = (F.pmod("word", F.lit(SHARED_SYMBOLS)) + F.when(F.col("word") < 0, 2**64 % SHARED_SYMBOLS).otherwise(0)) % SHARED_SYMBOLS
-    rest = counts.where(F.col("n") < own_from).groupBy(unsigned.alias("symbol")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    shared_counts, shared_words = np.zeros(SHARED_SYMBOLS, np.int64), np.zeros(SHARED_SYMBOLS, np.int64)
-    for row in rest:
-        shared_counts[row.symbol], shared_words[row.symbol] = row.n, row.words
-    symbols = np.where(own, np.cumsum(own) - 1, own.sum() + (words % np.uint64(SHARED_SYMBOLS)).astype(np.int64)).astype(np.uint16)
-    tokens, distinct = int(n[own].sum() + shared_counts.sum()) + ends, int(own.sum() + shared_words.sum()) + (ends > 0)
-    return Vocabulary(words, n, symbols, int(own.sum()), shared_counts, shared_words, ends, tokens, distinct), held_from
-
-
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str) -> DataFrame:
-    """Each text's symbols, what its counted words add to its scores, and its other words."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = [f for f in docs.schema.fields if f.name != text]
-    added = "n_tokens long, n_counted long, log_counts double, log_shares double, symbols binary, others array<long>"
+def _training_tokens(tokens: np.ndarray, sizes: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tokens[np.repeat(training, sizes)], np.append(0, np.cumsum(sizes[training]))
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v: Vocabulary = shared.value
-        totals = np.log10(v.shared_counts + ADDED * (v.shared_words + 1))
-        for batch in text_slices(batches, text):
-            words, bounds = hash_words(batch[text])
-            counts, symbols = v.lookup(words)
-            log_counts = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + ADDED), 0.0)
-            in_shared = symbols >= v.own
-            log_shares = np.where(in_shared, log_counts - totals[np.where(in_shared, symbols - v.own, 0)], 0.0)
-            size, others = np.diff(bounds), counts < 0
-            data, end = symbols.tobytes(), np.uint16(v.end_symbol).tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *(batch[f.name] for f in kept),
-                    pa.array(size + 1),
-                    pa.array(per_text(counts > 0, bounds) + (v.ends > 0)),
-                    pa.array(per_text(log_counts, bounds) + np.log10(v.ends + ADDED)),
-                    pa.array(per_text(log_shares, bounds)),
-                    pa.array([data[2 * a : 2 * b] + end for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
-                    pa.ListArray.from_arrays(np.append(0, np.cumsum(per_text(others, bounds))).astype(np.int32), words[others].view(np.int64)),
-                ],
-                names=[*(f.name for f in kept), "n_tokens", "n_counted", "log_counts", "log_shares", "symbols", "others"],
-            )
-
-    return docs.mapInArrow(convert, T.StructType(kept + T._parse_datatype_string(added).fields))
-
-
-def _sequences(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    sizes = [len(x) // 2 for x in symbols.to_pylist()]
-    return np.frombuffer(b"".join(symbols.to_pylist()), np.uint16), np.append(0, np.cumsum(sizes, dtype=np.int64))
-
-
-def train(encoded: DataFrame, kinds: int, states: int = STATES, rounds: int = ROUNDS) -> hmm.Hmm:
-    """Baum-Welch training over all rows of ``encoded``."""
-    context = encoded.sparkSession.sparkContext
-    sums = [f"s{i}" for i in range(states)]
-    # a few tasks per core, as each task sends sums for every symbol
-    sequences = encoded.select("symbols").coalesce(2 * context.defaultParallelism)
-
-    def add_up(step):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((kinds + states + 1, states))
-            for batch in text_slices(batches, "symbols"):
-                total += step(*_sequences(batch["symbols"]))
-            used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, i]) for i in range(states))], names=["row", *sums])
-
-        schema = "row long, " + ", ".join(f"{s} double" for s in sums)
-        found = sequences.mapInArrow(run, schema).groupBy("row").agg(*(F.sum(s).alias(s) for s in sums)).toArrow()
-        total = np.zeros((kinds + states + 1, states))
-        total[found["row"].to_numpy()] = np.stack([found[s].to_numpy() for s in sums], axis=1)
-        return total
-
-    def count(symbols: np.ndarray, _: np.ndarray) -> np.ndarray:
-        return np.bincount(symbols, minlength=kinds + states + 1)[:, None] / np.ones(states)
-
-    model = hmm.first_guess(add_up(count)[:kinds, 0], states)
-    for _ in range(rounds):
-        shared = context.broadcast(model)
-
-        def expect(symbols: np.ndarray, bounds: np.ndarray, shared=shared) -> np.ndarray:
-            starts, moves, emitted = hmm.expected_counts(shared.value, symbols, bounds)
-            return np.vstack([emitted, moves, starts])
-
-        total = add_up(expect)
-        model = hmm.maximize(total[-1], total[kinds:-1], total[:kinds], _SMOOTHING)
-        shared.unpersist()
-    return model
+
+class _Ranges:
+    """Equal ranges of the words' hashes, each with about ``RANGE_WORDS`` words of all blocks."""
+
+    def __init__(self, words: int):
+        self.count = words // RANGE_WORDS + 1
+        self.first = np.array([(k << 64) // self.count for k in range(self.count)], np.uint64)
+
+    def cut(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges that these sorted words are in, and the bounds of each."""
+        bounds = np.append(np.searchsorted(words, self.first), len(words))
+        used = np.flatnonzero(np.diff(bounds))
+        return used, np.append(bounds[used], len(words))
+
+    def message(self, words: np.ndarray, sums: np.ndarray) -> dict[str, pa.Array]:
+        used, bounds = self.cut(words)
+        return {"range": pa.array(used), "words": _cells(words, bounds), "sums": _cells(sums.astype(np.float32), bounds)}
+
+
+def _add_up(messages: DataFrame, path: str, shares: np.ndarray) -> DataFrame:
+    """The sums of each word over all blocks, and of all words of a range (``totals``).
+
+    A word seen a few times says little of the states it belongs to, so its expected
+    counts are drawn towards the states' overall ``shares``.
+    """
+
+    def add(table: pa.Table) -> pa.Table:
+        words, place = np.unique(_joined(table["words"], np.uint64)[0], return_inverse=True)
+        sums = _joined(table["sums"], np.float32)[0].reshape(len(place), -1)
+        sums = np.stack([np.bincount(place, s, len(words)) for s in sums.T], axis=1)
+        n = sums[:, :1]
+        sums[:, 1:] = np.where(n > 0, (n + ADDED) * (sums[:, 1:] + _PRIOR * shares) / (n + _PRIOR), sums[:, 1:])
+        cell = lambda x: _cells(x, np.array([0, len(x)]))
+        columns = [table["range"][:1].combine_chunks(), cell(words), cell(sums.astype(np.float32)), pa.array([len(words)]), cell(sums.sum(axis=0))]
+        return pa.Table.from_arrays(columns, names=["range", "words", "sums", "n_words", "totals"])
+
+    return _write(messages.groupBy("range").applyInArrow(add, _SUMS + ", n_words long, totals binary"), path)
+
+
+def _with_sums(blocks: DataFrame, table: DataFrame, ranges: _Ranges, states: int, use: Callable, schema: T.StructType | str) -> DataFrame:
+    """Call ``use`` with each block, and the sums of its words (0 for those not in ``table``)."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, cell in zip(batch["block"].to_pylist(), batch["words"]):
+                words = np.frombuffer(cell.as_buffer(), np.uint64)
+                used, bounds = ranges.cut(words)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), block)), _cells(words, bounds)], names=["range", "block", "words"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        wanted, bounds = _joined(asked["words"], np.uint64)
+        words, sums = _joined(known["words"], np.uint64)[0], _joined(known["sums"], np.float32)[0].reshape(-1, states + 1)
+        found = np.zeros((len(wanted), states + 1), np.float32)
+        if len(words):
+            at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+            same = words[at] == wanted
+            found[same] = sums[at[same]]
+        return pa.table({"range": asked["range"], "block": asked["block"], "sums": _cells(found, bounds)})
+
+    def work(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.take(np.argsort(answers["range"].to_numpy()))
+        return use(block, _joined(answers["sums"], np.float32)[0].reshape(-1, states + 1))
+
+    asked = blocks.select("block", "words").mapInArrow(ask, "range long, block long, words binary")
+    answers = asked.groupBy("range").cogroup(table.select("range", "words", "sums").groupBy("range")).applyInArrow(answer, "range long, block long, sums binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
+
+
+def _read(block: pa.Table, *names: str) -> list[np.ndarray]:
+    kinds = {"words": np.uint64, "tokens": np.uint32, "sizes": np.int64, "training": np.bool_}
+    return [_joined(block[n], kinds[n])[0] for n in names]
+
+
+def train(blocks: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tuple[Model, DataFrame, _Ranges]:
+    """Baum-Welch training over the training texts of all blocks."""
+    spark, folder = blocks.sparkSession, run_dir(blocks.sparkSession, "word-sums")
+    size = blocks.agg(F.sum("n_words").alias("words"), F.sum("n_training").alias("tokens")).first()
+    ranges, tokens = _Ranges(size.words or 0), size.tokens or 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                words, *texts = _read(batch.slice(k, 1), "words", "tokens", "sizes", "training")
+                n = np.bincount(_training_tokens(*texts)[0], minlength=len(words))
+                words, n = words[n > 0], n[n > 0]
+                yield pa.RecordBatch.from_pydict(ranges.message(words, np.column_stack([n, hmm.deal_out(words, n, states)])))
+
+    def totals(table: DataFrame) -> tuple[int, np.ndarray]:
+        rows = table.where("range >= 0").select("n_words", "totals").collect()
+        return sum(r.n_words for r in rows), sum((np.frombuffer(r.totals)[1:] for r in rows), np.zeros(states))
+
+    table = _add_up(blocks.select("words", "tokens", "sizes", "training").mapInArrow(count, _SUMS), f"{folder}/0", np.full(states, 1 / states))
+    distinct, expected = totals(table)
+    unseen = np.full(states, ADDED / states)
+    guess = hmm.first_guess(np.zeros(0), states)
+    model = Model(guess.start, guess.move, unseen, expected + unseen, tokens, distinct)
+    for k in range(rounds if tokens else 0):
+
+        def expect(block: pa.Table, sums: np.ndarray, model: Model = model) -> pa.Table:
+            words, *texts = _read(block, "words", "tokens", "sizes", "training")
+            starts, moves, emitted = hmm.expected_counts(model.for_words(sums), *_training_tokens(*texts))
+            seen = sums[:, 0] > 0
+            sent = ranges.message(words[seen], np.column_stack([np.bincount(_training_tokens(*texts)[0], minlength=len(words)), emitted])[seen])
+            # the moves and starts go as one more range, with their row numbers for words
+            steps = np.column_stack([np.zeros(states + 1), np.vstack([moves, starts])]).astype(np.float32)
+            ends = np.array([0, states + 1])
+            own = {"range": pa.array([-1]), "words": _cells(np.arange(states + 1, dtype=np.uint64), ends), "sums": _cells(steps, ends)}
+            return pa.concat_tables([pa.table(sent), pa.table(own)])
+
+        used, shares = blocks.select("block", "words", "tokens", "sizes", "training"), model.totals / model.totals.sum()
+        table = _add_up(_with_sums(used, table, ranges, states, expect, _SUMS), f"{folder}/{k + 1}", shares)
+        last = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{k}")  # written above, and not read again
+        last.getFileSystem(spark._jsc.hadoopConfiguration()).delete(last, True)
+        steps = np.frombuffer(table.where("range = -1").first().sums, np.float32).reshape(states + 1, -1)[:, 1:]
+        start, move = hmm.maximize(steps[-1].astype(float), steps[:-1].astype(float))
+        model = Model(start, move, ADDED * shares, totals(table)[1] + ADDED * shares, tokens, distinct)
+    return model, table, ranges
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
@@ -198,34 +262,26 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     log10 probabilities of the whole text. The text column is left out, and existing
     columns with the names in ``ADDED_COLUMNS`` are replaced.
     """
-    used, row = free_name(docs, "training"), free_name(docs, "row")
+    used = free_name(docs, "training")
     docs = docs.withColumn(used, F.coalesce(training, F.lit(False))).drop(*(c for c in ADDED_COLUMNS if c != text))
-    train_docs = docs.where(F.col(used))
-    counts = write_once(count_words(train_docs, text), "word-counts")
-    vocabulary, held_from = read_vocabulary(counts, train_docs.count())
-    encoded = write_once(encode(docs, vocabulary, text).withColumn(row, F.monotonically_increasing_id()), "encoded-texts")
-    kinds = vocabulary.end_symbol + 1
-    model = encoded.sparkSession.sparkContext.broadcast(train(encoded.where(F.col(used)), kinds))
-    kept = [f for f in encoded.schema.fields if f.name not in ("symbols", "others")]
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "symbols"):
-            found = hmm.log10_likelihood(model.value, *_sequences(batch["symbols"]))
-            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in kept), pa.array(found)], names=[*(f.name for f in kept), "log_symbols"])
-
-    scored = encoded.drop("others").mapInArrow(score, T.StructType([*kept, T.StructField("log_symbols", T.DoubleType())]))
-    others = encoded.select(row, F.explode("others").alias("word"))
-    rare = others.join(counts.where(F.col("n") < held_from), "word").groupBy(row).agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + ADDED) - float(np.log10(ADDED))).alias("log_rare"))
-    n_others, v = F.size("others"), vocabulary
-    sizes = encoded.select(row, n_others.alias("n_others")).where("n_others > 0")
-    rare = sizes.join(rare, row, "left").select(row, F.coalesce("n_rare", F.lit(0)).alias("n_rare"), (F.coalesce("log_rare", F.lit(0.0)) + F.col("n_others") * float(np.log10(ADDED))).alias("log_rare"))
-    log_rare = F.coalesce("log_rare", F.lit(0.0))
-    everything = float(np.log10(v.tokens + ADDED * (v.distinct + 1)))
-    return scored.join(rare, row, "left").select(
-        *(c for c in docs.columns if c not in (text, used)),
-        "n_tokens",
-        (F.col("n_counted") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(v.tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + log_rare - F.col("n_tokens") * everything).alias("base_score"),
-        (F.col("log_symbols") + F.col("log_shares") + log_rare).alias("score"),
-    )
+    blocks = _write(encode(docs, text, used), run_dir(docs.sparkSession, "encoded-texts"))
+    model, table, ranges = train(blocks)
+    kept = [f for f in docs.schema.fields if f.name not in (text, used)]
+    added = T._parse_datatype_string("n_tokens long, n_known long, train_tokens long, base_score double, score double").fields
+
+    def score(block: pa.Table, sums: np.ndarray) -> pa.Table:
+        tokens, sizes = _read(block, "tokens", "sizes")
+        bounds = np.append(0, np.cumsum(sizes))
+        counts = sums[:, 0].astype(float)
+        everything = np.log10(model.tokens + ADDED * (model.distinct + 1))
+        others = pa.concat_arrays(block["texts"].chunks).flatten().flatten()
+        found = [
+            per_text((counts > 0)[tokens], bounds),
+            np.full(len(sizes), model.tokens),
+            per_text((np.log10(counts + ADDED) - everything)[tokens], bounds),
+            hmm.log10_likelihood(model.for_words(sums), tokens, bounds),
+        ]
+        return pa.Table.from_arrays([*others, *map(pa.array, found)], names=[f.name for f in [*kept, *added]])
+
+    columns = blocks.select("block", "words", "tokens", "sizes", "texts")
+    return _with_sums(columns, table, ranges, STATES, score, T.StructType([*kept, *added]))

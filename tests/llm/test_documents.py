@@ -146,6 +146,22 @@ def test_language_model_scores(docs, rows):
         assert found[i].base_score == pytest.approx(base) and np.isfinite(found[i].score)
 
 
+def test_language_model_tells_rare_words_apart(spark):
+    pick = random.Random(2)
+    mixed = lambda common, rare: " ".join(x for r in rare for x in (f"common{common}{pick.randrange(50)}", r))
+    rows = []
+    for topic in "ab":  # 70,000 rare words, each six times and only beside the common words of its topic
+        stream = [f"{topic}{i}" for _ in range(6) for i in pick.sample(range(35_000), 35_000)]
+        rows += [("", mixed(topic, stream[k : k + 200]), True) for k in range(0, len(stream), 200)]
+        for other in "ab":
+            rows += [("own" if topic == other else "other", mixed(topic, [f"{other}{pick.randrange(35_000)}" for _ in range(200)]), False) for _ in range(20)]
+    docs = spark.createDataFrame(rows, "kind STRING, text STRING, training BOOLEAN").repartition(3)
+    scored = lm_scoring.score_texts(docs, F.col("training")).where("kind != ''")
+    gain = F.avg((F.col("score") - F.col("base_score")) / F.col("n_tokens"))
+    found = {r.kind: r.gain for r in scored.groupBy("kind").agg(gain.alias("gain")).collect()}
+    assert found["own"] > max(0, found["other"] + 0.05), found
+
+
 def test_classifier_separates_held_out_texts(spark):
     pick = random.Random(1)
     text = lambda good: " ".join(pick.choices(["the", "cat", "sat", "on", "it"], k=40) if good else pick.choices(["WIN!!", "$$$", "now!!"], k=40))
