@@ -14,7 +14,6 @@ import numpy as np
 
 from paysift.llm.words import mix
 
-ROW = 64
 _TINY = np.float32(1e-30)
 
 
@@ -42,36 +41,39 @@ def first_guess(symbol_counts: np.ndarray, states: int, seed: int = 3) -> Hmm:
     return Hmm(np.full(states, 1 / states), move, emit / emit.sum(axis=0))
 
 
+def _by_length(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences' order from long to short, and how many are longer than each t."""
+    sizes = np.diff(bounds)
+    order = np.argsort(-sizes, kind="stable")
+    return order, np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
+
+
 def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions over sequences cut into rows of ``ROW`` symbols."""
+    """Expected starts, moves and emissions over whole sequences."""
     states, kinds = len(model.start), len(model.emit)
-    sizes = np.diff(bounds)
-    rows = -(-sizes // ROW)
-    within = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
-    begin = np.repeat(bounds[:-1], rows) + within * ROW
-    length = np.minimum(np.repeat(bounds[1:], rows) - begin, ROW)
-    at = np.arange(ROW)[:, None]
-    inside = at < length
-    seen = np.where(inside, symbols[np.minimum(begin + at, max(len(symbols) - 1, 0))], kinds)
-    emit = np.vstack([model.emit, np.ones(states)]).astype(np.float32)  # the last row fills up short rows
-    move, n = model.move.astype(np.float32), len(begin)
-    ahead, scale = np.empty((ROW, n, states), np.float32), np.empty((ROW, n, 1), np.float32)
-    now = np.broadcast_to(model.start.astype(np.float32), (n, states))
-    for t in range(ROW):
-        now = (now @ move if t else now) * emit[seen[t]]
-        scale[t] = np.maximum(now.sum(axis=1, keepdims=True), _TINY)
-        now = ahead[t] = now / scale[t]
-    back, moves = np.ones((n, states), np.float32), np.zeros((states, states))
-    for t in range(ROW - 1, -1, -1):
-        share = ahead[t] * back
+    order, left = _by_length(bounds)
+    begin, at = bounds[:-1][order], np.append(0, np.cumsum(left))
+    emit, move = model.emit.astype(np.float32), model.move.astype(np.float32)
+    # all first symbols, then all second ones, and so on
+    seen, ahead, scale = np.empty(at[-1], symbols.dtype), np.empty((at[-1], states), np.float32), np.empty((at[-1], 1), np.float32)
+    now = np.broadcast_to(model.start.astype(np.float32), (len(begin), states))
+    for t, n in enumerate(left):
+        here = slice(at[t], at[t + 1])
+        seen[here] = symbols[begin[:n] + t]
+        now = (now[:n] @ move if t else now[:n]) * emit[seen[here]]
+        scale[here] = np.maximum(now.sum(axis=1, keepdims=True), _TINY)
+        now = ahead[here] = now / scale[here]
+    back, moves = np.ones((len(begin), states), np.float32), np.zeros((states, states))
+    for t in range(len(left) - 1, -1, -1):
+        here, n = slice(at[t], at[t + 1]), left[t]
+        share = ahead[here] * back[:n]
         if t:
-            later = back * emit[seen[t]] / scale[t]
-            moves += (ahead[t - 1] * inside[t][:, None]).T @ later
-            back = later @ move.T
-        ahead[t] = share * inside[t][:, None]
-    flat, shares = seen.ravel(), ahead.reshape(-1, states)
-    emitted = np.stack([np.bincount(flat, shares[:, s], kinds + 1)[:kinds] for s in range(states)], axis=1)
-    return ahead[0].sum(axis=0, dtype=np.float64), moves * model.move, emitted
+            later = back[:n] * emit[seen[here]] / scale[here]
+            moves += ahead[at[t - 1] : at[t - 1] + n].T @ later
+            back[:n] = later @ move.T
+        ahead[here] = share
+    emitted = np.stack([np.bincount(seen, ahead[:, s], kinds) for s in range(states)], axis=1)
+    return ahead[: at[1] if len(left) else 0].sum(axis=0, dtype=np.float64), moves * model.move, emitted
 
 
 def maximize(starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +84,9 @@ def maximize(starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def log10_likelihood(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The log10 probability of each whole sequence (0 for an empty one)."""
-    sizes = np.diff(bounds)
-    order = np.argsort(-sizes, kind="stable")
-    left = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")  # sequences longer than t
-    begin, out = bounds[:-1][order], np.zeros(len(sizes))
-    now = np.broadcast_to(model.start, (len(sizes), len(model.start)))
+    order, left = _by_length(bounds)
+    begin, out = bounds[:-1][order], np.zeros(len(order))
+    now = np.broadcast_to(model.start, (len(order), len(model.start)))
     for t, n in enumerate(left):
         now = (now[:n] @ model.move if t else now[:n]) * model.emit[symbols[begin[:n] + t]]
         total = now.sum(axis=1)

@@ -134,6 +134,31 @@ def test_hidden_markov_likelihood_equals_enumeration():
     assert found[0] == 0 and abs(found[1] - np.log10(total)) < 1e-9
 
 
+def test_hidden_markov_counts_cover_whole_sequences():
+    model, pick = hmm.first_guess(np.ones(5), 3), np.random.default_rng(1)
+    sizes = [1, 200, 0, 64, 130]
+    symbols, bounds = pick.integers(0, 5, sum(sizes)), np.append(0, np.cumsum(sizes))
+    starts, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        seen = symbols[a:b]
+        ahead, back = [model.start], [np.ones(3)]
+        for t, x in enumerate(seen):
+            ahead.append((ahead[-1] @ model.move if t else ahead[-1]) * model.emit[x])
+        for x in seen[:0:-1]:
+            back.insert(0, model.move @ (model.emit[x] * back[0]))
+        for t, x in enumerate(seen):
+            share = ahead[t + 1] * back[t] / ahead[-1].sum()
+            emitted[x] += share
+            if t:
+                moves += np.outer(ahead[t], model.emit[x] * back[t]) * model.move / ahead[-1].sum()
+            else:
+                starts += share
+    found = hmm.expected_counts(model, symbols, bounds)
+    for x, y in zip(found, (starts, moves, emitted)):
+        assert np.allclose(x, y, rtol=1e-3, atol=1e-3)
+    assert found[0].sum() == pytest.approx(4, abs=1e-3)
+
+
 def test_language_model_scores(docs, rows):
     training = F.col("doc_id") % 4 != 0
     found = {r.doc_id: r for r in lm_scoring.score_texts(docs, training).collect()}
