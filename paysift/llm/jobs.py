@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import decontamination, lm_scoring, mixing, near_duplicates, quality_classifier, quality_rules, token_files, warc
+from paysift.llm import decontamination, lm_scoring, mixing, near_duplicates, quality_classifier, quality_rules, token_files, toxicity, warc
 from paysift.llm.tables import remainder
 from paysift.session import run_dir
 from paysift.sources.tables import read_table
 
 QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.7
 TOKENIZER = "byte_bpe_50k.json"
 
 
@@ -54,6 +55,20 @@ def quality_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    labels = quality_classifier.draw_rows(labels.where((remainder("doc_id", 3) != 1) & F.col("label").isNotNull()), "doc_id")
+    model = toxicity.train(docs.join(F.broadcast(labels), "doc_id"))
+    return toxicity.add_score(docs, model).select(
+        "doc_id",
+        (remainder("doc_id", 3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near-duplicates, and the one document kept of each."""
     return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
