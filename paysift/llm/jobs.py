@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import decontamination, lm_scoring, mixing, near_duplicates, quality_classifier, quality_rules, token_files, toxicity, warc
+from paysift.llm import decontamination, lm_scoring, mixing, near_duplicates, quality_classifier, quality_rules, token_alignment, token_files, toxicity, warc
 from paysift.llm.tables import remainder
 from paysift.session import run_dir
 from paysift.sources.tables import read_table
@@ -20,6 +20,7 @@ from paysift.sources.tables import read_table
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +107,14 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_tokens(spark, files, checksums=True)
 
 
+def token_alignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    byte_path, piece_path = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in (TOKENIZER, PIECE_TOKENIZER))
+    weighed = token_alignment.weigh_links(token_alignment.align_documents(docs, byte_path, piece_path, digests=True))
+    return weighed.select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
 def web_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's record, read back from the archives written."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
