@@ -32,9 +32,10 @@ from sentencepiece import SentencePieceProcessor
 
 from paysift.llm.tables import write_once
 from paysift.llm.token_files import Encoder
-from paysift.llm.words import text_slices
+from paysift.llm.words import per_text, text_slices
 
 BLOCK_LINKS = 3_000_000
+BLANK = "\u2581"  # stands for a blank in pieces
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _DOCUMENTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string"
@@ -52,103 +53,108 @@ def byte_letters() -> dict[str, int]:
 
 
 class Side:
-    """The bytes of each id of a vocabulary, and the ids of texts."""
+    """A tokenizer: the ids of texts, and the bytes that each id stands for."""
 
-    def __init__(self, entries: list[bytes]) -> None:
-        self.entries = np.array(entries, object)
+    def __init__(self, encoder: Encoder, entries: list[bytes]) -> None:
+        self.encoder, self.entries = encoder, np.array(entries, object)
         self.lengths = np.array([len(e) for e in entries])
 
-    def covers(self, ids: np.ndarray, text: bytes) -> bool:
-        return b"".join(self.entries[ids]) == text
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, which begin with a blank, and the bounds of each text's ids."""
+        return self.encoder.encode(texts)
 
+    def covers(self, ids: np.ndarray, text: str) -> bool:
+        return b"".join(self.entries[ids]) == text.encode()
 
-class ByteTokens(Side):
-    def __init__(self, path: str) -> None:
-        self.encoder, letters = Encoder(path), byte_letters()
-        self.encoder.tokenizer.encode_special_tokens = True  # their strings in a text are text
-        entries = [b""] * self.encoder.tokenizer.get_vocab_size()
-        for entry, i in self.encoder.tokenizer.get_vocab().items():
-            entries[i] = bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
-        super().__init__(entries)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        ids, bounds = self.encoder.encode(pa.array([" " + t for t in texts], pa.string()))
-        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+class PieceEncoder(Encoder):
+    """Encodes and remembers pieces of texts with a piece tokenizer, whose entries have blanks only in front."""
 
+    def __init__(self, model: SentencePieceProcessor) -> None:
+        self.model = model
+        self.hashes, self.ids, self.bounds = np.zeros(0, np.uint64), np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
-class PieceTokens(Side):
-    def __init__(self, path: str) -> None:
-        self.model = SentencePieceProcessor(model_file=path)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        byte = re.compile("<0x([0-9A-F]{2})>")
-        super().__init__([bytes([int(m[1], 16)]) if (m := byte.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces])
+    def _learn(self, pieces: list[str]) -> tuple[list[int], int]:
+        # after a line break, the tokenizer adds no blank; it gives an added blank and the break first
+        ids = [np.array(found[2:], "<u4") for found in self.model.encode(["\n" + p for p in pieces], num_threads=1)]
+        self._append(ids, [np.array([len(x) for x in ids], np.int64)])
+        return list(range(len(pieces))), len(pieces)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(ids, np.int64) for ids in self.model.encode(texts, num_threads=1)]
+
+def byte_tokens(path: str) -> Side:
+    encoder, letters = Encoder(path), byte_letters()
+    encoder.tokenizer.encode_special_tokens = True  # their strings in a text are text
+    entries = [b""] * encoder.tokenizer.get_vocab_size()
+    for entry, i in encoder.tokenizer.get_vocab().items():
+        entries[i] = bytes(letters[c] for c in entry) if all(c in letters for c in entry) else entry.encode()
+    return Side(encoder, entries)
+
+
+def piece_tokens(path: str) -> Side:
+    model = SentencePieceProcessor(model_file=path)
+    pieces, byte = [model.id_to_piece(i) for i in range(model.get_piece_size())], re.compile("<0x([0-9A-F]{2})>")
+    if any("\n" in p or BLANK in p.lstrip(BLANK) for p in pieces):
+        raise ValueError(f"{path} has pieces that reach over blanks or line breaks")
+    return Side(PieceEncoder(model), [bytes([int(m[1], 16)]) if (m := byte.fullmatch(p)) else p.replace(BLANK, " ").encode() for p in pieces])
 
 
 @cache
-def _load(byte_path: str, piece_path: str) -> tuple[ByteTokens, PieceTokens]:
+def _load(byte_path: str, piece_path: str) -> tuple[Side, Side]:
     """One pair of tokenizers per worker process."""
-    return ByteTokens(byte_path), PieceTokens(piece_path)
+    return byte_tokens(byte_path), piece_tokens(piece_path)
 
 
-def covering(tokens: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-    """Each of ``tokens`` with the one of ``others`` that covers its first byte, which starts at ``since``."""
-    return pd.merge_asof(tokens, others.assign(since=others["start"]), on="start", by="doc")
+@cache
+def _written(ids: int) -> np.ndarray:
+    """Every id in decimal, followed by each of the three marks."""
+    return np.array([b"%d%c" % (i, mark) for i in range(ids) for mark in b",|;"], object)
 
 
-def _bounds(docs: np.ndarray, n: int) -> np.ndarray:
-    return np.searchsorted(docs, np.arange(n + 1))
+def covering(tokens: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    """Each of ``tokens`` with the one of ``others`` that covers its first byte."""
+    return pd.merge_asof(tokens, others, on="start", by="doc")
 
 
 class Alignment:
     """Links and groups of some texts, whose tokens lie one after the other at byte offsets."""
 
     def __init__(self, a: Side, b: Side, texts: list[str | None]) -> None:
-        present = [i for i, t in enumerate(texts) if t]
-        given = [texts[i] for i in present]
-        encoded = [(i, x, y, (" " + t).encode()) for i, t, x, y in zip(present, given, a.encode(given), b.encode(given))]
-        kept = [(i, x, y) for i, x, y, text in encoded if a.covers(x, text) and b.covers(y, text)]
-        self.n, owners = len(texts), np.array([k[0] for k in kept], np.int64)
-        self.a, self.b = (self._tokens(owners, [k[s] for k in kept], side, name) for s, side, name in ((1, a, "a"), (2, b, "b")))
-        self.a_ends, self.b_ends = (np.append(t["start"].to_numpy()[1:], sum(side.lengths[t[name]])) if len(t) else np.zeros(0, np.int64) for t, side, name in ((self.a, a, "a"), (self.b, b, "b")))
+        texts = [" " + t if t else "" for t in texts]
+        column, self.n = pa.array(texts, pa.string()), len(texts)
+        found = [side.encode(column) for side in (a, b)]
+        kept = np.array([all(side.covers(ids[at[i] : at[i + 1]], t) for side, (ids, at) in zip((a, b), found)) for i, t in enumerate(texts)], bool)
+        (self.a, self.a_ends, self.a_bounds), (self.b, self.b_ends, self.b_bounds) = (
+            self._tokens(*f, kept, side, name) for f, side, name in zip(found, (a, b), "ab")
+        )
 
     @staticmethod
-    def _tokens(owners: np.ndarray, ids: list[np.ndarray], side: Side, name: str) -> pd.DataFrame:
-        joined = np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)
-        sizes = side.lengths[joined]
-        return pd.DataFrame({"start": np.cumsum(sizes) - sizes, "doc": np.repeat(owners, [len(x) for x in ids]), name: joined})
+    def _tokens(ids: np.ndarray, bounds: np.ndarray, kept: np.ndarray, side: Side, name: str) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+        counts = np.diff(bounds)
+        ids, counts = ids[np.repeat(kept, counts)].astype(np.int64), counts * kept
+        sizes = side.lengths[ids]
+        ends = np.cumsum(sizes)
+        tokens = pd.DataFrame({"start": ends - sizes, "doc": np.repeat(np.arange(len(kept)), counts), name: ids})
+        return tokens, ends, np.append(0, np.cumsum(counts))
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """The text and both ids of every pair of overlapping tokens, text by text."""
-        from_a, from_b = covering(self.a, self.b), covering(self.b, self.a)
-        from_b = from_b[from_b["since"] < from_b["start"]]  # equal starts are found from both sides
-        docs, one, two = (np.concatenate([from_a[c], from_b[c]]) for c in ("doc", "a", "b"))
+        """Both ids (``a << 32 | b``) of every pair of overlapping tokens, text by text, and each text's bounds."""
+        inner = self.b[~np.isin(self.b["start"], self.a["start"])]  # pairs with equal starts are found from the side of a
+        found = pd.concat([covering(self.a, self.b), covering(inner, self.a)])
+        docs = found["doc"].to_numpy()
         order = np.argsort(docs, kind="stable")
-        return docs[order], (one << 32 | two)[order]
+        return (found["a"].to_numpy() << 32 | found["b"].to_numpy())[order], np.append(0, np.cumsum(np.bincount(docs, minlength=self.n)))
 
     def groups(self) -> tuple[np.ndarray, list[bytes]]:
         """The number of groups of every text, and the groups written as ``a1,a2|b1;a3|b2,b3``."""
-        ends = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
-        in_a, in_b = np.searchsorted(ends, self.a_ends), np.searchsorted(ends, self.b_ends)
-        last_a, last_b = (np.append(g[1:] != g[:-1], np.ones(min(1, len(g)), bool)) for g in (in_a, in_b))
-        place_a = np.arange(len(in_a)) + np.searchsorted(in_b, in_a)
-        place_b = np.arange(len(in_b)) + np.searchsorted(in_a, in_b, "right")
-        ids, marks = np.zeros(len(in_a) + len(in_b), np.int64), np.zeros(len(in_a) + len(in_b), np.uint8)
-        ids[place_a], ids[place_b] = self.a["a"], self.b["b"]
-        marks[place_a], marks[place_b] = np.where(last_a, ord("|"), ord(",")), np.where(last_b, ord(";"), ord(","))
-        width = np.searchsorted(10 ** np.arange(1, 10), ids, "right") + 1
-        text_ends = np.append(0, np.cumsum(width + 1))
-        text = np.empty(text_ends[-1], np.uint8)
-        text[text_ends[1:] - 1] = marks
-        for k in range(width.max(initial=0)):  # the k-th digit from the right
-            long = width > k
-            text[text_ends[1:][long] - 2 - k] = ids[long] // 10**k % 10 + ord("0")
-        tokens = _bounds(self.a["doc"].to_numpy(), self.n) + _bounds(self.b["doc"].to_numpy(), self.n)
-        cuts, text = text_ends[tokens], text.tobytes()
-        n_groups = np.bincount(self.a["doc"].to_numpy()[last_a], minlength=self.n)
-        return n_groups, [text[a : max(a, b - 1)] for a, b in zip(cuts, cuts[1:])]
+        last_a, last_b = np.isin(self.a_ends, self.b_ends), np.isin(self.b_ends, self.a_ends)
+        first_a, first_b = (np.append(0, np.flatnonzero(x) + 1) for x in (last_a, last_b))  # of each group
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        written = np.empty(len(last_a) + len(last_b), np.int64)
+        written[np.arange(len(last_a)) + first_b[group_a]] = self.a["a"] * 3 + last_a
+        written[np.arange(len(last_b)) + first_a[group_b + 1]] = self.b["b"] * 3 + 2 * last_b
+        words, cuts = _written(1 << int(written.max(initial=0) // 3).bit_length()), self.a_bounds + self.b_bounds
+        n_groups = per_text(last_a, self.a_bounds)
+        return n_groups, [b"".join(words[written[a:b]])[:-1] for a, b in zip(cuts, cuts[1:])]
 
 
 def align_documents(docs: DataFrame, byte_path: str, piece_path: str, text: str = "text", digests: bool = False) -> DataFrame:
@@ -160,8 +166,8 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, text: str
         return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in _ROWS], schema=_ROWS)
 
     def block(number: int, held: list[tuple[dict, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        pairs, place, times = np.unique(np.concatenate([h[2] for h in held]), return_inverse=True, return_counts=True)
-        place, at = place.astype(np.int32), 0
+        place, pairs = pd.factorize(np.concatenate([h[2] for h in held]))
+        place, times, at = place.astype(np.int32), np.bincount(place), 0
         for columns, bounds, _ in held:
             cells = [place[at + a : at + b].tobytes() for a, b in zip(bounds, bounds[1:])]
             at += bounds[-1]
@@ -172,12 +178,9 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, text: str
         held, size, number = [], 0, TaskContext.get().partitionId() << 32
         for batch in text_slices(batches, "text"):
             found = Alignment(*_load(byte_path, piece_path), batch["text"].to_pylist())
-            owners, links = found.links()
-            n_groups, groups = found.groups()
-            bounds = _bounds(owners, found.n)
-            sizes = [np.diff(_bounds(t["doc"].to_numpy(), found.n)) for t in (found.a, found.b)]
+            (links, bounds), (n_groups, groups) = found.links(), found.groups()
             written = [sha256(g).hexdigest() if g and digests else g.decode() for g in groups]
-            held.append(({"doc_id": batch["doc_id"], "n_a": sizes[0], "n_b": sizes[1], "n_groups": n_groups, "n_links": np.diff(bounds), "groups": written}, bounds, links))
+            held.append(({"doc_id": batch["doc_id"], "n_a": np.diff(found.a_bounds), "n_b": np.diff(found.b_bounds), "n_groups": n_groups, "n_links": np.diff(bounds), "groups": written}, bounds, links))
             size += len(links)
             if size >= BLOCK_LINKS:
                 yield from block(number, held)
