@@ -34,7 +34,8 @@ from paysift.llm.tables import write_once
 from paysift.llm.token_files import Encoder
 from paysift.llm.words import per_text, text_slices
 
-BLOCK_LINKS = 3_000_000
+BLOCK_LINKS = 2_000_000
+ALIGNED_BYTES = 1 << 20  # of text at once: tokens take some hundred times the memory
 BLANK = "\u2581"  # stands for a blank in pieces
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -176,7 +177,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, text: str
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, number = [], 0, TaskContext.get().partitionId() << 32
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", ALIGNED_BYTES):
             found = Alignment(*_load(byte_path, piece_path), batch["text"].to_pylist())
             (links, bounds), (n_groups, groups) = found.links(), found.groups()
             written = [sha256(g).hexdigest() if g and digests else g.decode() for g in groups]

@@ -46,13 +46,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_MULTIPLIER, _BLOCK), _powers(_INVERSE, _BLOCK)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about 4 MB of text, or one text if it is longer."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``size`` bytes of text, or one text if it is longer."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             yield batch.slice(low, high - low)
