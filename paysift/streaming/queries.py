@@ -26,13 +26,15 @@ from paysift.schemas import PAYMENT_FIELDS, SUMMARY_SCHEMA, VERDICT_FIELDS
 from paysift.sources.log import CSV_WRITE_OPTIONS, scan_log
 from paysift.sources.messages import decode_messages
 from paysift.sources.registry import write_registry_snapshot
+from paysift.streaming.deliveries import new_records
 
 STATUS_LOGGED = "logged"
 STATUS_QUARANTINED = "quarantined"
 FILES_PER_DAY = 4
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> StreamingQuery:
+def start_file_sink(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> StreamingQuery:
+    """Append a stream to files; ``sink`` has ``path``, and may have ``format`` and ``partition_by``."""
     writer = df.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -75,8 +77,8 @@ def start_screening(
     )
     bad = decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
     return [
-        _start(verdicts, f"{checkpoint_dir}/verdicts", trigger, path=f"{out_dir}/verdicts"),
-        _start(bad, f"{checkpoint_dir}/quarantine", trigger, path=f"{out_dir}/quarantine"),
+        start_file_sink(verdicts, f"{checkpoint_dir}/verdicts", trigger, path=f"{out_dir}/verdicts"),
+        start_file_sink(bad, f"{checkpoint_dir}/quarantine", trigger, path=f"{out_dir}/quarantine"),
     ]
 
 
@@ -100,15 +102,15 @@ def start_verdict_logging(
 ) -> StreamingQuery:
     """Append each consumed verdict once to a log partitioned by event day.
 
-    Redelivered records are dropped by ``msg_id`` with no watermark, so a copy
-    arriving any number of batches later is still recognised. Undecodable
+    Redelivered records are dropped by ``msg_id``, however late the copy comes; the state
+    for that holds runs of ids and not each id (see ``new_records``). Undecodable
     messages are kept beside the log, also once per ``msg_id``: one query writes
     both, partitioned by ``status`` and ``day``, so each ``msg_id`` is remembered
     once. ``read_verdict_log`` and ``read_verdict_quarantine`` read them back. The
     files are Parquet by default, or text with ``fmt="csv"``; for a periodic sink
     pass ``trigger={"processingTime": "5 seconds"}``.
     """
-    decoded = decode_messages(unique_deliveries(verdicts), VERDICT_FIELDS)
+    decoded = decode_messages(new_records(verdicts), VERDICT_FIELDS)
     failed = F.col("error").isNotNull()
     rows = decoded.select(
         "msg_id",
@@ -121,7 +123,7 @@ def start_verdict_logging(
     # a day's rows go to a few tasks: few files a batch, and no task gets a busy day whole
     part = F.pmod(F.xxhash64("msg_id"), F.lit(FILES_PER_DAY))
     rows = rows.repartition("status", "day", part)
-    return _start(rows, f"{checkpoint_dir}/log", trigger, path=f"{out_dir}/log", partition_by=["status", "day"], format=fmt)
+    return start_file_sink(rows, f"{checkpoint_dir}/log", trigger, path=f"{out_dir}/log", partition_by=["status", "day"], format=fmt)
 
 
 def read_verdict_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -313,5 +315,5 @@ def start_kafka_screening(
     bad = decoded.where(F.col("error").isNotNull()).select("msg_id", "value", "error")
     return [
         write_kafka_topic(verdicts, bootstrap_servers, verdict_topic, f"{checkpoint_dir}/verdicts", trigger),
-        _start(bad, f"{checkpoint_dir}/quarantine", trigger, path=quarantine_dir),
+        start_file_sink(bad, f"{checkpoint_dir}/quarantine", trigger, path=quarantine_dir),
     ]
