@@ -23,7 +23,11 @@ def _path(key: str) -> str:
 
 # A JSON text whose first non-blank character opens an object.
 _OBJECT_TEXT = r"^[ \t\r\n]*\{"
-_MARKER = "end"
+
+
+def _marker(value: Column | str) -> Column:
+    """A text that the message cannot hold: its own digest."""
+    return F.md5(value)
 
 
 def message_document(value: Column | str) -> Column:
@@ -33,12 +37,12 @@ def message_document(value: Column | str) -> Column:
     the first element of an array that a marker closes. ``message_error`` looks for it.
     """
     value = F.col(value) if isinstance(value, str) else value
-    closed = F.concat(F.lit("["), value, F.lit(f',"{_MARKER}"]'))
+    closed = F.concat(F.lit("["), value, F.lit(',"'), _marker(value), F.lit('"]'))
     return F.when(value.rlike(_OBJECT_TEXT), F.try_parse_json(closed))
 
 
-def message_error(doc: Column, fields: list[str]) -> Column:
-    """First error of a parsed message (see module doc), NULL when it decodes."""
+def message_error(doc: Column, value: Column | str, fields: list[str]) -> Column:
+    """First error of a message and its parsed ``doc`` (see module doc), NULL when it decodes."""
     raw = {f: F.variant_get(doc, _path(f), "variant") for f in fields}
     missing = F.lit(False)
     not_string = F.lit(False)
@@ -48,7 +52,7 @@ def message_error(doc: Column, fields: list[str]) -> Column:
             F.schema_of_variant(raw[f]).isin("STRING", "VOID"), F.lit(False)
         )
     marked = F.schema_of_variant(F.variant_get(doc, "$[1]", "variant")) == "STRING"
-    whole = marked & (F.try_variant_get(doc, "$[1]", "string") == _MARKER) & F.variant_get(doc, "$[2]", "variant").isNull()
+    whole = marked & (F.try_variant_get(doc, "$[1]", "string") == _marker(value)) & F.variant_get(doc, "$[2]", "variant").isNull()
     return (
         F.when(~F.coalesce(whole, F.lit(False)), F.lit(ERROR_NOT_JSON))
         .when(missing, F.lit(ERROR_MISSING_KEY))

@@ -1,8 +1,8 @@
 """What a card and a terminal did just before each payment.
 
-Lines are first counted per card (or terminal) and second. These counts are then summed
-over the hour or day before, within one day and the day before it, so that a card on a
-large part of all lines is spread over as many tasks as it has days.
+Lines are first counted per card (or terminal) and second. Running totals of these counts
+then cover one day and the day before it, so that a card on a large part of all lines is
+spread over as many tasks as it has days.
 """
 
 from __future__ import annotations
@@ -24,21 +24,37 @@ def _day(second: str) -> Column:
 
 def count_earlier(lines: DataFrame, key: str) -> DataFrame:
     """Per ``key`` and ``second``: ``lines_1h`` and ``rejected_24h`` before it, and the
-    latest earlier second of the day before (``last_24h``)."""
+    latest earlier second of the day before (``last_24h``).
+
+    Every count enters a running total one second later, and leaves it when it is too old.
+    So each row is added twice, however many others lie in the hour or day before it.
+    """
     counts = lines.where(F.col(key).isNotNull()).groupBy(key, "second")
     counts = counts.agg(F.count(F.lit(1)).alias("n"), F.count_if("rejected").alias("n_rejected"))
     beside = counts.withColumn("day", F.explode(F.array(_day("second"), _day("second") + 1)))
-    in_order = Window.partitionBy(key, "day").orderBy("second")
-    hour, day = in_order.rangeBetween(-HOUR, -1), in_order.rangeBetween(-DAY, -1)
-    summed = beside.select(
+    zero, nothing = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
+
+    def change(wait: int, n: Column, n_rejected: Column, asked: Column = nothing, seen: Column = nothing) -> Column:
+        parts = {"at": F.col("second") + wait, "n": n, "n_rejected": n_rejected, "asked": asked, "seen": seen}
+        return F.struct(*(c.alias(name) for name, c in parts.items()))
+
+    changes = F.array(
+        change(0, zero, zero, asked=F.col("second")),
+        change(1, F.col("n"), F.col("n_rejected"), seen=F.col("second")),
+        change(HOUR + 1, -F.col("n"), zero),
+        change(DAY + 1, zero, -F.col("n_rejected")),
+    )
+    so_far = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = beside.select(key, "day", F.inline(changes)).select(
         key,
-        "second",
         "day",
-        F.coalesce(F.sum("n").over(hour), F.lit(0)).alias("lines_1h"),
-        F.coalesce(F.sum("n_rejected").over(day), F.lit(0)).alias("rejected_24h"),
-        F.max("second").over(day).alias("last_24h"),
+        F.col("asked").alias("second"),
+        F.sum("n").over(so_far).alias("lines_1h"),
+        F.sum("n_rejected").over(so_far).alias("rejected_24h"),
+        F.max("seen").over(so_far).alias("last"),
     )
-    return summed.where(F.col("day") == _day("second"))
+    recent = F.when(F.col("last") >= F.col("second") - DAY, F.col("last")).alias("last_24h")
+    return summed.where(F.col("day") == _day("second")).select(key, "second", "day", "lines_1h", "rejected_24h", recent)
 
 
 def payment_history_features(enriched: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def decode_messages(messages: DataFrame, fields: list[str]) -> DataFrame:
             F.array(
                 F.struct(
                     F.col("_doc").alias("_doc"),
-                    message_error(F.col("_doc"), fields).alias("error"),
+                    message_error(F.col("_doc"), "value", fields).alias("error"),
                 )
             )
         ),
