@@ -15,6 +15,8 @@ DEFAULT_START = "2025-03-10"
 DEFAULT_END = "2025-03-16"
 DEFAULT_TIME = "12:00:00"
 DEFAULT_TOP_K = 20
+# Log folders up to this day make up the summary that later lines restate.
+DEFAULT_CUT = "2025-03-30"
 # Verdicts before this time teach the risk model, later payments are scored.
 DEFAULT_SPLIT = "2025-03-31 00:00:00"
 

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 
 from paysift.functions.tokens import card_token
 from paysift.operators import audits, card_testing, reports, summary, transactions
+from paysift.operators.card_history import card_history
 from paysift.operators.messages import make_payments
 from paysift.operators.payment_history import payment_history_features
+from paysift.operators.rate_shifts import PENALTY, rejection_rate_shifts
+from paysift.operators.restatement import changed_days
+from paysift.operators.returning_cards import renew_weeks, returning_cards
 from paysift.operators.risk import score_rejection_risk
 from paysift.operators.screening import deny_codes, rescreen_changes
+from paysift.operators.suspicion import suspicion_scores
+from paysift.operators.verdict_cube import MIN_COUNT, verdict_cube
 from paysift.plans.common import (
+    DEFAULT_CUT,
     DEFAULT_DAY,
     DEFAULT_END,
     DEFAULT_SPLIT,
@@ -23,17 +30,23 @@ from paysift.plans.common import (
     deny_list,
     enriched_log,
     log_lines,
+    payment_messages,
     raw_log,
     registry,
+    verdict_messages,
 )
 from paysift.session import run_dir
+from paysift.sources.card_store import lines_of_card, write_by_card
 from paysift.sources.log import LOG_COLUMNS, quarantine_log_lines, read_text_log, repair_log, scan_log, write_log_table
+from paysift.sources.messages import decode_payment_messages, decode_verdict_messages
 from paysift.sources.summary_store import (
     publish_summary_document,
     read_summary_document,
+    scan_summary,
     summary_from_document,
     write_summary_table,
 )
+from paysift.sources.versions import current_version, replace_table
 
 
 def scan_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,27 +127,56 @@ def top_rejected_card_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.top_rejected_card(enriched_log(spark, data_dir))
 
 
-def _store_summary(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
-    """Compute the summary, write its table and its JSON document."""
-    out = run_dir(spark, name)
-    stored = write_summary_table(summary.daily_summary(enriched_log(spark, data_dir)), f"{out}/summary")
-    publish_summary_document(stored, f"{out}/summary_document")
-    return stored, out
+def _write_summary(computed: DataFrame, folder: str) -> DataFrame:
+    """Write a summary's table and its JSON document; returns the table."""
+    stored = write_summary_table(computed, f"{folder}/summary")
+    publish_summary_document(stored, f"{folder}/summary_document")
+    return stored
+
+
+def _store_summary(spark: SparkSession, data_dir: str, name: str, out: str | None = None) -> tuple[DataFrame, str]:
+    """Compute and store the summary, in place of the one at ``out`` if that is given."""
+    out = out or run_dir(spark, name)
+    computed = summary.daily_summary(enriched_log(spark, data_dir))
+    stored = replace_table(spark, out, lambda folder: _write_summary(computed, folder))
+    return stored, current_version(spark, out)
 
 
-def daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_summary(spark: SparkSession, out: str) -> DataFrame:
+    """The summary that a job stored at ``out``; reports take it in place of the log."""
+    return scan_summary(spark, f"{current_version(spark, out)}/summary")
+
+
+def daily_summary_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The flagship report: per day counts and the most-rejected holder's card.
 
-    Writes the summary table and the dashboard document; returns the table.
+    Writes the summary table and the dashboard document, in place of those at ``out`` if
+    that is given; returns the table.
     """
-    stored, _ = _store_summary(spark, data_dir, "daily_summary")
+    stored, _ = _store_summary(spark, data_dir, "daily_summary", out)
     return stored
 
 
-def publish_daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the summary and its document; returns the document's rows."""
-    _, out = _store_summary(spark, data_dir, "publish_daily_summary")
-    return read_summary_document(spark, f"{out}/summary_document")
+def publish_daily_summary_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes the summary and its document, replacing those at ``out``; returns the document's rows."""
+    _, folder = _store_summary(spark, data_dir, "publish_daily_summary", out)
+    return read_summary_document(spark, f"{folder}/summary_document")
+
+
+def restate_summary_job(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT, out: str | None = None) -> DataFrame:
+    """Replace the stored summary as late lines come in; returns every day whose figures changed.
+
+    The summary at ``out`` is the published one. If there is none yet, it is first built from
+    the lines in folders of days up to ``cut``.
+    """
+    lines = enriched_log(spark, data_dir)
+    out = out or run_dir(spark, "restate_summary")
+    if current_version(spark, out) is None:
+        on_time = transactions.with_folder_day(lines).where(F.col("folder_day") <= F.lit(cut).cast("date"))
+        replace_table(spark, out, lambda folder: _write_summary(summary.daily_summary(on_time), folder))
+    published = stored_summary(spark, out)
+    restated = replace_table(spark, out, lambda folder: _write_summary(summary.daily_summary(lines), folder))
+    return changed_days(published, restated)
 
 
 def scan_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,28 +296,31 @@ def rescreen_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_log_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the valid log as Parquet partitioned by day; return the table.
 
-    The write replaces any earlier copy, so a rerun gives the same rows.
+    The write replaces an earlier copy at ``out``, so a rerun gives the same rows.
     """
-    out = run_dir(spark, "compact_log")
     lines = enriched_log(spark, data_dir).select(*LOG_COLUMNS, "day")
-    table = write_log_table(lines, f"{out}/log", mode="overwrite")
+    table = replace_table(spark, out or run_dir(spark, "compact_log"), lambda folder: write_log_table(lines, f"{folder}/log"))
     return table.withColumn("day", F.col("day").cast("date")).select(*LOG_COLUMNS, "day")
 
 
-def repair_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_log_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The log with comma-shifted lines restored, so that reports count them.
 
-    Writes the repaired log by day, and the lines left out to a quarantine table.
+    Writes the repaired log by day, and the lines left out to a quarantine table. Both
+    replace an earlier copy at ``out``.
     """
-    out = run_dir(spark, "repair_log")
     raw = raw_log(spark, data_dir)
     repaired = repair_log(raw, deny_codes(deny_list(spark, data_dir)))
-    table = write_log_table(repaired, f"{out}/log")
     left_out = quarantine_log_lines(raw.where(~F.coalesce(F.col("reason").isin("True", "False"), F.lit(False))))
-    left_out.write.parquet(f"{out}/quarantine")
+
+    def write(folder: str) -> DataFrame:
+        left_out.write.parquet(f"{folder}/quarantine")
+        return write_log_table(repaired, f"{folder}/log")
+
+    table = replace_table(spark, out or run_dir(spark, "repair_log"), write)
     return table.select(*LOG_COLUMNS, "repaired")
 
 
@@ -304,8 +349,8 @@ def dashboard_pages_job(
     card_day: str = DEFAULT_DAY,
 ) -> DataFrame:
     """All three dashboard pages, answered from the stored summary document alone."""
-    _, out = _store_summary(spark, data_dir, "dashboard_pages")
-    document = read_summary_document(spark, f"{out}/summary_document")
+    _, folder = _store_summary(spark, data_dir, "dashboard_pages")
+    document = read_summary_document(spark, f"{folder}/summary_document")
     return reports.dashboard_pages(summary_from_document(document), start, end, card_day)
 
 
@@ -326,8 +371,48 @@ def tokenize_log_job(spark: SparkSession, data_dir: str, secret: str | None = No
     return spark.read.schema(lines.schema).parquet(f"{out}/log")
 
 
-def summarize_text_log(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """The stored daily summary of the logger's plain-text files."""
-    out = run_dir(spark, "summarize_text_log")
-    lines = transactions.enrich_log(scan_log(read_text_log(spark, paths)))
-    return write_summary_table(summary.daily_summary(lines), f"{out}/summary")
+def summarize_text_log(spark: SparkSession, paths: list[str] | str, out: str | None = None) -> DataFrame:
+    """The stored daily summary of the logger's plain-text files, replacing that at ``out``."""
+    computed = summary.daily_summary(transactions.enrich_log(scan_log(read_text_log(spark, paths))))
+    return replace_table(spark, out or run_dir(spark, "summarize_text_log"), lambda folder: _write_summary(computed, folder))
+
+
+def suspicion_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspicion of every card and terminal, from its own refusals and those around it."""
+    return suspicion_scores(log_lines(spark, data_dir))
+
+
+def rejection_rate_shifts_job(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+    """Per terminal, the stretches of days on which its rejection rate was steady."""
+    return rejection_rate_shifts(enriched_log(spark, data_dir), penalty)
+
+
+def returning_cards_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Cards that come back in later weeks; the weeks' summaries are stored or renewed at ``out``."""
+    sketches = renew_weeks(spark, enriched_log(spark, data_dir), out or run_dir(spark, "returning_cards"))
+    return returning_cards(sketches)
+
+
+def verdict_cube_job(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+    """Counts of every drill-down by day, country, terminal and reason, without small groups."""
+    return verdict_cube(enriched_log(spark, data_dir), min_count)
+
+
+def card_history_job(spark: SparkSession, data_dir: str, number: str | None = None) -> DataFrame:
+    """All records on one card: registry rows, payments, verdicts and log lines.
+
+    The log is first stored by card, so that only a small part of it is read again. Without
+    ``number``, the card with the second most refusals is taken.
+    """
+    lines = enriched_log(spark, data_dir)
+    stored = write_by_card(lines, f"{run_dir(spark, 'card_history')}/log")
+    if number is None:
+        worst = reports.top_rejected_cards(stored, 3).where(F.col("number").isNotNull()).orderBy("rank").limit(2).collect()
+        number = worst[1].number if len(worst) > 1 else None
+    return card_history(
+        number,
+        registry(spark, data_dir),
+        decode_payment_messages(payment_messages(spark, data_dir)),
+        decode_verdict_messages(verdict_messages(spark, data_dir)),
+        lines.limit(0) if number is None else lines_of_card(spark, stored, number),
+    )
