@@ -149,3 +149,13 @@ def test_repeated_texts_are_found_exactly(spark):
     df = spark.createDataFrame(rows, "msg_id BIGINT, received_at TIMESTAMP_NTZ, value STRING")
     got = [tuple(r) for r in repeated_payment_messages(df).collect()]
     assert got == [('{"a":"x"}', 3, 1, 5, 9_000_000)]
+
+
+def test_text_after_an_object_is_refused(spark):
+    # Made-up attempts to end the message early and go on with other text.
+    whole = json.dumps({f: "x" for f in VERDICT_FIELDS})
+    values = [whole, whole + ',"end"]', whole + ',"end"] more', whole + ',"end", 1', whole + " ", whole + "{}"]
+    messages = spark.createDataFrame(list(enumerate(values)), "msg_id BIGINT, value STRING")
+    for fields in (PAYMENT_FIELDS, VERDICT_FIELDS):
+        errors = {r.msg_id: r.error for r in decode_messages(messages, fields).collect()}
+        assert errors == {0: None, 1: "not_json", 2: "not_json", 3: "not_json", 4: None, 5: "not_json"}
