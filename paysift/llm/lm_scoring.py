@@ -5,10 +5,11 @@ own in each state, whatever the size of the vocabulary. All words not seen in tr
 are one further symbol.
 
 The table of words grows with the corpus, so no task holds all of it. Texts are stored
-in blocks of some million tokens, each with a list of its distinct words. In each round
-of Baum-Welch training a block fetches the sums of its own words, and sends back what
-it expects of them; both travel in ranges of the words' hashes, as arrays. Only the sums
-of each state and range reach the driver.
+in blocks of some million tokens, each a file with a list of its distinct words. Tokens are
+never shuffled: tasks read them from the block's file. In each round of Baum-Welch training a
+block fetches the sums of its own words, and sends back what it expects of them; both travel
+in ranges of the words' hashes, as arrays. Only the sums of each state and range reach the
+driver.
 
 Edge cases: a null text counts as an empty one, which is only its end token. Repeated
 rows are counted and scored each. If there are no training texts, every word is
@@ -22,11 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.llm import hmm
+from paysift.llm.files import create_file, open_file
 from paysift.llm.tables import free_name
 from paysift.llm.words import hash_words, per_text, text_slices, utf8
 from paysift.session import run_dir
@@ -40,7 +43,7 @@ _PRIOR = 5.0  # occurrences that say as much of a word's states as the states' o
 _END = np.uint64(0)  # the hash of no letters, which no word has
 
 ADDED_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-_BLOCK = "words binary, tokens binary, sizes binary, training binary, n_words long, n_training long"
+_BLOCK = "block long, path string, n_words long, n_training long"
 _SUMS = "range long, words binary, sums binary"
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -95,41 +98,47 @@ def _cells(rows: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def encode(docs: DataFrame, text: str, training: str) -> DataFrame:
-    """Blocks of texts: their distinct words, each token's place among these, and the other columns."""
-    kept = [f for f in docs.schema.fields if f.name not in (text, training)]
-    texts = T.StructType([*kept, T.StructField("n_tokens", T.LongType())])
-    schema = T.StructType([*T._parse_datatype_string(_BLOCK).fields, T.StructField("texts", T.ArrayType(texts))])
+    """Write blocks of texts to files; returns a row per file.
 
-    def block(held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches([h[0] for h in held]).combine_chunks()
+    A file holds a block's distinct words, each token's place among these, and the other columns.
+    """
+    kept = [f.name for f in docs.schema.fields if f.name not in (text, training)]
+    folder = run_dir(docs.sparkSession, "encoded-texts")
+
+    def write(number: int, held: list[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        rows, path = pa.Table.from_batches([h[0] for h in held]).combine_chunks(), f"{folder}/block-{number}.arrow"
         column = lambda name: pa.concat_arrays(rows[name].chunks)
         words, tokens = np.unique(np.concatenate([h[1] for h in held]), return_inverse=True)
         sizes, used = np.concatenate([h[2] for h in held]), column(training).to_numpy(zero_copy_only=False)
-        others = pa.StructArray.from_arrays([*(column(f.name) for f in kept), pa.array(sizes)], names=texts.names)
-        cells = [words, tokens.astype(np.uint32), sizes, used]
-        return pa.RecordBatch.from_arrays(
-            [
-                *(_cells(c, np.array([0, len(c)])) for c in cells),
-                pa.array([len(words)]),
-                pa.array([int(sizes[used].sum())]),
-                pa.ListArray.from_arrays(pa.array([0, len(others)], pa.int32()), others),
-            ],
-            names=schema.names,
-        )
+        others = pa.StructArray.from_arrays([*(column(c) for c in kept), pa.array(sizes)], names=[*kept, "n_tokens"])
+        cells = {"words": words, "tokens": tokens.astype(np.uint32), "sizes": sizes, "training": used}
+        columns = {name: _cells(c, np.array([0, len(c)])) for name, c in cells.items()}
+        columns["texts"] = pa.ListArray.from_arrays(pa.array([0, len(others)], pa.int32()), others)
+        block = pa.RecordBatch.from_pydict(columns)
+        with create_file(path) as out, pa.ipc.new_file(out, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as file:
+            file.write_batch(block)
+        return pa.RecordBatch.from_pydict({"block": [number], "path": [path], "n_words": [len(words)], "n_training": [int(sizes[used].sum())]})
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, number = [], 0, TaskContext.get().partitionId() << 32
         for batch in text_slices(batches, text):
             words, bounds = hash_words(batch[text])
             held.append((batch.drop_columns([text]), np.insert(words, bounds[1:], _END), np.diff(bounds) + 1))
             size += len(held[-1][1])
             if size >= BLOCK_TOKENS:
-                yield block(held)
-                held, size = [], 0
+                yield write(number, held)
+                held, size, number = [], 0, number + 1
         if held:
-            yield block(held)
+            yield write(number, held)
+
+    return _write(docs.mapInArrow(convert, _BLOCK), run_dir(docs.sparkSession, "blocks"))
 
-    return docs.mapInArrow(convert, schema).withColumn("block", F.monotonically_increasing_id())
+
+def _open(path: str, *columns: str) -> pa.Table:
+    """These columns of a block's file, in their order in the file."""
+    with open_file(path) as file:
+        places = [i for i, name in enumerate(("words", "tokens", "sizes", "training", "texts")) if name in columns]
+        return pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(included_fields=places)).read_all()
 
 
 def _training_tokens(tokens: np.ndarray, sizes: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +146,13 @@ def _training_tokens(tokens: np.ndarray, sizes: np.ndarray, training: np.ndarray
 
 
 class _Ranges:
-    """Equal ranges of the words' hashes, each with about ``RANGE_WORDS`` words of all blocks."""
+    """Equal ranges of the words' hashes, each with about ``RANGE_WORDS`` words of all blocks.
+
+    ``tasks`` is how many tasks the blocks are dealt out to: their rows are small, but stand for much work.
+    """
 
-    def __init__(self, words: int):
+    def __init__(self, words: int, tasks: int):
+        self.tasks = max(1, tasks)
         self.count = words // RANGE_WORDS + 1
         self.first = np.array([(k << 64) // self.count for k in range(self.count)], np.uint64)
 
@@ -175,12 +188,12 @@ def _add_up(messages: DataFrame, path: str, shares: np.ndarray) -> DataFrame:
 
 
 def _with_sums(blocks: DataFrame, table: DataFrame, ranges: _Ranges, states: int, use: Callable, schema: T.StructType | str) -> DataFrame:
-    """Call ``use`` with each block, and the sums of its words (0 for those not in ``table``)."""
+    """Call ``use`` with each block's file, and the sums of its words (0 for those not in ``table``)."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, cell in zip(batch["block"].to_pylist(), batch["words"]):
-                words = np.frombuffer(cell.as_buffer(), np.uint64)
+            for block, path in zip(batch["block"].to_pylist(), batch["path"].to_pylist()):
+                (words,) = _read(path, "words")
                 used, bounds = ranges.cut(words)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.full(len(used), block)), _cells(words, bounds)], names=["range", "block", "words"])
 
@@ -196,28 +209,29 @@ def _with_sums(blocks: DataFrame, table: DataFrame, ranges: _Ranges, states: int
 
     def work(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.take(np.argsort(answers["range"].to_numpy()))
-        return use(block, _joined(answers["sums"], np.float32)[0].reshape(-1, states + 1))
+        return use(block["path"][0].as_py(), _joined(answers["sums"], np.float32)[0].reshape(-1, states + 1))
 
-    asked = blocks.select("block", "words").mapInArrow(ask, "range long, block long, words binary")
+    asked = blocks.select("block", "path").repartition(ranges.tasks).mapInArrow(ask, "range long, block long, words binary")
     answers = asked.groupBy("range").cogroup(table.select("range", "words", "sums").groupBy("range")).applyInArrow(answer, "range long, block long, sums binary")
+    blocks, answers = (x.repartition(ranges.tasks, "block") for x in (blocks.select("block", "path"), answers))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
 
 
-def _read(block: pa.Table, *names: str) -> list[np.ndarray]:
-    kinds = {"words": np.uint64, "tokens": np.uint32, "sizes": np.int64, "training": np.bool_}
+def _read(path: str, *names: str) -> list[np.ndarray]:
+    kinds, block = {"words": np.uint64, "tokens": np.uint32, "sizes": np.int64, "training": np.bool_}, _open(path, *names)
     return [_joined(block[n], kinds[n])[0] for n in names]
 
 
 def train(blocks: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tuple[Model, DataFrame, _Ranges]:
     """Baum-Welch training over the training texts of all blocks."""
     spark, folder = blocks.sparkSession, run_dir(blocks.sparkSession, "word-sums")
-    size = blocks.agg(F.sum("n_words").alias("words"), F.sum("n_training").alias("tokens")).first()
-    ranges, tokens = _Ranges(size.words or 0), size.tokens or 0
+    size = blocks.agg(F.sum("n_words").alias("words"), F.sum("n_training").alias("tokens"), F.count("*").alias("blocks")).first()
+    ranges, tokens = _Ranges(size.words or 0, min(size.blocks, 8 * spark.sparkContext.defaultParallelism)), size.tokens or 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                words, *texts = _read(batch.slice(k, 1), "words", "tokens", "sizes", "training")
+            for path in batch["path"].to_pylist():
+                words, *texts = _read(path, "words", "tokens", "sizes", "training")
                 n = np.bincount(_training_tokens(*texts)[0], minlength=len(words))
                 words, n = words[n > 0], n[n > 0]
                 yield pa.RecordBatch.from_pydict(ranges.message(words, np.column_stack([n, hmm.deal_out(words, n, states)])))
@@ -226,15 +240,15 @@ def train(blocks: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tupl
         rows = table.where("range >= 0").select("n_words", "totals").collect()
         return sum(r.n_words for r in rows), sum((np.frombuffer(r.totals)[1:] for r in rows), np.zeros(states))
 
-    table = _add_up(blocks.select("words", "tokens", "sizes", "training").mapInArrow(count, _SUMS), f"{folder}/0", np.full(states, 1 / states))
+    table = _add_up(blocks.select("path").repartition(ranges.tasks).mapInArrow(count, _SUMS), f"{folder}/0", np.full(states, 1 / states))
     distinct, expected = totals(table)
     unseen = np.full(states, ADDED / states)
     guess = hmm.first_guess(np.zeros(0), states)
     model = Model(guess.start, guess.move, unseen, expected + unseen, tokens, distinct)
     for k in range(rounds if tokens else 0):
 
-        def expect(block: pa.Table, sums: np.ndarray, model: Model = model) -> pa.Table:
-            words, *texts = _read(block, "words", "tokens", "sizes", "training")
+        def expect(path: str, sums: np.ndarray, model: Model = model) -> pa.Table:
+            words, *texts = _read(path, "words", "tokens", "sizes", "training")
             starts, moves, emitted = hmm.expected_counts(model.for_words(sums), *_training_tokens(*texts))
             seen = sums[:, 0] > 0
             sent = ranges.message(words[seen], np.column_stack([np.bincount(_training_tokens(*texts)[0], minlength=len(words)), emitted])[seen])
@@ -244,8 +258,8 @@ def train(blocks: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tupl
             own = {"range": pa.array([-1]), "words": _cells(np.arange(states + 1, dtype=np.uint64), ends), "sums": _cells(steps, ends)}
             return pa.concat_tables([pa.table(sent), pa.table(own)])
 
-        used, shares = blocks.select("block", "words", "tokens", "sizes", "training"), model.totals / model.totals.sum()
-        table = _add_up(_with_sums(used, table, ranges, states, expect, _SUMS), f"{folder}/{k + 1}", shares)
+        shares = model.totals / model.totals.sum()
+        table = _add_up(_with_sums(blocks, table, ranges, states, expect, _SUMS), f"{folder}/{k + 1}", shares)
         last = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{k}")  # written above, and not read again
         last.getFileSystem(spark._jsc.hadoopConfiguration()).delete(last, True)
         steps = np.frombuffer(table.where("range = -1").first().sums, np.float32).reshape(states + 1, -1)[:, 1:]
@@ -264,17 +278,17 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     """
     used = free_name(docs, "training")
     docs = docs.withColumn(used, F.coalesce(training, F.lit(False))).drop(*(c for c in ADDED_COLUMNS if c != text))
-    blocks = _write(encode(docs, text, used), run_dir(docs.sparkSession, "encoded-texts"))
+    blocks = encode(docs, text, used)
     model, table, ranges = train(blocks)
     kept = [f for f in docs.schema.fields if f.name not in (text, used)]
     added = T._parse_datatype_string("n_tokens long, n_known long, train_tokens long, base_score double, score double").fields
 
-    def score(block: pa.Table, sums: np.ndarray) -> pa.Table:
-        tokens, sizes = _read(block, "tokens", "sizes")
+    def score(path: str, sums: np.ndarray) -> pa.Table:
+        tokens, sizes = _read(path, "tokens", "sizes")
         bounds = np.append(0, np.cumsum(sizes))
         counts = sums[:, 0].astype(float)
         everything = np.log10(model.tokens + ADDED * (model.distinct + 1))
-        others = pa.concat_arrays(block["texts"].chunks).flatten().flatten()
+        others = pa.concat_arrays(_open(path, "texts")["texts"].chunks).flatten().flatten()
         found = [
             per_text((counts > 0)[tokens], bounds),
             np.full(len(sizes), model.tokens),
@@ -283,5 +297,4 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         ]
         return pa.Table.from_arrays([*others, *map(pa.array, found)], names=[f.name for f in [*kept, *added]])
 
-    columns = blocks.select("block", "words", "tokens", "sizes", "texts")
-    return _with_sums(columns, table, ranges, STATES, score, T.StructType([*kept, *added]))
+    return _with_sums(blocks, table, ranges, STATES, score, T.StructType([*kept, *added]))
