@@ -40,6 +40,7 @@ BLOCK_TOKENS = 2_500_000
 RANGE_WORDS = 500_000
 ADDED = 0.1
 _PRIOR = 5.0  # occurrences that say as much of a word's states as the states' overall shares do
+_STEPS = -1  # in place of a range: expected moves and starts
 _END = np.uint64(0)  # the hash of no letters, which no word has
 
 ADDED_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
@@ -50,8 +51,9 @@ _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass
 class Model:
-    """All but the words' own sums: those have a row per word, of its count and its expected count in each state.
+    """All but the words' own sums: those have a row per word, of its expected count in each state.
 
+    A word's sums add up to its count plus ``ADDED``, so the count itself is never sent.
     ``unseen`` is the expected count of all words not seen in training, ``totals`` that of all words.
     """
 
@@ -64,7 +66,7 @@ class Model:
 
     def for_words(self, sums: np.ndarray) -> hmm.Hmm:
         """The model with the emissions of these words."""
-        return hmm.Hmm(self.start, self.move, np.where(sums[:, :1] > 0, sums[:, 1:], self.unseen) / self.totals)
+        return hmm.Hmm(self.start, self.move, np.where(sums.any(axis=1, keepdims=True), sums, self.unseen) / self.totals)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -178,8 +180,9 @@ def _add_up(messages: DataFrame, path: str, shares: np.ndarray) -> DataFrame:
         words, place = np.unique(_joined(table["words"], np.uint64)[0], return_inverse=True)
         sums = _joined(table["sums"], np.float32)[0].reshape(len(place), -1)
         sums = np.stack([np.bincount(place, s, len(words)) for s in sums.T], axis=1)
-        n = sums[:, :1]
-        sums[:, 1:] = np.where(n > 0, (n + ADDED) * (sums[:, 1:] + _PRIOR * shares) / (n + _PRIOR), sums[:, 1:])
+        if table["range"][0].as_py() != _STEPS:
+            n = np.rint(sums.sum(axis=1, keepdims=True))
+            sums = (n + ADDED) * (sums + _PRIOR * shares) / (n + _PRIOR)
         cell = lambda x: _cells(x, np.array([0, len(x)]))
         columns = [table["range"][:1].combine_chunks(), cell(words), cell(sums.astype(np.float32)), pa.array([len(words)]), cell(sums.sum(axis=0))]
         return pa.Table.from_arrays(columns, names=["range", "words", "sums", "n_words", "totals"])
@@ -199,8 +202,8 @@ def _with_sums(blocks: DataFrame, table: DataFrame, ranges: _Ranges, states: int
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         wanted, bounds = _joined(asked["words"], np.uint64)
-        words, sums = _joined(known["words"], np.uint64)[0], _joined(known["sums"], np.float32)[0].reshape(-1, states + 1)
-        found = np.zeros((len(wanted), states + 1), np.float32)
+        words, sums = _joined(known["words"], np.uint64)[0], _joined(known["sums"], np.float32)[0].reshape(-1, states)
+        found = np.zeros((len(wanted), states), np.float32)
         if len(words):
             at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
             same = words[at] == wanted
@@ -209,7 +212,7 @@ def _with_sums(blocks: DataFrame, table: DataFrame, ranges: _Ranges, states: int
 
     def work(block: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.take(np.argsort(answers["range"].to_numpy()))
-        return use(block["path"][0].as_py(), _joined(answers["sums"], np.float32)[0].reshape(-1, states + 1))
+        return use(block["path"][0].as_py(), _joined(answers["sums"], np.float32)[0].reshape(-1, states))
 
     asked = blocks.select("block", "path").repartition(ranges.tasks).mapInArrow(ask, "range long, block long, words binary")
     answers = asked.groupBy("range").cogroup(table.select("range", "words", "sums").groupBy("range")).applyInArrow(answer, "range long, block long, sums binary")
@@ -234,11 +237,11 @@ def train(blocks: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tupl
                 words, *texts = _read(path, "words", "tokens", "sizes", "training")
                 n = np.bincount(_training_tokens(*texts)[0], minlength=len(words))
                 words, n = words[n > 0], n[n > 0]
-                yield pa.RecordBatch.from_pydict(ranges.message(words, np.column_stack([n, hmm.deal_out(words, n, states)])))
+                yield pa.RecordBatch.from_pydict(ranges.message(words, hmm.deal_out(words, n, states)))
 
     def totals(table: DataFrame) -> tuple[int, np.ndarray]:
         rows = table.where("range >= 0").select("n_words", "totals").collect()
-        return sum(r.n_words for r in rows), sum((np.frombuffer(r.totals)[1:] for r in rows), np.zeros(states))
+        return sum(r.n_words for r in rows), sum((np.frombuffer(r.totals) for r in rows), np.zeros(states))
 
     table = _add_up(blocks.select("path").repartition(ranges.tasks).mapInArrow(count, _SUMS), f"{folder}/0", np.full(states, 1 / states))
     distinct, expected = totals(table)
@@ -250,19 +253,19 @@ def train(blocks: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> tupl
         def expect(path: str, sums: np.ndarray, model: Model = model) -> pa.Table:
             words, *texts = _read(path, "words", "tokens", "sizes", "training")
             starts, moves, emitted = hmm.expected_counts(model.for_words(sums), *_training_tokens(*texts))
-            seen = sums[:, 0] > 0
-            sent = ranges.message(words[seen], np.column_stack([np.bincount(_training_tokens(*texts)[0], minlength=len(words)), emitted])[seen])
+            seen = sums.any(axis=1)
+            sent = ranges.message(words[seen], emitted[seen])
             # the moves and starts go as one more range, with their row numbers for words
-            steps = np.column_stack([np.zeros(states + 1), np.vstack([moves, starts])]).astype(np.float32)
+            steps = np.vstack([moves, starts]).astype(np.float32)
             ends = np.array([0, states + 1])
-            own = {"range": pa.array([-1]), "words": _cells(np.arange(states + 1, dtype=np.uint64), ends), "sums": _cells(steps, ends)}
+            own = {"range": pa.array([_STEPS]), "words": _cells(np.arange(states + 1, dtype=np.uint64), ends), "sums": _cells(steps, ends)}
             return pa.concat_tables([pa.table(sent), pa.table(own)])
 
         shares = model.totals / model.totals.sum()
         table = _add_up(_with_sums(blocks, table, ranges, states, expect, _SUMS), f"{folder}/{k + 1}", shares)
         last = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{k}")  # written above, and not read again
         last.getFileSystem(spark._jsc.hadoopConfiguration()).delete(last, True)
-        steps = np.frombuffer(table.where("range = -1").first().sums, np.float32).reshape(states + 1, -1)[:, 1:]
+        steps = np.frombuffer(table.where(F.col("range") == _STEPS).first().sums, np.float32).reshape(states + 1, -1)
         start, move = hmm.maximize(steps[-1].astype(float), steps[:-1].astype(float))
         model = Model(start, move, ADDED * shares, totals(table)[1] + ADDED * shares, tokens, distinct)
     return model, table, ranges
@@ -286,7 +289,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text") -> DataFr
     def score(path: str, sums: np.ndarray) -> pa.Table:
         tokens, sizes = _read(path, "tokens", "sizes")
         bounds = np.append(0, np.cumsum(sizes))
-        counts = sums[:, 0].astype(float)
+        counts = np.rint(np.maximum(sums.sum(axis=1, dtype=float) - ADDED, 0))
         everything = np.log10(model.tokens + ADDED * (model.distinct + 1))
         others = pa.concat_arrays(_open(path, "texts")["texts"].chunks).flatten().flatten()
         found = [
