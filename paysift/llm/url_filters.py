@@ -19,6 +19,7 @@ An empty list gives every url the default verdict.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysift.llm.tables import free_name, write_once
+from paysift.llm.words import mix
 
 DEFAULT_VERDICT = "allow"
 _LATER_RATE = 0.5
@@ -34,13 +36,20 @@ _LATER_RATE = 0.5
 
 @dataclass
 class Bloom:
+    """A filter; ``level`` makes its places differ from those of other levels of the same size."""
+
     bits: np.ndarray
     hashes: int
+    level: int
+
+    def places(self, one: np.ndarray, other: np.ndarray) -> Iterator[np.ndarray]:
+        one = mix(one + np.uint64(self.level))
+        for k in range(self.hashes):
+            yield (one + np.uint64(k) * other) % np.uint64(len(self.bits) * 8)
 
     def holds(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         found = np.ones(len(one), bool)
-        for k in range(self.hashes):
-            at = (one + np.uint64(k) * other) % np.uint64(len(self.bits) * 8)
+        for at in self.places(one, other):
             found &= (self.bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return found
 
@@ -86,18 +95,16 @@ def _hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return tuple(table[c].to_numpy().view(np.uint64) for c in ("one", "other"))
 
 
-def build_bloom(keys: DataFrame, n: int, rate: float) -> Bloom:
+def build_bloom(keys: DataFrame, n: int, rate: float, level: int) -> Bloom:
     """A filter for ``n`` keys: tasks find the bits to set, and only set bytes are gathered."""
     hashes = max(1, round(-math.log2(rate)))
     size = max(64, math.ceil(n * hashes / math.log(2) / 8))
-    layout = Bloom(np.zeros(size, np.uint8), hashes)
+    layout = Bloom(np.zeros(size, np.uint8), hashes, level)
 
     def mark(batches):
         bits = np.zeros(size, np.uint8)
         for batch in batches:
-            one, other = _hashes(batch)
-            for k in range(hashes):
-                at = (one + np.uint64(k) * other) % np.uint64(size * 8)
+            for at in layout.places(*_hashes(batch)):
                 np.bitwise_or.at(bits, (at >> np.uint64(3)).astype(np.int64), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
         used = np.flatnonzero(bits)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(bits[used].astype(np.int64))], names=["at", "bits"])
@@ -115,7 +122,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     rate = min(0.5, max(counts[0], 1) * math.sqrt(0.5) / max(counts[1], 1))
     while counts[len(levels) % 2]:
         side = len(levels) % 2
-        levels.append(build_bloom(sides[side], counts[side], rate if not levels else _LATER_RATE))
+        levels.append(build_bloom(sides[side], counts[side], rate if not levels else _LATER_RATE, len(levels)))
         level = listed.sparkSession.sparkContext.broadcast(levels[-1])
 
         def taken(batches, level=level):
@@ -146,7 +153,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     universe = write_once(_hashed(parts.select(F.explode(keys).alias("key")).distinct()), "url-keys")
     blocked = rules.where("verdict = 'block'").select("key").distinct()
     allowed = rules.where("verdict = 'allow'").select("key").distinct().join(blocked, "key", "left_anti")
-    cascades = [build_cascade(write_once(_hashed(side), "listed-keys"), universe) for side in (blocked, allowed)]
+    cascades = [build_cascade(write_once(universe.join(side, "key", "left_semi"), "listed-keys"), universe) for side in (blocked, allowed)]
     shared = pages.sparkSession.sparkContext.broadcast(cascades)
 
     @F.arrow_udf("array<int>")

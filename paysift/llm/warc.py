@@ -9,8 +9,9 @@ inside its range, to their ends. (Payloads that are uncompressible WARC files th
 would look like records to a task that starts within them; pages are text.)
 
 Edge cases: a null payload is an empty one, a null url is left out. Rows with a null id
-are left out, as a record needs one. Rows that repeat an id and payload are written as
-often as they occur. An empty table gives no record.
+are left out, as a record needs one. Rows that repeat an id are written as often as they
+occur, each with its own payload. An empty table gives no record. When reading, records
+other than responses and revisits are passed over, and a missing digest is computed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import NativeFile
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm.files import create_file, file_size, open_file
@@ -34,6 +35,7 @@ from paysift.llm.words import text_slices
 SPLIT_BYTES = 16 << 20
 DATE = "2025-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_OWN_ID = "<urn:page:"
 _SIGNATURE = b"\x1f\x8b\x08"
 _READ = 256 << 10
 _COLUMNS = "record_id string, record_type string, url string, payload_digest string, payload_bytes long, refers_to string, payload binary"
@@ -45,7 +47,7 @@ def build_record(record_id: str, url: str | None, payload: bytes, refers_to: str
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{record_id}>",
+        "WARC-Record-ID": f"{_OWN_ID}{record_id}>",
         "WARC-Date": date,
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
@@ -55,40 +57,64 @@ def build_record(record_id: str, url: str | None, payload: bytes, refers_to: str
     if refers_to is None:
         block += payload
     else:
-        fields |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": f"<urn:page:{refers_to}>"}
+        fields |= {"WARC-Profile": _PROFILE, "WARC-Refers-To": f"{_OWN_ID}{refers_to}>"}
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     record = f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
     return packer.compress(record) + packer.flush()
 
 
-def parse_record(record: bytes) -> dict[str, object]:
+def _plain_id(value: str | None) -> str | None:
+    """An id as pages have it, if this module wrote it, else as it is."""
+    return value and (value[len(_OWN_ID) : -1] if value.startswith(_OWN_ID) else value)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """The fields of a header by their names in lower case."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.removeprefix(" ") for name, _, value in lines}
+
+
+def parse_record(record: bytes) -> dict[str, object] | None:
+    """A response or a revisit; None for records of other types, which hold no page."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    response = fields["WARC-Type"] == "response"
-    if response and f"sha1:{b32encode(hashlib.sha1(payload).digest()).decode()}" != fields["WARC-Payload-Digest"]:
-        raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    refers_to = fields.get("WARC-Refers-To")
+    fields = _fields(head)
+    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest")
+    if kind not in ("response", "revisit"):
+        return None
+    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    size = _fields(http).get("content-length", "")
+    if kind == "response":
+        found = f"sha1:{b32encode(hashlib.sha1(payload).digest()).decode()}"
+        if digest and digest.startswith("sha1:") and digest != found:
+            raise ValueError(f"damaged payload in {fields.get('warc-record-id')}")
+        digest = digest or found
     return {
-        "record_id": fields["WARC-Record-ID"][10:-1],
-        "record_type": fields["WARC-Type"],
-        "url": fields.get("WARC-Target-URI"),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload_bytes": len(payload) if response else int(re.search(rb"Content-Length: (\d+)", http)[1]),
-        "refers_to": refers_to and refers_to[10:-1],
-        "payload": payload if response else None,
+        "record_id": _plain_id(fields.get("warc-record-id")),
+        "record_type": kind,
+        "url": fields.get("warc-target-uri"),
+        "payload_digest": digest and digest.removeprefix("sha1:"),
+        "payload_bytes": len(payload) if kind == "response" else int(size) if size.isdigit() else None,
+        "refers_to": _plain_id(fields.get("warc-refers-to")),
+        "payload": payload if kind == "response" else None,
     }
 
 
+def _data(payload: str) -> Column:
+    return F.coalesce(F.col(payload), F.lit("")).cast("binary")
+
+
+def _digest(payload: str) -> Column:
+    return F.unhex(F.sha1(_data(payload))).alias("digest")
+
+
 def find_revisits(pages: DataFrame, id_col: str, payload: str, min_bytes: int) -> DataFrame:
-    """``id`` of each page whose payload a page with a smaller id has, and that page's id."""
-    data = F.coalesce(F.col(payload), F.lit("")).cast("binary")
-    digests = pages.where(F.octet_length(data) >= min_bytes).select(F.col(id_col).alias("id"), F.unhex(F.sha1(data)).alias("digest"))
+    """``id`` and ``digest`` of each page whose payload a page with a smaller id has, and that page's id."""
+    digests = pages.where(F.octet_length(_data(payload)) >= min_bytes).select(F.col(id_col).alias("id"), _digest(payload))
     digests = write_once(digests.where("id IS NOT NULL"), "payload-digests")
     first = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.max("id").alias("last")).where("refers_to < last")
     first = write_once(first.drop("last"), "repeated-payloads")
-    return digests.join(first, "digest").where("id > refers_to").select("id", "refers_to").distinct()
+    return digests.join(first, "digest").where("id > refers_to").select("id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url: str = "url", payload: str = "html", min_bytes: int = 0) -> DataFrame:
@@ -97,8 +123,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url:
     Payloads of fewer than ``min_bytes`` are written in full however often they occur.
     """
     revisits = write_once(find_revisits(pages, id_col, payload, min_bytes), "revisits")
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url).alias("url"), F.col(payload).alias("payload")).where("id IS NOT NULL")
-    rows = rows.join(revisits, "id", "left").select(F.col("id").cast("string").alias("id"), "url", "payload", F.col("refers_to").cast("string"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url).alias("url"), F.col(payload).alias("payload"), _digest(payload)).where("id IS NOT NULL")
+    rows = rows.join(revisits, ["id", "digest"], "left").select(F.col("id").cast("string").alias("id"), "url", "payload", F.col("refers_to").cast("string"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, n = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz", 0
@@ -157,8 +183,17 @@ def read_range(uri: str, start: int, end: int) -> Iterator[bytes]:
 
 
 def read_archives(spark: SparkSession, paths: list[str], columns: tuple[str, ...] = (), split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """All records of WARC files, with the given columns or all of them."""
-    ranges = [(path, low, min(low + split_bytes, size)) for path in paths for size in [file_size(path)] for low in range(0, size, split_bytes)]
+    """All responses and revisits of WARC files, with the given columns or all of them."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"path": batch["path"], "size": pa.array([file_size(p) for p in batch["path"].to_pylist()], pa.int64())})
+
+    tasks = 16 * spark.sparkContext.defaultParallelism  # each takes several ranges
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, min(len(paths), tasks)))
+    low = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long")))
+    ranges = write_once(files.mapInArrow(measure, "path string, size long").where("size > 0").select("path", "size", low.alias("low")), "archive-ranges")
+    ranges = ranges.select("path", "low", F.least("size", F.col("low") + split_bytes).alias("high"))
     schema = [c.split() for c in _COLUMNS.split(", ") if not columns or c.split()[0] in columns]
     kinds = pa.schema([(name, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind]) for name, kind in schema])
 
@@ -167,6 +202,8 @@ def read_archives(spark: SparkSession, paths: list[str], columns: tuple[str, ...
             found, size = [], 0
             for record in read_range(row["path"], row["low"], row["high"]):
                 parsed = parse_record(record)
+                if parsed is None:
+                    continue
                 found.append({name: parsed[name] for name in kinds.names})
                 size += len(record)
                 if size > SPLIT_BYTES:
@@ -174,5 +211,4 @@ def read_archives(spark: SparkSession, paths: list[str], columns: tuple[str, ...
                     found, size = [], 0
             yield pa.RecordBatch.from_pylist(found, kinds)
 
-    table = spark.createDataFrame(ranges, "path string, low long, high long").repartition(max(1, len(ranges)))
-    return table.mapInArrow(read, ", ".join(" ".join(c) for c in schema))
+    return ranges.repartition(max(1, min(ranges.count(), tasks))).mapInArrow(read, ", ".join(" ".join(c) for c in schema))
