@@ -165,7 +165,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         return pa.ListArray.from_arrays(sizes.astype(np.int32), np.where(block, 1, np.where(allow, 2, 0)).astype(np.int32))
 
     found = look_up(F.transform(keys, lambda k: F.xxhash64(k)), F.transform(keys, lambda k: F.xxhash64(k, F.lit("other"))))
-    hits = F.filter(F.arrays_zip(F.col(keys).alias("key"), F.col("found").alias("found")), lambda x: x.found > 0)
-    judged = parts.withColumn("found", found).withColumn("found", F.get(hits, F.lit(0)))
-    verdict = F.when(F.col("found.found") == 1, "block").when(F.col("found.found") == 2, "allow").otherwise(default)
-    return judged.select(*kept, "host", "path", F.col("found.key").alias("rule"), verdict.alias("verdict"))
+    name = free_name(parts, "found")
+    hits = F.filter(F.arrays_zip(F.col(keys).alias("key"), F.col(name).alias("found")), lambda x: x.found > 0)
+    judged = parts.withColumn(name, found).withColumn(name, F.get(hits, F.lit(0)))
+    verdict = F.when(F.col(name)["found"] == 1, "block").when(F.col(name)["found"] == 2, "allow").otherwise(default)
+    return judged.select(*kept, "host", "path", F.col(name)["key"].alias("rule"), verdict.alias("verdict"))

@@ -133,10 +133,11 @@ def test_deep_cascades_equal_a_plain_lookup(spark):
     def judge(url: str) -> tuple:
         host, _, path = url[7:].partition("/")
         path = "/" + path if "/" in url[7:] else ""
-        fit = [(len(h + p), h + p, v) for (h, p), v in rules.items() if (host == h or host.endswith("." + h)) and path.startswith(p)]
-        return max(fit)[1:] if fit else (None, "allow")
+        fit = [(-len(h + p), h + p, v) for (h, p), v in rules.items() if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        return min(fit)[1:] if fit else (None, "allow")
 
     listed = spark.createDataFrame([(*k, v) for k, v in rules.items()], "host STRING, path STRING, verdict STRING")
-    table = spark.createDataFrame(pages, "url STRING, host STRING")
+    table = spark.createDataFrame(pages, "url STRING, found STRING")
+    assert {r.found for r in url_filters.judge_urls(table, listed).collect()} == {"x"}
     assert {r.url: (r.rule, r.verdict) for r in url_filters.judge_urls(table, listed).collect()} == {u: judge(u) for u, _ in pages}
     assert url_filters.judge_urls(table.limit(0), listed).count() == 0
