@@ -347,9 +347,13 @@ def dashboard_pages_job(
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
     card_day: str = DEFAULT_DAY,
+    stored: str | None = None,
 ) -> DataFrame:
-    """All three dashboard pages, answered from the stored summary document alone."""
-    _, folder = _store_summary(spark, data_dir, "dashboard_pages")
+    """All three dashboard pages, answered from the stored summary document alone.
+
+    ``stored`` names a place where a job has stored the summary; without it, one is built first.
+    """
+    folder = current_version(spark, stored) if stored else _store_summary(spark, data_dir, "dashboard_pages")[1]
     document = read_summary_document(spark, f"{folder}/summary_document")
     return reports.dashboard_pages(summary_from_document(document), start, end, card_day)
 

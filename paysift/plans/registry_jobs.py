@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift.operators import audits, screening
-from paysift.plans.common import registry
+from paysift.operators.erasure import erase_from_log, erase_from_messages, erase_from_registry
+from paysift.operators.registry_repair import count_changed_verdicts, repair_registry
+from paysift.operators.summary import daily_summary
+from paysift.plans.common import deny_list, enriched_log, payment_messages, registry
 from paysift.session import run_dir
+from paysift.sources.messages import decode_payment_messages
 from paysift.sources.registry import write_registry_snapshot
+from paysift.sources.summary_store import write_summary_table
+from paysift.sources.tables import PAYMENT_MESSAGES, REGISTRY, VERDICT_LOG, VERDICT_MESSAGES, read_table, table_path
+from paysift.sources.versions import replace_table
 
 
 def scan_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +40,50 @@ def registry_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_format_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry rows that break a card format, with one flag per check."""
     return audits.registry_format_check(registry(spark, data_dir))
+
+
+def repair_registry_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The registry with lost zeros and stray blanks mended, and the payments each row gains or loses.
+
+    Writes the repaired registry, in place of an earlier one at ``out``; the stored one stays.
+    """
+    stored = registry(spark, data_dir)
+
+    def write(folder: str) -> DataFrame:
+        repaired = repair_registry(stored)
+        repaired.write.parquet(folder)
+        return spark.read.schema(repaired.schema).parquet(folder)
+
+    repaired = replace_table(spark, out or run_dir(spark, "repair_registry"), write)
+    payments = decode_payment_messages(payment_messages(spark, data_dir))
+    return count_changed_verdicts(payments, stored, repaired, deny_list(spark, data_dir))
+
+
+def erase_card_job(spark: SparkSession, data_dir: str, number: str | None = None, out: str | None = None) -> DataFrame:
+    """Write all tables anew without one card, and rebuild the daily summary from the new log.
+
+    Returns every record of the card and what became of it. Without ``number``, the first
+    registered card with 16 digits is taken. The new tables form a data folder, which
+    replaces an earlier one at ``out``; the given tables stay until they are deleted.
+    """
+    cards = read_table(spark, data_dir, REGISTRY)
+    if number is None:
+        plain = F.replace("number", F.lit(" "), F.lit(""))
+        first = cards.where(plain.rlike(r"\A[0-9]{16}\z")).agg(F.min_by(plain, "reg_seq").alias("number")).first()
+        number = first.number
+    if number is None:
+        return spark.createDataFrame([], "source STRING, record_id BIGINT, action STRING")
+    steps = {REGISTRY: erase_from_registry, PAYMENT_MESSAGES: erase_from_messages, VERDICT_MESSAGES: erase_from_messages, VERDICT_LOG: erase_from_log}
+
+    def write(folder: str) -> DataFrame:
+        erased = None
+        for name, erase in steps.items():
+            kept, records = erase(read_table(spark, data_dir, name), number)
+            kept.write.parquet(table_path(folder, name))
+            records = records.select(F.lit(name).alias("source"), "record_id", "action")
+            erased = records if erased is None else erased.unionByName(records)
+        write_summary_table(daily_summary(enriched_log(spark, folder)), f"{folder}/summary")
+        erased.write.parquet(f"{folder}/erased")
+        return spark.read.schema(erased.schema).parquet(f"{folder}/erased")
+
+    return replace_table(spark, out or run_dir(spark, "erase_card"), write)

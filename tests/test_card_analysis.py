@@ -19,7 +19,7 @@ from paysift.operators.rate_shifts import best_cuts, rejection_rate_shifts
 from paysift.operators.returning_cards import renew_weeks, returning_cards
 from paysift.operators.suspicion import suspicion_scores
 from paysift.operators.verdict_cube import verdict_cube
-from paysift.plans import common, log_jobs
+from paysift.plans import common, log_jobs, registry_jobs
 from paysift.sources.card_store import card_range, lines_of_card, write_by_card
 from paysift.sources.versions import current_version, replace_table
 
@@ -182,6 +182,23 @@ def test_restated_days(spark, odd_dir, scratch):
     assert log_jobs.restate_summary_job(spark, odd_dir, out=out).count() == 0
 
 
+def test_pages_from_a_stored_summary(spark, odd_dir, scratch):
+    log_jobs.daily_summary_job(spark, odd_dir, out=f"{scratch}/summary")
+    pages = log_jobs.dashboard_pages_job(spark, "no such folder", stored=f"{scratch}/summary")
+    assert sorted(map(str, pages.collect())) == sorted(map(str, log_jobs.dashboard_pages_job(spark, odd_dir).collect()))
+
+
+def test_an_erased_card_is_gone_and_counts_stay(spark, odd_dir, scratch):
+    out = f"{scratch}/tables"
+    erased = registry_jobs.erase_card_job(spark, odd_dir, out=out)
+    assert {r.action for r in erased.collect()} == {"removed", "blanked"}
+    number = spark.read.parquet(f"{odd_dir}/card_registry.parquet").where("replace(number, ' ', '') RLIKE '^[0-9]{16}$'").orderBy("reg_seq").first().number
+    folder = current_version(spark, out)
+    counts = lambda place: sorted(map(str, log_jobs.daily_counts_job(spark, place).collect()))
+    assert counts(folder) == counts(odd_dir)
+    assert registry_jobs.erase_card_job(spark, folder, number=number.replace(" ", "")).count() == 0
+
+
 def test_history_of_a_card_holds_all_its_records(spark, odd_dir):
     found = log_jobs.card_history_job(spark, odd_dir)
     by_source = {r.source: r["count"] for r in found.groupBy("source").count().collect()}
