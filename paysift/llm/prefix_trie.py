@@ -19,6 +19,7 @@ member, but isn't in the list of ids. An empty table has no node, not even a roo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from hashlib import blake2b, sha256
 
 import numpy as np
@@ -198,12 +199,12 @@ class Forest:
         return pa.RecordBatch.from_pydict(columns | {"ends": pa.array(self.ends, pa.string())})
 
 
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Forests of blocks of rows, which come sorted by ``part`` and ``key``."""
+def _build(batches: Iterator[pa.RecordBatch], block_turns: int) -> Iterator[pa.RecordBatch]:
+    """Forests of blocks of about ``block_turns`` turns, from rows sorted by ``part`` and ``key``."""
     held, turns, before = [], 0, None
     for batch in batches:
         for row in batch.to_pylist():
-            if held and (row["part"] != held[-1]["part"] or turns >= BLOCK_TURNS):
+            if held and (row["part"] != held[-1]["part"] or turns >= block_turns):
                 same = row["part"] == held[-1]["part"]
                 yield Forest(held, before, row["key"] if same else held[-1]["after"]).nodes()
                 before, held, turns = held[-1]["key"] if same else None, [], 0
@@ -215,12 +216,13 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield Forest(held, before, held[-1]["after"]).nodes()
 
 
-def build_trie(conversations: DataFrame) -> DataFrame:
+def build_trie(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """One row per node of the trie of ``conversations`` (``conv_id``, ``turns``: array of role and text).
 
     A node is named by its smallest member ``conv_id`` and its ``depth``; ``parent_conv_id``
     is that of its parent. ``n_leaves`` and ``saved_tokens`` (bytes of text that need no second
-    pass) cover its whole subtree. ``ends_sha256`` digests the ids of members that end here.
+    pass) cover its whole subtree. ``ends_sha256`` digests the ids of members that end here. A task holds
+    ``block_turns`` turns at once, or one conversation if that is longer.
     """
     placed = distinct_conversations(conversations).repartitionByRange("key").withColumn("part", F.spark_partition_id())
     placed = write_once(placed, "sorted-conversations")
@@ -232,7 +234,7 @@ def build_trie(conversations: DataFrame) -> DataFrame:
         F.when(F.col("key") == F.col("low"), F.col("last_before")).alias("before"),
         F.when(F.col("key") == F.col("high"), F.col("first_after")).alias("after"),
     )
-    nodes = write_once(rows.repartition("part").sortWithinPartitions("part", "key").mapInArrow(_build, _NODES), "trie-nodes")
+    nodes = write_once(rows.repartition("part").sortWithinPartitions("part", "key").mapInArrow(partial(_build, block_turns=block_turns), _NODES), "trie-nodes")
 
     counted = ("n_convs", "n_children", "n_leaves", "saved_tokens")
     merged = nodes.where("id IS NOT NULL").groupBy("id", "depth").agg(

@@ -92,16 +92,15 @@ def plain_trie(conversations: list[tuple[int, tuple]]) -> set[tuple]:
 
 
 @pytest.mark.parametrize("block", [3, 500_000])
-def test_trie_equals_plain_version(spark, monkeypatch, block):
+def test_trie_equals_plain_version(spark, block):
     pick = random.Random(6)
     turns = [("user", "é" * k) for k in range(3)] + [("assistant", "x"), ("userx", ""), ("user", "x")]
     rows = [(i * 40_000 - 90_000, tuple(pick.choices(turns, k=pick.choice([0, 1, 2, 3, 3, 9])))) for i in range(150)]
     rows += [(i, (turns[0],) * 5) for i in range(1, 200)] + [(10**12, (turns[0],) * 4)]
-    monkeypatch.setattr(prefix_trie, "BLOCK_TURNS", block)
     table = spark.createDataFrame([(i, list(t), "x") for i, t in rows], "conv_id BIGINT, turns ARRAY<STRUCT<role: STRING, text: STRING>>, depth STRING")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        found = prefix_trie.build_trie(table.repartition(4)).collect()
+        found = prefix_trie.build_trie(table.repartition(4), block).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(found) == len(set(found)) and {tuple(r) for r in found} == plain_trie(rows)

@@ -196,3 +196,24 @@ def test_classifier_separates_held_out_texts(spark):
     scores = quality_classifier.add_score(labelled, model).where("doc_id >= 300").collect()
     assert all((r.score > 0.5) == bool(r.label) for r in scores if r.doc_id < 400)
     assert all(0 <= r.score <= 1 for r in scores)
+
+
+def test_language_model_is_the_same_in_one_block_and_in_many(docs, monkeypatch):
+    training = F.col("doc_id") % 4 != 0
+    (one, many) = ({}, {})
+    for found, tokens, words_at_once in ((one, 10**9, 10**9), (many, 300, 50)):
+        monkeypatch.setattr(lm_scoring, "BLOCK_TOKENS", tokens)
+        monkeypatch.setattr(lm_scoring, "RANGE_WORDS", words_at_once)
+        rows = docs.where("doc_id < 40").coalesce(1 if found is one else 3)
+        found.update({r.doc_id: (r.base_score, r.score) for r in lm_scoring.score_texts(rows, training).collect()})
+    assert one.keys() == many.keys()
+    for i in one:
+        assert many[i] == pytest.approx(one[i], rel=1e-3, abs=1e-3)
+
+
+def test_empty_tables_give_empty_results(docs):
+    none = docs.limit(0)
+    assert quality_rules.apply_rules(none, counts=quality_rules.COUNTS).count() == 0
+    assert lm_scoring.score_texts(none, F.lit(True)).count() == 0
+    unlabelled = none.withColumn("label", F.lit(1))
+    assert quality_classifier.add_score(none, quality_classifier.train(unlabelled)).count() == 0
