@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paysift.functions.tokens import card_token
 from paysift.operators import audits, card_testing, reports, summary, transactions
 from paysift.operators.card_history import card_history
+from paysift.operators.frequent_names import frequent_names, top_names
 from paysift.operators.messages import make_payments
 from paysift.operators.payment_history import payment_history_features
 from paysift.operators.rate_shifts import PENALTY, rejection_rate_shifts
@@ -397,6 +398,19 @@ def returning_cards_job(spark: SparkSession, data_dir: str, out: str | None = No
     return returning_cards(sketches)
 
 
+def top_names_from_summaries_job(
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, k: int = DEFAULT_TOP_K, out: str | None = None
+) -> DataFrame:
+    """The most-rejected holders of a day range, from daily summaries stored at ``out``."""
+
+    def write(folder: str) -> DataFrame:
+        summaries = frequent_names(enriched_log(spark, data_dir))
+        summaries.write.parquet(folder)
+        return spark.read.schema(summaries.schema).parquet(folder)
+
+    return top_names(replace_table(spark, out or run_dir(spark, "frequent_names"), write), start, end, k)
+
+
 def verdict_cube_job(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Counts of every drill-down by day, country, terminal and reason, without small groups."""
     return verdict_cube(enriched_log(spark, data_dir), min_count)

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.operators.frequent_names import frequent_names, top_names
 from paysift.operators.near_numbers import near_numbers
 from paysift.operators.rate_shifts import best_cuts, rejection_rate_shifts
 from paysift.operators.returning_cards import renew_weeks, returning_cards
@@ -121,6 +122,19 @@ def test_returning_cards_stay_within_the_stated_error(spark, scratch):
     assert spark.read.parquet(f"{scratch}/weeks").agg(F.max(F.length("cards"))).first()[0] < 1_000_000
 
 
+def test_frequent_names_stay_within_their_error(spark, scratch):
+    # 60,000 names in three days, more than a summary tracks; name k is rejected about 20,000 / k times
+    ids = spark.range(600_000).select((F.col("id") % 3).alias("d"), F.floor(60_000 ** F.rand(1)).cast("string").alias("name"))
+    lines = ids.select(F.date_add(F.lit("2025-03-03").cast("date"), F.col("d").cast("int")).alias("day"), "name", F.lit("False").alias("IsLegit"))
+    lines.write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    exact = {r.name: r["count"] for r in lines.where("day <= '2025-03-04'").groupBy("name").count().collect()}
+    found = top_names(frequent_names(lines), "2025-03-03", "2025-03-04", 50).collect()
+    assert len(found) == 50 and all(abs(r.n_rejected - exact[r.name]) <= r.max_error < 200 for r in found)
+    assert found[0].name == max(exact, key=exact.get)
+    assert top_names(frequent_names(lines), "2030-01-01", "2030-01-02", 5).count() == 0
+
+
 def test_cube_keeps_every_line_at_every_level(spark, odd_dir):
     lines = common.enriched_log(spark, odd_dir)
     sums = verdict_cube(lines, min_count=1).groupBy("level").agg(F.sum("n").alias("n")).collect()
