@@ -6,8 +6,10 @@
    a whole band of registers are candidates.
 2. Each band's candidates are compared with one of them, the centre: first by the
    similarity that is most likely given the registers, then on the full sets.
-3. Where a band still holds several groups, all its members are compared on the full
-   sets, in blocks of bounded size, and only links that join groups are returned.
+3. Where a band still holds several groups, its members are compared on the full sets:
+   all with each other if the band is small. Members of larger bands, such as pages
+   built on one template, first have to share one of their rarest shingles. Similar
+   sets always do, and sets that only share frequent shingles never meet.
 
 Texts with equal sets are one node throughout, so exact copies cost a row each and no
 comparison. A pair at the threshold shares no band with a probability of
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.components import connected_components
@@ -39,7 +41,10 @@ BAND_REGISTERS = 4
 BASE = 1.001
 RATE = 20.0
 MAX_EXPONENT = 65_535
-BLOCK_MEMBERS = 512
+# Up to this size, the members of a band are all compared with each other in one task.
+BAND_MEMBERS = 512
+BAND_SHINGLES = 4_000_000
+SIZE_STEP = 1.1
 # Pairs that look less alike than this are not compared on their sets. It lies five
 # standard deviations of the estimate below the least similarity of a link.
 MIN_ESTIMATE = MIN_SIMILARITY - 5 * (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / (BANDS * BAND_REGISTERS)) ** 0.5
@@ -164,8 +169,8 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").mapInArrow(confirm, "a long, b long")
 
 
-def _link_block(members: pa.Table) -> pa.Table:
-    """Compare all members of a block; link each to the first that it reaches."""
+def _link_band(members: pa.Table) -> pa.Table:
+    """Compare all members of a band; link each to the first that it reaches."""
     ids = members["set_id"].to_numpy()
     _, at = np.unique(ids, return_index=True)
     ids, groups = ids[at], members["component"].to_numpy()[at]
@@ -192,14 +197,70 @@ def _link_block(members: pa.Table) -> pa.Table:
     return pa.table({"a": ids[joins], "b": ids[first[joins]]})
 
 
+def _spread_shingles(sets: DataFrame) -> DataFrame:
+    """A row for each shingle of each set, with the set's ``component`` and size ``n``."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "shingles"):
+            parts = [_unpack(x) for x in batch["shingles"].to_pylist()]
+            sizes = np.array([len(x) for x in parts])
+            owner = pa.array(np.repeat(np.arange(len(parts)), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [batch["set_id"].take(owner), batch["component"].take(owner), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(parts).view(np.int64))],
+                names=["set_id", "component", "n", "shingle"],
+            )
+
+    return sets.select("set_id", "component", "shingles").mapInArrow(spread, "set_id long, component long, n long, shingle long")
+
+
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n) / F.log(F.lit(SIZE_STEP))).cast("int")
+
+
+def find_possible_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets from different components that may be similar.
+
+    ``sets`` holds ``set_id``, ``component`` and packed ``shingles``. Each set's shingles
+    are put in one common order, the rarest first. If two sets are similar, the first
+    shingle that they share comes so early in both that enough others can follow. How
+    early depends on both sizes, so sets meet by shingle and by classes of sizes.
+    Members of the component that has most of a meeting's sets only meet the others.
+    """
+    percent = round(100 * MIN_SIMILARITY)
+    held = write_once(_spread_shingles(sets), "set-shingles")
+    repeated = write_once(held.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1"), "repeated-shingles")
+    own = Window.partitionBy("set_id")
+    place = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "shingle")) - 1
+    placed = held.join(repeated, "shingle").withColumn("place", place)
+    placed = placed.withColumn("least", F.expr(f"(n * {percent} + 99) div 100"))
+    placed = placed.withColumn("most", F.expr(f"(n - place) * {100 + percent} div {percent} - n")).where("least <= most")
+    classes = F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))
+    early = placed.select("shingle", _size_class(F.col("n")).alias("size"), F.explode(classes).alias("other_size"), "set_id", "component", "n", "least", "most")
+    early = write_once(early, "early-shingles")
+
+    meeting = [F.col("shingle"), F.least("size", "other_size").alias("low"), F.greatest("size", "other_size").alias("high")]
+    shares = early.groupBy(*meeting, "component").agg(F.count("*").alias("sets"))
+    main = shares.groupBy("shingle", "low", "high").agg(F.max_by("component", F.struct("sets", "component")).alias("main"), F.count("*").alias("components"))
+    main = write_once(main.where("components > 1").drop("components"), "meetings")
+    met = early.join(main, (early.shingle == main.shingle) & (F.least("size", "other_size") == main.low) & (F.greatest("size", "other_size") == main.high))
+    met = write_once(met.select(early["*"], "main"), "met-shingles")
+    one, other = met.where("component != main").alias("one"), met.alias("other")
+    fits = F.expr(
+        "one.shingle = other.shingle AND one.size = other.other_size AND one.other_size = other.size AND one.component != other.component"
+        " AND one.n BETWEEN other.least AND other.most AND other.n BETWEEN one.least AND one.most"
+    )
+    return one.join(other, fits).select(F.least("one.set_id", "other.set_id").alias("a"), F.greatest("one.set_id", "other.set_id").alias("b")).distinct()
+
+
 def link_sets(described: DataFrame, first: DataFrame, docs: DataFrame, id_col: str, text: str) -> DataFrame:
     """Components of similar sets: ``node`` (a set id) and ``component``.
 
     ``first`` names one document of each set.
     """
-    members = described.select("set_id", F.explode("bands").alias("band"))
+    members = described.select("set_id", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last")).where("centre < last")
-    members = write_once(members.join(shared.select("band", "centre"), "band").distinct(), "band-members")
+    shared = write_once(shared.select("band", "centre"), "shared-bands")
+    members = write_once(members.join(shared, "band").distinct(), "band-members")
     pairs = members.where("set_id != centre").select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct()
     wanted = first.join(members.select("set_id").distinct(), "set_id").select("set_id", F.col("first_id").alias("id"))
     sets = write_once(fetch_sets(docs, wanted, id_col, text), "shingle-sets")
@@ -207,14 +268,18 @@ def link_sets(described: DataFrame, first: DataFrame, docs: DataFrame, id_col: s
     groups = connected_components(links)
 
     component = F.coalesce("component", "set_id").alias("component")
-    grouped = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("band", "set_id", component)
-    open_bands = grouped.groupBy("band").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_bands = open_bands.where("low < high AND size > 2").select("band", F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    beside = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    blocks = grouped.join(open_bands, "band").select("band", "set_id", "component", block.alias("block"), "blocks").select("*", beside)
-    blocks = blocks.select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "component")
-    more = blocks.join(sets.select("set_id", "shingles"), "set_id").groupBy("band", "i", "j").applyInArrow(_link_block, "a long, b long")
+    grouped = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select("band", "set_id", "n_shingles", component)
+    grouped = write_once(grouped, "grouped-members")
+    sizes = [F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"), F.min("component").alias("low"), F.max("component").alias("high")]
+    small = (F.col("size") <= BAND_MEMBERS) & (F.col("shingles") <= BAND_SHINGLES)
+    open_bands = grouped.groupBy("band").agg(*sizes).where("low < high AND size > 2").select("band", small.alias("small"))
+    grouped = grouped.join(write_once(open_bands, "open-bands"), "band").select("band", "small", "set_id", "component")
+    packed = sets.select("set_id", "shingles")
+    more = grouped.where("small").join(packed, "set_id").groupBy("band").applyInArrow(_link_band, "a long, b long")
+    large = write_once(grouped.where("NOT small").select("set_id", "component").distinct(), "large-band-members")
+    if not large.isEmpty():
+        possible = write_once(find_possible_pairs(large.join(packed, "set_id")), "possible-pairs")
+        more = more.unionByName(confirm_pairs(possible, sets))
     return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
@@ -229,7 +294,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     components = link_sets(named, first, docs, id_col, text)
     first = first.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     first = write_once(first, "set-components")
-    smallest = first.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    smallest = write_once(first.groupBy("component").agg(F.min("first_id").alias("component_id")), "smallest-ids")
     by_set = write_once(first.join(smallest, "component").select("set_id", "component_id"), "set-components")
     component = F.coalesce("component_id", "id")
     return described.join(by_set, "set_id", "left").select(

@@ -40,7 +40,9 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 
-def test_near_duplicates_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("members", [near_duplicates.BAND_MEMBERS, 2])
+def test_near_duplicates_equal_brute_force(docs, rows, monkeypatch, members):
+    monkeypatch.setattr(near_duplicates, "BAND_MEMBERS", members)
     sets = {}
     for i, text, *_ in rows:
         w = words(text)
@@ -59,6 +61,30 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_possible_pairs_hold_all_similar_sets(spark):
+    pick, sets = random.Random(9), {}
+    for i in range(240):  # families around a common stock, so that many pairs lie near the threshold
+        stock = range(100 * (i % 5), 100 * (i % 5) + pick.choice([4, 30, 60, 90]))
+        sets[i] = {x << 16 for x in stock if pick.random() < 0.93} | {pick.randrange(10**6, 10**9) << 16 for _ in range(pick.randrange(12))}
+    pack = lambda s: near_duplicates._pack(np.array(sorted(s), np.uint64))
+    rows = [(i, i % 7, bytearray(pack(s))) for i, s in sets.items() if s]
+    table = spark.createDataFrame(rows, "set_id BIGINT, component BIGINT, shingles BINARY")
+    found = {tuple(r) for r in near_duplicates.find_possible_pairs(table).collect()}
+    similar = {(i, j) for i in sets for j in sets if i < j and i % 7 != j % 7 and sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert similar and similar <= found
+    assert all(i % 7 != j % 7 for i, j in found)
+
+
+def test_texts_on_one_template_do_not_meet(spark):
+    pick = random.Random(5)
+    template = " ".join(f"t{i}" for i in range(80))
+    rows = [(i, i, " ".join([template, *(f"own{pick.randrange(10**9)}" for _ in range(25))])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "set_id BIGINT, component BIGINT, text STRING")
+    wanted = docs.select("set_id", F.col("set_id").alias("id"))
+    sets = near_duplicates.fetch_sets(docs.select("set_id", "text"), wanted, "set_id", "text")
+    assert near_duplicates.find_possible_pairs(sets.withColumn("component", F.col("set_id"))).count() == 0
+
+
 def test_near_duplicates_without_ids_or_rows(spark, docs):
     odd = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (1, "a b c"), (1, "a b c")], "doc_id BIGINT, text STRING")
     assert sorted(r.doc_id or 0 for r in near_duplicates.keep_one_of_each(odd).collect()) == [0, 0, 1]
