@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -230,7 +230,7 @@ def _read_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndar
     and how many tokens lie before."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         file = TokenFile(row["path"])
-        high, low = min(row["low"] + READ_DOCUMENTS, file.n_docs), row["low"]
+        low, high = row["low"], row["high"]
         while low < high:
             end = min(high, max(low + 1, int(np.searchsorted(file.starts, file.starts[low] + (1 << 20), "right")) - 1))
             starts = file.starts[low : end + 1]
@@ -244,10 +244,12 @@ def read_tokens(spark: SparkSession, files: DataFrame, id_col: str = "doc_id", c
     With ``checksums``, ``n_tokens`` and ``ids_crc32`` (of the ids as little-endian 32-bit
     integers) take the place of the tokens.
     """
-    stretches, start = [], 0
-    for file in files.orderBy("part").collect():  # a row per file
-        stretches += [(file.path, low, start) for low in range(0, file.n_docs, READ_DOCUMENTS)]
-        start += file.n_tokens
+    before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")  # a row per file
+    low = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_docs") - 1, F.lit(READ_DOCUMENTS).cast("long")))
+    stretches = files.select("path", "n_docs", before.alias("start")).where("n_docs > 0").select("path", "n_docs", "start", low.alias("low"))
+    high = F.least("n_docs", F.col("low") + READ_DOCUMENTS).alias("high")
+    stretches = write_once(stretches.select("path", "low", high, "start"), "token-stretches")
+    tasks = min(stretches.count(), 16 * spark.sparkContext.defaultParallelism)  # each takes several stretches
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, bounds, tokens, before in _read_stretches(batches):
@@ -259,6 +261,5 @@ def read_tokens(spark: SparkSession, files: DataFrame, id_col: str = "doc_id", c
                 columns["tokens"] = pa.ListArray.from_arrays(bounds.astype(np.int32), pa.array(tokens.view("<i4")))
             yield pa.RecordBatch.from_pydict(columns)
 
-    found = spark.createDataFrame(stretches, "path string, low long, start long").repartition(max(1, len(stretches)))
     kinds = "n_tokens long, ids_crc32 long" if checksums else "tokens array<int>"
-    return found.mapInArrow(read, f"{id_col} long, start long, {kinds}")
+    return stretches.repartition(max(1, tasks)).mapInArrow(read, f"{id_col} long, start long, {kinds}")

@@ -9,6 +9,7 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from paysift.llm import chat, token_files, url_filters, warc
@@ -59,7 +60,9 @@ def test_ordinary_archives_are_read(spark, scratch):
     assert (found["<urn:uuid:3>"].refers_to, found["<urn:uuid:3>"].payload_bytes) == ("<urn:uuid:2>", None)
 
 
-def test_token_files_hold_the_tokenizer_ids(spark, scratch):
+@pytest.mark.parametrize("stretch", [token_files.READ_DOCUMENTS, 2])
+def test_token_files_hold_the_tokenizer_ids(spark, scratch, monkeypatch, stretch):
+    monkeypatch.setattr(token_files, "READ_DOCUMENTS", stretch)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", " ", "a\t  x  \n\n y<|endoftext|> b  c \x1c!! d's  ", "  é  ü", "word " * 30_000, "\n\nend\n"]
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING")
