@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, state = write_once(edges, "links"), None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        least = write_once(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least-neighbours")
         large = both.join(least, "u").where("v > u AND v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         kept = edges.join(least.where("u = m").select(F.col("u").alias("v")), "v", "left_semi").select("u", "v")
         large = large.unionByName(kept).distinct()
