@@ -58,7 +58,8 @@ def near_numbers(numbers: DataFrame, registered: DataFrame) -> DataFrame:
     known = registered.where(F.col("number").isNotNull()).select(F.col("number").alias("near_number")).distinct()
     asked = asked.select("number", F.explode(_keys("number", registered=False)).alias("key"))
     known = known.select("near_number", F.explode(_keys("near_number", registered=True)).alias("key"))
-    met = asked.join(known, "key").where(F.col("number") != F.col("near_number"))
+    # there are some 30 keys a number, which neither the registry's size nor a hint to broadcast it tells: shuffle them
+    met = asked.join(known.hint("merge"), "key").where(F.col("number") != F.col("near_number"))
     return met.select("number", "near_number", F.col("key.slip").alias("slip")).distinct()
 
 

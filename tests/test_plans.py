@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from paysift.operators import reports, summary, transactions
+from paysift.operators.near_numbers import near_numbers
 from paysift.plans import log_jobs, screening_jobs
 from paysift.plans.common import enriched_log, log_lines
 from paysift.sources.log import write_log_table
@@ -48,6 +49,13 @@ def test_deny_list_is_broadcast(spark, small_dir):
     assert "BroadcastExchange" in text
 
 
+def test_keys_of_near_numbers_are_not_broadcast(spark):
+    numbers = spark.createDataFrame([("4000123412341234",), ("400012341234123",)], "number STRING")
+    found = near_numbers(numbers, F.broadcast(numbers))
+    assert "Broadcast" not in plan_text(found)
+    assert found.count() == 2
+
+
 def test_top_k_is_taken_per_partition(spark, small_dir):
     text = plan_text(reports.top_rejected_cards(log_lines(spark, small_dir), 20))
     assert "TakeOrderedAndProject" in text
