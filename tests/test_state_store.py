@@ -8,6 +8,7 @@ import json
 import pytest
 
 from paysift.session import STATE_STORE
+from paysift.streaming.changing_registry import start_screening_with_changes
 from paysift.streaming.queries import read_verdict_log, run_to_completion, start_verdict_logging
 from paysift.streaming.topics import MESSAGE_SCHEMA
 
@@ -36,3 +37,15 @@ def test_verdict_log(spark, scratch, default_store):
         topic = landed(spark, f"{scratch}/topic", [(i, None, value) for i in ids], MESSAGE_SCHEMA)
         run_to_completion(start_verdict_logging(topic, f"{scratch}/out", f"{scratch}/checkpoint", ONCE))
     assert sorted(r.msg_id for r in read_verdict_log(spark, f"{scratch}/out").collect()) == [1, 2, 3]
+
+
+def test_screening_by_a_changing_registry(spark, scratch, default_store):
+    day = lambda n: dt.datetime(2025, 3, n)
+    first = spark.createDataFrame([("1", 1, "Ann", "007", "01/27")], "number STRING, reg_seq BIGINT, name STRING, CVC STRING, expire STRING")
+    denied = spark.createDataFrame([("XXX",)], "code STRING")
+    # the last row of each stream only tells that the time before it has passed
+    payments = landed(spark, f"{scratch}/topic", [(1, day(3), json.dumps(PAYMENT)), (2, day(5), json.dumps(PAYMENT)), (None, day(9), None)], MESSAGE_SCHEMA)
+    changes = landed(spark, f"{scratch}/changes", [("1", 2, "Ann", "008", "01/29", day(4)), (None, None, None, None, None, day(9))], "number STRING, reg_seq BIGINT, name STRING, CVC STRING, expire STRING, arrived_at TIMESTAMP_NTZ")
+    run_to_completion(start_screening_with_changes(payments, first, changes, denied, f"{scratch}/out", f"{scratch}/checkpoint", ONCE))
+    found = spark.read.parquet(f"{scratch}/out/verdicts").select("msg_id", "reg_seq", "IsLegit").collect()
+    assert sorted(map(tuple, found)) == [(1, 1, "True"), (2, 2, "False")]
