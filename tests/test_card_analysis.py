@@ -18,7 +18,7 @@ from paysift.operators.frequent_names import frequent_names, top_names
 from paysift.operators.near_numbers import near_numbers
 from paysift.operators.rate_shifts import best_cuts, rejection_rate_shifts
 from paysift.operators.returning_cards import renew_weeks, returning_cards
-from paysift.operators.suspicion import suspicion_scores
+from paysift.operators.suspicion import pairs_by_card, suspicion_scores, terminal_scores, with_card_scores
 from paysift.operators.verdict_cube import verdict_cube
 from paysift.plans import common, log_jobs, registry_jobs
 from paysift.sources.card_store import card_range, lines_of_card, write_by_card
@@ -73,6 +73,17 @@ def test_suspicion_without_refusals_is_zero(spark):
     assert suspicion_scores(calm.limit(0)).count() == 0
 
 
+def test_suspicion_shuffles_only_sums_per_terminal(spark, used):
+    pairs = pairs_by_card(spark.createDataFrame(used, "number STRING, ID STRING, IsLegit STRING").where("number IS NOT NULL AND ID IS NOT NULL"))
+    pairs.count()
+    terminals = F.broadcast(spark.createDataFrame([("hub", 0.5)], "ID STRING, at DOUBLE"))
+    step = terminal_scores(with_card_scores(pairs, terminals))
+    step.count()
+    plan = step._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    pairs.unpersist()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(ID" in plan
+
+
 def cost(n: list[int], r: list[int]) -> float:
     total, bad = sum(n), sum(r)
     return -sum(x * np.log(x / total) for x in (bad, total - bad) if x)
