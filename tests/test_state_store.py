@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from paysift.session import STATE_STORE
-from paysift.streaming.changing_registry import start_screening_with_changes
+from paysift.streaming.changing_registry import CardAtTheTime, start_screening_with_changes
 from paysift.streaming.queries import read_verdict_log, run_to_completion, start_verdict_logging
 from paysift.streaming.topics import MESSAGE_SCHEMA
 
@@ -49,3 +53,11 @@ def test_screening_by_a_changing_registry(spark, scratch, default_store):
     run_to_completion(start_screening_with_changes(payments, first, changes, denied, f"{scratch}/out", f"{scratch}/checkpoint", ONCE))
     found = spark.read.parquet(f"{scratch}/out/verdicts").select("msg_id", "reg_seq", "IsLegit").collect()
     assert sorted(map(tuple, found)) == [(1, 1, "True"), (2, 2, "False")]
+
+
+@pytest.mark.parametrize("processor", [CardAtTheTime])
+def test_processors_load_where_the_library_is_missing(scratch, processor):
+    load = "import sys; from pyspark import cloudpickle; print(type(cloudpickle.load(sys.stdin.buffer)).__name__, 'paysift' in sys.modules)"
+    plain = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(processor()), capture_output=True, cwd=scratch, env=plain)
+    assert done.stdout.decode().split() == [processor.__name__, "False"], done.stderr.decode()
