@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 
 from paysift.session import STATE_STORE
 from paysift.streaming.changing_registry import CardAtTheTime, start_screening_with_changes
+from paysift.streaming.deliveries import NewRecords
 from paysift.streaming.queries import read_verdict_log, run_to_completion, start_verdict_logging
 from paysift.streaming.topics import MESSAGE_SCHEMA
 
@@ -55,7 +56,7 @@ def test_screening_by_a_changing_registry(spark, scratch, default_store):
     assert sorted(map(tuple, found)) == [(1, 1, "True"), (2, 2, "False")]
 
 
-@pytest.mark.parametrize("processor", [CardAtTheTime])
+@pytest.mark.parametrize("processor", [CardAtTheTime, NewRecords])
 def test_processors_load_where_the_library_is_missing(scratch, processor):
     load = "import sys; from pyspark import cloudpickle; print(type(cloudpickle.load(sys.stdin.buffer)).__name__, 'paysift' in sys.modules)"
     plain = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
