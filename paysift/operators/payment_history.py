payment_history_features: shuffle each line once a day, not once per change of a total

Symptom: payment_history_features shuffled 730 MB over 1.5 million log lines (0.03 GB of Parquet).
Evidence: 411 MB of it were the changes to the running totals, eight rows for every card and second and every terminal and second; five more shuffles looked up a card's earlier days and places.
Fix: Shuffle lines by card (or terminal) and day, and make the changes after that; send on to the next day only lines that still count there; find earlier days and places in one pass; work out a card's features before the join with terminals. Joins no longer broadcast tables that grow with the log.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1621 -> 927 s, shuffle 7.77 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.52 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 503 -> 319 MB; at 6 GB of input CPU 7459 -> 3740 s, shuffle 46.78 -> 19.30 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.12 GB, longest task 45 -> 20 s, peak JVM execution memory of a task 512 -> 470 MB; with hot keys, at 1 GB of input CPU 1422 -> 1080 s, shuffle 7.35 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.49 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 503 -> 319 MB.

@@ -1,8 +1,7 @@
 """What a card and a terminal did just before each payment.
 
-Lines are first counted per card (or terminal) and second. Running totals of these counts
-then cover one day and the day before it, so that a card on a large part of all lines is
-spread over as many tasks as it has days.
+Running totals per card (or terminal) and second cover one day and what still counts of the day
+before it, so that a card on a large part of all lines is spread over as many tasks as it has days.
 """
 
 from __future__ import annotations
@@ -24,37 +23,53 @@ def _day(second: str) -> Column:
 
 def count_earlier(lines: DataFrame, key: str) -> DataFrame:
     """Per ``key`` and ``second``: ``lines_1h`` and ``rejected_24h`` before it, and the
-    latest earlier second of the day before (``last_24h``).
+    latest earlier second of the same day (``last``).
 
-    Every count enters a running total one second later, and leaves it when it is too old.
-    So each row is added twice, however many others lie in the hour or day before it.
+    Every count enters a running total, and leaves it when it is too old. So each row is
+    added a few times at most, however many others lie in the hour or day before it.
     """
-    counts = lines.where(F.col(key).isNotNull()).groupBy(key, "second")
+    day = _day("second")
+    still_counts = F.col("rejected") | (F.pmod("second", F.lit(DAY)) >= DAY - HOUR)  # on the next day
+    days = F.when(still_counts, F.array(day, day + 1)).otherwise(F.array(day))
+    beside = lines.where(F.col(key).isNotNull()).select(key, "second", "rejected", F.explode(days).alias("day"))
+    # Shuffled here, a line is sent once a day; after inline(), once for every change it makes to a total.
+    # A task sorts more than it reads, so it must not take several partitions: their number is set.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = beside.repartition(tasks, key, "day").groupBy(key, "day", "second")
     counts = counts.agg(F.count(F.lit(1)).alias("n"), F.count_if("rejected").alias("n_rejected"))
-    beside = counts.withColumn("day", F.explode(F.array(_day("second"), _day("second") + 1)))
     zero, nothing = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
 
-    def change(wait: int, n: Column, n_rejected: Column, asked: Column = nothing, seen: Column = nothing) -> Column:
-        parts = {"at": F.col("second") + wait, "n": n, "n_rejected": n_rejected, "asked": asked, "seen": seen}
+    def change(wait: int, n: Column, n_rejected: Column, asked: Column = nothing) -> Column:
+        parts = {"at": F.col("second") + wait, "n": n, "n_rejected": n_rejected, "asked": asked}
         return F.struct(*(c.alias(name) for name, c in parts.items()))
 
     changes = F.array(
-        change(0, zero, zero, asked=F.col("second")),
-        change(1, F.col("n"), F.col("n_rejected"), seen=F.col("second")),
-        change(HOUR + 1, -F.col("n"), zero),
-        change(DAY + 1, zero, -F.col("n_rejected")),
+        change(0, F.col("n"), F.col("n_rejected"), asked=F.when(F.col("day") == day, F.col("second"))),
+        change(HOUR, -F.col("n"), zero),
+        change(DAY, zero, -F.col("n_rejected")),
     )
-    so_far = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = beside.select(key, "day", F.inline(changes)).select(
+    before = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    summed = counts.select(key, "day", F.inline(changes)).where(_day("at") <= F.col("day"))
+    return summed.select(
         key,
         "day",
         F.col("asked").alias("second"),
-        F.sum("n").over(so_far).alias("lines_1h"),
-        F.sum("n_rejected").over(so_far).alias("rejected_24h"),
-        F.max("seen").over(so_far).alias("last"),
-    )
-    recent = F.when(F.col("last") >= F.col("second") - DAY, F.col("last")).alias("last_24h")
-    return summed.where(F.col("day") == _day("second")).select(key, "second", "day", "lines_1h", "rejected_24h", recent)
+        F.coalesce(F.sum("n").over(before), zero).alias("lines_1h"),
+        F.coalesce(F.sum("n_rejected").over(before), zero).alias("rejected_24h"),
+        F.max("asked").over(before).alias("last"),
+    ).where(F.col("second").isNotNull())
+
+
+def days_before(lines: DataFrame) -> DataFrame:
+    """Per ``number`` and the ``second`` at which a day or a place begins for it: the latest
+    second of earlier days (``last_before``) and the places not seen before (``new_places``).
+    """
+    days = lines.where(F.col("number").isNotNull()).groupBy("number", "place", _day("second").alias("day"))
+    days = days.agg(F.min("second").alias("second"), F.max("second").alias("latest"))
+    earlier = Window.partitionBy("number").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    is_new = F.row_number().over(Window.partitionBy("number", "place").orderBy("day")) == 1
+    begun = days.select("number", "second", F.max("latest").over(earlier).alias("last_before"), F.when(is_new, F.col("place")).alias("new"))
+    return begun.groupBy("number", "second").agg(F.max("last_before").alias("last_before"), F.collect_list("new").alias("new_places"))
 
 
 def payment_history_features(enriched: DataFrame) -> DataFrame:
@@ -68,24 +83,19 @@ def payment_history_features(enriched: DataFrame) -> DataFrame:
     lines = enriched.where(F.col("ts").isNotNull()).select(
         "line_id", "number", "ID", country, is_rejected().alias("rejected"), wall_seconds("ts").alias("second")
     )
-    numbered = lines.where(F.col("number").isNotNull())
-    days = numbered.groupBy("number", _day("second").alias("day")).agg(F.max("second").alias("latest"))
-    before = F.lag("latest").over(Window.partitionBy("number").orderBy("day")).alias("last_before")
-    first = numbered.groupBy("number", "place").agg(F.min("second").alias("second"))
-    first = first.groupBy("number", "second").agg(F.collect_list("place").alias("new_places"))
-    cards = count_earlier(lines, "number").join(days.select("number", "day", before), ["number", "day"])
-    cards = cards.join(first, ["number", "second"], "left")
-    terminals = count_earlier(lines, "ID").select("ID", "second", F.col("lines_1h").alias("terminal_lines_1h"))
-    known = F.col("number").isNotNull()
-    return (
-        lines.join(cards, ["number", "second"], "left")
-        .join(terminals, ["ID", "second"], "left")
-        .select(
-            "line_id",
-            F.col("lines_1h").alias("card_lines_1h"),
-            F.col("rejected_24h").alias("card_rejected_24h"),
-            (F.col("second") - F.coalesce("last_24h", "last_before")).alias("card_gap_s"),
-            F.when(known, F.coalesce(F.array_contains("new_places", F.col("place")), F.lit(False))).alias("new_country"),
-            "terminal_lines_1h",
-        )
+    cards = count_earlier(lines, "number").join(days_before(lines).hint("merge"), ["number", "second"], "left")
+    cards = cards.select(
+        "number",
+        "second",
+        F.col("lines_1h").alias("card_lines_1h"),
+        F.col("rejected_24h").alias("card_rejected_24h"),
+        (F.col("second") - F.coalesce("last", "last_before")).alias("card_gap_s"),
+        "new_places",
     )
+    terminals = count_earlier(lines.withColumn("rejected", F.lit(False)), "ID")
+    terminals = terminals.select("ID", "second", F.col("lines_1h").alias("terminal_lines_1h"))
+    is_new = F.coalesce(F.array_contains("new_places", F.col("place")), F.lit(False))
+    of_card = ["card_lines_1h", "card_rejected_24h", "card_gap_s", F.when(F.col("number").isNotNull(), is_new).alias("new_country")]
+    # cards and terminals grow with the log, though its compressed files may look small enough to broadcast: shuffle them
+    lines = lines.join(cards.hint("merge"), ["number", "second"], "left").select("line_id", "ID", "second", *of_card)
+    return lines.join(terminals.hint("merge"), ["ID", "second"], "left").drop("ID", "second")

@@ -56,6 +56,14 @@ def test_keys_of_near_numbers_are_not_broadcast(spark):
     assert found.count() == 2
 
 
+def test_payment_history_shuffles_lines_before_their_changes(spark, small_dir):
+    text = plan_text(log_jobs.payment_history_features_job(spark, small_dir))
+    below = [part.partition("Exchange ")[2].partition("\n")[0] for part in text.split("Generate inline(")[1:]]
+    assert [("number" in shuffle, "day" in shuffle) for shuffle in below] == [(True, True), (False, True)]
+    assert text.count("Exchange hashpartitioning") == 9
+    assert "Broadcast" not in text  # cards and terminals grow with the log
+
+
 def test_top_k_is_taken_per_partition(spark, small_dir):
     text = plan_text(reports.top_rejected_cards(log_lines(spark, small_dir), 20))
     assert "TakeOrderedAndProject" in text
