explain_false_cards: find near numbers by half as many keys

Symptom: explain_false_cards shuffled 268 MB over 0.04 GB of messages and cards.
Evidence: 239 MB of it were the keys by which mistyped and registered numbers meet: 12.2 million rows, 34 or more for a 16-digit number, as each kind of slip had keys of its own.
Fix: Give every number one set of keys for all slips, the number itself and what is left without each character. The places of the missing characters tell the slip when two keys meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1338 -> 866 s, shuffle 4.13 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7315 -> 3612 s, shuffle 24.91 -> 12.27 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 74 -> 50 s, peak JVM execution memory of a task 638 -> 579 MB; with hot keys, at 1 GB of input CPU 1474 -> 802 s, shuffle 4.13 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,9 +1,9 @@
 """Registered cards whose number is one typing slip away from a refused payment's.
 
-Two numbers that differ by one character become equal when that character is left out of
-both, or of the longer one. So every registered number is indexed under itself and under
-each form that lacks one character, and the numbers to explain are looked up by equality:
-about twice as many keys as a number has characters, however many cards there are.
+Two numbers that are one slip apart become equal when one character is left out of both, or of
+the longer one. So every number is written down as it is and without each of its characters,
+and those to explain meet the registered ones by equality. Where the characters were left out
+tells the slip. These are one key more than a number has characters, however many cards there are.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from paysift.schemas import CREDENTIAL_FIELDS, REASON_FALSE_CARD
 MISSING, EXTRA, SWAPPED, WRONG = "missing", "extra", "swapped", "wrong"
 
 
-def _places(number: str, last: int = 0) -> Column:
-    """Positions in a number, from 1, leaving out the ``last`` ones."""
-    return F.filter(F.sequence(F.lit(0), F.length(number)), lambda i: (i > 0) & (i <= F.length(number) - last))
+def _places(number: str) -> Column:
+    """Positions in a number, from 1."""
+    return F.filter(F.sequence(F.lit(0), F.length(number)), lambda i: i > 0)
 
 
 def _part(number: str, start: Column, length: Column | None = None) -> Column:
@@ -36,31 +36,27 @@ def swapped(number: str, place: Column) -> Column:
     return F.concat(_part(number, F.lit(1), place - 1), two, _part(number, place + 2))
 
 
-def _key(slip: str, text: Column, place: Column | None = None) -> Column:
-    """A key only meets keys of the same slip, and for a wrong character of the same place."""
-    return F.struct(F.lit(slip).alias("slip"), (F.lit(0) if place is None else place).alias("place"), text.alias("text"))
-
-
-def _keys(number: str, registered: bool) -> Column:
-    """What a registered number is indexed under, or what another one is looked up by."""
-    whole, forms = _places(number), F.transform(_places(number), lambda i: without(number, i))
-    wrong = F.transform(whole, lambda i: _key(WRONG, without(number, i), i))
-    if registered:
-        one = F.array(_key(EXTRA, F.col(number)), _key(SWAPPED, F.col(number)))
-        return F.concat(one, wrong, F.transform(forms, lambda text: _key(MISSING, text)))
-    turned = F.transform(_places(number, 1), lambda i: _key(SWAPPED, swapped(number, i)))
-    return F.concat(F.array(_key(MISSING, F.col(number))), wrong, turned, F.transform(forms, lambda text: _key(EXTRA, text)))
+def shortened(number: str) -> Column:
+    """A number, and at each place what is left without the character there."""
+    return F.concat(F.array(number), F.transform(_places(number), lambda i: without(number, i)))
 
 
 def near_numbers(numbers: DataFrame, registered: DataFrame) -> DataFrame:
     """Distinct ``number``, ``near_number`` and ``slip``: what is wrong with ``number`` if ``near_number`` was meant."""
     asked = numbers.where(F.col("number").isNotNull()).select("number").distinct()
     known = registered.where(F.col("number").isNotNull()).select(F.col("number").alias("near_number")).distinct()
-    asked = asked.select("number", F.explode(_keys("number", registered=False)).alias("key"))
-    known = known.select("near_number", F.explode(_keys("near_number", registered=True)).alias("key"))
-    # there are some 30 keys a number, which neither the registry's size nor a hint to broadcast it tells: shuffle them
-    met = asked.join(known.hint("merge"), "key").where(F.col("number") != F.col("near_number"))
-    return met.select("number", "near_number", F.col("key.slip").alias("slip")).distinct()
+    asked = asked.select("number", F.posexplode(shortened("number")).alias("place", "key"))
+    known = known.select("near_number", F.posexplode(shortened("near_number")).alias("near_place", "key"))
+    place, near_place = F.col("place"), F.col("near_place")  # of the character left out, 0 for none
+    slip = (
+        F.when(place == 0, MISSING)
+        .when(near_place == 0, EXTRA)
+        .when(near_place == place, WRONG)
+        .when((near_place == place + 1) & (swapped("number", place) == F.col("near_number")), SWAPPED)
+    )
+    # there are some 17 keys a number, which neither the registry's size nor a hint to broadcast it tells: shuffle them
+    met = asked.join(known.hint("merge"), "key").where((F.col("number") != F.col("near_number")) & slip.isNotNull())
+    return met.select("number", "near_number", slip.alias("slip")).distinct()
 
 
 def explain_false_cards(verdicts: DataFrame, first_cards: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.operators.frequent_names import frequent_names, top_names
-from paysift.operators.near_numbers import near_numbers
+from paysift.operators.near_numbers import near_numbers, shortened
 from paysift.operators.rate_shifts import best_cuts, rejection_rate_shifts
 from paysift.operators.returning_cards import renew_weeks, returning_cards
 from paysift.operators.suspicion import pairs_by_card, suspicion_scores, terminal_scores, with_card_scores
@@ -44,6 +44,11 @@ def test_near_numbers_equal_edit_distance(spark):
     assert found == {(a, b, slip) for a in numbers for b in numbers if a != b and (slip := slip_between(a, b))}
 
 
+def test_near_numbers_meet_by_one_key_more_than_characters(spark):
+    frame = spark.createDataFrame([("1é2",), ("",)], "number STRING")
+    assert [r[0] for r in frame.select(shortened("number")).collect()] == [["1é2", "é2", "12", "1é"], [""]]
+
+
 @pytest.fixture(scope="module")
 def used(spark):
     pick = random.Random(5)
