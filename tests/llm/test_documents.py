@@ -237,6 +237,22 @@ def test_language_model_is_the_same_in_one_block_and_in_many(docs, monkeypatch):
         assert many[i] == pytest.approx(one[i], rel=1e-3, abs=1e-3)
 
 
+def test_language_model_sends_only_words_of_training_texts(docs, monkeypatch):
+    sent, add_up = [], lm_scoring._add_up
+
+    def noted(messages, *rest):
+        sizes = [F.sum(F.length(c)) for c in ("words", "sums")]
+        sent.append(tuple(messages.where("range >= 0").select(*sizes).first()))
+        return add_up(messages, *rest)
+
+    monkeypatch.setattr(lm_scoring, "_add_up", noted)
+    monkeypatch.setattr(lm_scoring, "BLOCK_TOKENS", 300)
+    blocks = lm_scoring.encode(docs.where("doc_id < 40").withColumn("used", F.col("doc_id") % 4 == 1).coalesce(2), "text", "used")
+    lm_scoring.train(blocks, rounds=2)
+    n = sent[0][0] // 8
+    assert sent == [(8 * n, 4 * n), (8 * n, 24 * n), (8 * n, 24 * n)]  # first a count a word, then a number for each state
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     assert quality_rules.apply_rules(none, counts=quality_rules.COUNTS).count() == 0
